@@ -1,0 +1,19 @@
+"""Session settings that decide when an operator switches to its fully distributed plan.
+
+They never change a result.
+"""
+
+from pyspark.sql import SparkSession
+
+BROADCAST_BYTES = "spark.trendmood.broadcastBytes"
+GROUP_ROWS = "spark.trendmood.groupRows"
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes of a lexicon, model or other lookup table that are copied to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+def group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task sorts."""
+    return int(spark.conf.get(GROUP_ROWS, "1000000"))
