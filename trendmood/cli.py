@@ -17,10 +17,11 @@ from trendmood.operators.posts import mean_over_sentences
 from trendmood.operators.windows import Windowing
 from trendmood.plans.catalog import all_queries
 from trendmood.session import build_session
+from trendmood.sources import folders
 from trendmood.sources.feed import SUBSCRIPTION_KINDS, MessageSink, Subscription, read_score_stream
-from trendmood.sources.folders import Versions
 from trendmood.sources.landed_pages import land_pages
 from trendmood.sources.models import load_model
+from trendmood.sources.quarantine import STRICT, read_quarantine
 from trendmood.sources.tables import read_lines, read_table, read_whole_files, stream_table
 from trendmood.streaming import alerts, archive, live, model_updates, page_matches, publisher, topics, windows
 from trendmood.workspace import scratch_scope, spread
@@ -36,6 +37,22 @@ _FEED_JOBS = {
     "alerts": alerts.start_negative_alerts,
 }
 
+_STORED_TABLES = {
+    "windows": windows.read_sliding_windows,
+    "closed-windows": windows.read_closed_windows,
+    "archive": archive.read_archive,
+    "totals": topics.read_topic_totals,
+    "bursts": topics.read_topic_bursts,
+    "alerts": alerts.read_negative_alerts,
+    "page-matches": page_matches.read_page_matches,
+    "post-scores": scoring.read_post_scores,
+    "days": daily.read_daily_sentiment,
+    "leaderboards": application.read_leaderboards,
+    "live-chart": charts.chart_live_export,
+    "report": training.read_report,
+    "quarantine": read_quarantine,
+}
+
 _OPTIONS = {
     "--train": {"required": True, "help": "id,label,text lines: text files or a .parquet table"},
     "--test": {"help": "held-out lines in the same form"},
@@ -64,6 +81,9 @@ _OPTIONS = {
     "--once": {"dest": "every", "action": "store_const", "const": None, "help": "work off what is there and stop"},
     "--through": {"type": date.fromisoformat, "help": "last UTC arrival date to load (default yesterday)"},
     "--per-post": {"action": "store_true", "help": "list each post's score instead of topic means"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to print (default 20)"},
+    "--copy-to": {"help": "also write all rows to this new folder as plain Parquet"},
+    "stored": {"choices": _STORED_TABLES, "help": "the table to read"},
     "texts": {"nargs": "+", "metavar": "TEXT"},
     "table": {"choices": _FEED_JOBS, "help": "the table to keep up to date"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "a name shown by the queries command"},
@@ -71,7 +91,7 @@ _OPTIONS = {
 
 
 def _store(result: DataFrame, output: str) -> None:
-    versions = Versions(result.sparkSession, f"{output}/result")
+    versions = folders.Versions(result.sparkSession, f"{output}/result")
     versions.replace(result)
     logger.info("Wrote %s", versions.folder())
 
@@ -190,6 +210,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _store(all_queries()[args.name](spark, args.data), args.output)
 
 
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show a table that a job keeps in its output folder."""
+    if not folders.exists(spark, args.output):
+        raise FileNotFoundError(f"There is no folder {args.output}")
+    table = _STORED_TABLES[args.stored](spark, args.output)
+    table.show(args.rows, truncate=False)
+    if args.copy_to:
+        table.write.parquet(args.copy_to)
+
+
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     train: "--train --test --lexicon --stopwords --alpha --model",
     predict: "--model texts",
@@ -208,6 +238,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     chart: "--files --output",
     run: "--train --lexicon --stopwords --pages --window --output",
     query: "name --data --output",
+    show: "stored --output --rows --copy-to",
 }
 
 
@@ -217,6 +248,7 @@ def _summary(function: Callable) -> str:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trendmood", description="Sentiment analytics for trending topics.")
+    parser.add_argument("--strict", action="store_true", help="stop at unusable input instead of quarantining it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), _summary(command)
@@ -237,5 +269,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("trendmood").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
-        args.command(spark, args)
+    if args.strict:
+        spark.conf.set(STRICT, "true")
+    try:
+        with scratch_scope(spark):
+            args.command(spark, args)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"trendmood: {error}") from error

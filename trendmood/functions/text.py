@@ -14,9 +14,10 @@ UNICODE_SPACE = (
 # What counts as white space in text: the above and the four ASCII separators.
 WHITE_SPACE = UNICODE_SPACE + "\x1c\x1d\x1e\x1f"
 
-# Markup that is not the author's wording, in the order of removal: location tags, mentions, quoted headlines and
-# zero-width spaces. With (?d), only a line feed ends a line.
-MARKUP_PATTERNS = (r"(?d)\{%.+?%\}", r"(?d)@.+?(?: |$)", r"(?d)【.+?】", "\u200b")
+# Markup that is not the author's wording, by its opening characters and in the order of removal: location tags,
+# mentions and quoted headlines. With (?d), only a line feed ends a line.
+MARKUP_PATTERNS = {"{%": r"(?d)\{%.+?%\}", "@": r"(?d)@.+?(?: |$)", "【": r"(?d)【.+?】"}
+ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
 # The words that reverse the meaning of the word after them.
 NEGATORS = ("不",)
@@ -37,11 +38,13 @@ def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
     return F.btrim(text, F.lit(characters))
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column) -> Column:
     """Replace each location tag, mention, bracketed headline and zero-width space with one space."""
-    for pattern in MARKUP_PATTERNS:
-        text = F.regexp_replace(text, pattern, " ")
-    return text
+    cleaned = text
+    for opening, pattern in MARKUP_PATTERNS.items():
+        # Most texts lack most kinds of markup, and looking for the opening is much cheaper than matching.
+        cleaned = F.when(text.contains(opening), F.regexp_replace(cleaned, pattern, " ")).otherwise(cleaned)
+    return F.replace(cleaned, F.lit(ZERO_WIDTH_SPACE), F.lit(" "))
 
 
 def split_tokens(spaced: Column | str) -> Column:
@@ -60,7 +63,8 @@ def merge_negation(words: Column, negators: Sequence[str] = NEGATORS) -> Column:
     """Fuse each negator with the next word, left to right, so that "not good" is a term of its own."""
     if not negators:
         return words
-    return F.regexp_replace(words, f"(?<![^ ])({'|'.join(map(re.escape, negators))}) ([^ ]+)", "$1$2")
+    whole_words = "|".join(f"{negator}(?<![^ ]{negator})" for negator in map(re.escape, negators))
+    return F.regexp_replace(words, f"({whole_words}) ([^ ]+)", "$1$2")
 
 
 def normalize_terms(words: Column | str) -> Column:

@@ -1,14 +1,21 @@
-"""Chart series from archived exports."""
+"""Chart series from CSV exports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendmood.operators.result_files import chart_series, parse_result_files, rejected_result_lines
+from trendmood.operators.windows import WINDOW_MEANS_SCHEMA, leaderboard_series, rank_topics
+from trendmood.sources.exports import read_snapshot
 from trendmood.sources.quarantine import quarantine
 from trendmood.workspace import materialize, spread
 
 
+def chart_live_export(spark: SparkSession, output: str) -> DataFrame:
+    """The titles and score labels of the current export of the live job with this ``output`` folder."""
+    return leaderboard_series(rank_topics(read_snapshot(spark, output, WINDOW_MEANS_SCHEMA)))
+
+
 def chart_result_files(files: DataFrame, output: str) -> DataFrame:
-    """Each file's titles and score labels. Cut and malformed lines are quarantined under ``output``."""
+    """Each archived file's titles and score labels. Cut and malformed lines are quarantined under ``output``."""
     parsed = materialize(parse_result_files(spread(files)))
     quarantine(rejected_result_lines(parsed), output)
     return chart_series(parsed)

@@ -12,13 +12,19 @@ from trendmood.sources.models import load_model
 from trendmood.sources.upsert_table import UpsertTable, newest_wins
 from trendmood.workspace import spread
 
+_BACKFILL = "backfill"
 
-def post_scores_table(spark: SparkSession, output: str) -> UpsertTable:
-    """Each post's latest ``score`` and the ``model_version`` that gave it."""
+
+def _scores_table(spark: SparkSession, output: str) -> UpsertTable:
     schema = "post_id bigint, title string, score double, model_version int, load_id int"
     return UpsertTable(spark, f"{output}/post_scores", schema, newest_wins(["post_id"], "load_id"))
 
 
+def read_post_scores(spark: SparkSession, output: str) -> DataFrame:
+    """Each post's latest ``score`` and the ``model_version`` that gave it. Later upserts do not change the result."""
+    return _scores_table(spark, output).read().drop("load_id")
+
+
 def upsert_post_scores(posts: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score ``posts`` with the current model, upsert them by ``post_id``, and return the table as it is then.
 
@@ -27,16 +33,16 @@ def upsert_post_scores(posts: DataFrame, model_path: str, output: str) -> DataFr
     spark = posts.sparkSession
     version = Versions(spark, model_path).latest()
     scores = score_sentiment(spread(posts.select("post_id", "title", "text")), load_model(spark, model_path, version))
-    table = post_scores_table(spark, output)
+    table = _scores_table(spark, output)
     load_id = table.last_batch() + 1
     table.upsert(scores.withColumns({"model_version": F.lit(version), "load_id": F.lit(load_id)}), load_id)
-    return table.read().drop("load_id")
+    return read_post_scores(spark, output)
 
 
 def backfill_messages(posts: DataFrame, model_path: str, sink: MessageSink) -> None:
     """Publish a message, timed at the sighting, for every post with a title and score that the sink has not had."""
     spark = posts.sparkSession
-    sent = sink.published(spark, "post_id bigint")
+    sent = sink.published(spark, "post_id bigint", _BACKFILL)
     pending = with_topic_and_text(spread(posts)).selectExpr("post_id", "title", "seen_at AS record_ts", "text")
     scores = score_sentiment(pending.join(sent, "post_id", "left_anti"), load_model(spark, model_path))
-    sink.publish(encode_messages(scores.where("score IS NOT NULL")), sink.last_batch(spark) + 1)
+    sink.publish(encode_messages(scores.where("score IS NOT NULL")), _BACKFILL)

@@ -2,7 +2,7 @@
 
 The method is the alternation of large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014, which needs a number of steps that is logarithmic in practice even for long chains. Each
-task also contracts the edges it holds, as a combiner would, which settles most components at once.
+task also collapses the edges it holds, as a combiner would, which settles most components at once.
 """
 
 from collections.abc import Iterator
@@ -21,13 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves have no row.
     """
-    links = materialize(_contract_in_tasks(edges))
+    links = materialize(_collapse_in_tasks(edges))
     while True:
         nodes = _summarize_nodes(links)
         if nodes.table.where("n_parents > 0 AND degree > 1").isEmpty():
             return links.withColumnRenamed("parent", "root")
         links = materialize(_large_star(links, nodes))
-        links = materialize(_contract_in_tasks(_small_star(links, _summarize_nodes(links))))
+        links = materialize(_collapse_in_tasks(_small_star(links, _summarize_nodes(links))))
 
 
 def _summarize_nodes(links: DataFrame) -> Lookup:
@@ -51,11 +51,11 @@ def _small_star(links: DataFrame, nodes: Lookup) -> DataFrame:
     return nodes.attach(links).selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 
-def _contract_in_tasks(edges: DataFrame) -> DataFrame:
+def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges with links from their nodes to the least node they reach within the task."""
     max_nodes = limits.group_rows(edges.sparkSession)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[str, str] = {}
 
         def root(node: str) -> str:
@@ -79,4 +79,4 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
         if parents:
             yield flush()
 
-    return edges.mapInArrow(contract, "node string, parent string")
+    return edges.mapInArrow(link_to_least, "node string, parent string")

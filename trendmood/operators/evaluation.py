@@ -108,11 +108,13 @@ def ranking_quality(predictions: DataFrame, positive_label: int | None) -> DataF
     levels = predictions.groupBy(comparable("score").alias("score")).agg(
         F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
     )
+    pairs_won = "positives * (negatives_so_far - negatives / 2)"
+    squared_errors = "positives * pow(1 - score, 2) + negatives * pow(score, 2)"
     return running_sum(levels, "negatives_so_far", F.col("negatives"), ["score"]).selectExpr(
         "coalesce(sum(positives), 0) AS n_positive",
         "coalesce(sum(negatives), 0) AS n_negative",
-        "try_divide(sum(positives * (negatives_so_far - negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",
-        "try_divide(sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)), sum(positives + negatives)) AS brier",
+        f"try_divide(sum({pairs_won}), double(sum(positives)) * sum(negatives)) AS auc",
+        f"try_divide(sum({squared_errors}), sum(positives + negatives)) AS brier",
     )
 
 

@@ -38,7 +38,7 @@ def strongest_post_terms(posts: DataFrame, model: SentimentModel, k: int = 3) ->
 
 
 def strongest_topic_terms(posts: DataFrame, model: SentimentModel, k: int = 5) -> DataFrame:
-    """For rows of ``title, text``, the ``k`` terms that raise each topic's scores most and the ``k`` that lower them."""
+    """For rows of ``title, text``, the ``k`` terms that raise each topic's scores most and that lower them most."""
     occurrences = model.preprocessing.terms(posts).select("title", F.explode_outer("terms").alias("term"))
     counted = occurrences.groupBy("title", "term").agg(F.count("*").alias("n"))
     contributions = (

@@ -24,7 +24,11 @@ def sentiment_by_hashtag(posts: DataFrame, model: SentimentModel) -> DataFrame:
         .join(scores, "post_id")
         .select(F.explode("tags").alias("hashtag"), "title", "score")
         .groupBy("hashtag")
-        .agg(F.count("*").alias("n_posts"), F.count_distinct("title").alias("n_titles"), F.avg("score").alias("avg_score"))
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.count_distinct("title").alias("n_titles"),
+            F.avg("score").alias("avg_score"),
+        )
     )
 
 
@@ -105,9 +109,8 @@ def stories(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     named = materialize(
         counts.table.join(roots, "hashtag", "left").selectExpr("hashtag", "tag_posts", "nvl(root, hashtag) AS story")
     )
-    posts_by_story = (
-        Lookup.measure(named, ["hashtag"], "tag_posts").attach(members).select("story", "set_id", "set_posts").distinct()
-    )
+    story_of = Lookup.measure(named, ["hashtag"], "tag_posts")
+    posts_by_story = story_of.attach(members).select("story", "set_id", "set_posts").distinct()
     totals = (
         named.unionByName(posts_by_story, allowMissingColumns=True)
         .groupBy("story")

@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +51,12 @@ def train_logistic(labeled: DataFrame, preprocessing: Preprocessing, penalty: fl
     is_common = F.lit(True) if measured.fits() else measured.is_common()
 
     # A space is never a term. It is there because MLlib needs at least one feature.
-    common = vocabulary.where(is_common).select(F.array("term").alias("terms")).union(spark.sql("SELECT array(' ')"))
+    common = vocabulary.where(is_common).selectExpr("array(term) AS terms").union(spark.sql("SELECT array(' ')"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(common)
-    features = vectorizer.transform(documents)
-    fitted = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-7).fit(features)
+    terms, features, n_documents = vectorizer.vocabulary, vectorizer.transform(documents), documents.count()
+    fitted = _fit(features, len(terms), n_documents, penalty)
 
-    solved = spark.createDataFrame(pa.table({"term": vectorizer.vocabulary, "weight": fitted.coefficients.toArray()}))
+    solved = spark.createDataFrame(pa.table({"term": terms, "weight": fitted.coefficients.toArray()}))
     weights = vocabulary.join(solved, "term")
     if not measured.fits():
         residual = F.col("label") - vector_to_array(F.col("probability"))[1]
@@ -65,12 +65,29 @@ def train_logistic(labeled: DataFrame, preprocessing: Preprocessing, penalty: fl
             .select(residual.alias("residual"), "terms")
             .select("residual", F.explode("terms").alias("term"))
             .groupBy("term")
-            .agg((F.sum("residual") / (2 * penalty * documents.count())).alias("weight"))
+            .agg((F.sum("residual") / (2 * penalty * n_documents)).alias("weight"))
         )
         weights = weights.unionByName(vocabulary.where(~is_common).join(pulls, "term"))
     return LogisticModel(weights, preprocessing, fitted.intercept, positive_label)
 
 
+def _fit(features: DataFrame, n_features: int, n_documents: int, penalty: float) -> LogisticRegressionModel:
+    """Run MLlib's solver with a floor under the features' variances.
+
+    The solver always divides each feature by its standard deviation. For rare terms that magnifies the penalty so
+    much that it needs hundreds of passes over the data instead of about twenty. One extra row with huge values and a
+    negligible weight adds to every variance without moving the optimum.
+    """
+    floor, huge = 8 * penalty, 1e9
+    ballast = features.sparkSession.range(1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.col("id") + huge, n_features)),
+        F.lit(0.0),
+        F.lit(floor * n_documents / huge**2),
+    )
+    solver = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="weight")
+    return solver.fit(features.selectExpr("features", "label", "1D AS weight").union(ballast))
+
+
 def score_logistic(texts: DataFrame, model: LogisticModel) -> DataFrame:
     """Replace non-null ``text`` with ``score``, ignoring unknown terms. The other columns must identify a row."""
     key = texts.drop("text").columns

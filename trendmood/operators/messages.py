@@ -21,7 +21,7 @@ FEED_KEY = json.dumps("ff")
 # The title under which the feed's existing consumers file a message whose title is JSON null.
 NULL_TITLE = "None"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def build_score_events(title: Column | str, instant: Column | str, score: Column | str) -> Column:
@@ -48,14 +48,18 @@ def encode_messages(scores: DataFrame, key: Column | None = None) -> DataFrame:
 def _parse_whole(text: Column, data_type: str) -> Column:
     """Parse ``text`` as exactly one JSON value, or give null.
 
-    ``from_json`` ignores what follows the first value. Inside a document of our own, anything left over breaks the
-    syntax or displaces the closing member.
+    ``from_json`` ignores what follows the first value and may skip a damaged field. Inside a document of our own,
+    anything left over breaks the syntax or displaces the closing member, and a skipped field is reported.
     """
-    document = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(document, f"values array<{data_type}>, closed boolean", _STRICT_JSON)
-    return F.transform(
-        F.array(parsed), lambda whole: F.when(whole.closed & (F.size(whole["values"]) == 1), whole["values"][0])
-    )[0]
+
+    def only_value(document: Column) -> Column:
+        is_whole = document.closed & document.damage.isNull() & (F.size(document["values"]) == 1)
+        return F.when(is_whole, F.get(document["values"], 0))
+
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(wrapped, f"values array<{data_type}>, closed boolean, damage string", _STRICT_JSON)
+    # Passing the document through a one-element array lets the checks share a single parse.
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def payload_text(value: Column) -> Column:

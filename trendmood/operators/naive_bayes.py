@@ -150,6 +150,8 @@ def _training_counts(labeled: DataFrame, preprocessing: Preprocessing) -> DataFr
 
 def train_naive_bayes(labeled: DataFrame, preprocessing: Preprocessing, alpha: float = 1.0) -> SentimentModel:
     """Fit a model to rows of ``label, text``. Every row is a document, also if it is repeated or has no terms."""
+    if not alpha > 0:
+        raise ValueError("The smoothing strength must be positive.")
     return model_from_counts(gather_labels(_training_counts(labeled, preprocessing)), preprocessing, alpha)
 
 

@@ -100,9 +100,11 @@ def ranked_topics(boards: DataFrame) -> DataFrame:
 
     The rank is the topic's place in its board's array, so ranking needs no window and no shuffle.
     """
-    topics = drop_promoted(boards).selectExpr("*", "posexplode(topics) AS (place, topic)")
-    return topics.selectExpr("snapshot_id", "crawler_id", "fetched_at", "topic.*", "place + 1 AS organic_rank").withColumn(
-        "url", topic_search_url("title")
+    return (
+        drop_promoted(boards)
+        .selectExpr("*", "posexplode(topics) AS (place, topic)")
+        .selectExpr("snapshot_id", "crawler_id", "fetched_at", "topic.*", "place + 1 AS organic_rank")
+        .withColumn("url", topic_search_url("title"))
     )
 
 
@@ -150,7 +152,7 @@ def parse_outcomes(boards: DataFrame, searches: DataFrame) -> DataFrame:
         outcomes(boards, "board")
         .union(outcomes(searches, "search"))
         .groupBy("utc_day", "page_kind", "outcome")
-        .agg(F.count("*").alias("n_pages"), F.sum("n_items").alias("n_items"), F.sum("n_bad_items").alias("n_bad_items"))
+        .agg(F.count("*").alias("n_pages"), *(F.sum(name).alias(name) for name in ("n_items", "n_bad_items")))
     )
 
 

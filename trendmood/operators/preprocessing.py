@@ -14,6 +14,7 @@ from trendmood.functions.text import (
     normalize_terms,
     split_tokens,
 )
+from trendmood.operators.columns import with_column_once
 from trendmood.operators.segmenter import Segmenter
 
 Tokenizer = Callable[[Column], Column]
@@ -39,24 +40,25 @@ class Preprocessing:
 
     def spaced(self, rows: DataFrame) -> DataFrame:
         """``spaced``: the cleaned text with spaces between its Han words."""
-        rows = rows.withColumn("spaced", clean_text("text") if self.clean else F.col("text")).drop("text")
+        text = F.col("text")
+        rows = rows.withColumn("spaced", clean_text(text) if self.clean else text).drop("text")
         return self.segmenter.space(rows, "spaced") if self.segmenter else rows
 
     def tokens(self, rows: DataFrame) -> DataFrame:
         """``tokens``: every word, number and symbol, in order and with its case."""
-        return self.spaced(rows).withColumn("tokens", split_tokens("spaced")).drop("spaced")
+        return self._derive(rows, "tokens", split_tokens)
 
     def words(self, rows: DataFrame) -> DataFrame:
         """``words``: the letter-only tokens with negations fused, joined by single spaces."""
-        return self.spaced(rows).withColumn("words", self._words_of(F.col("spaced"))).drop("spaced")
+        return self._derive(rows, "words", self._words_of)
 
     def terms(self, rows: DataFrame) -> DataFrame:
         """``terms``: an array of the term occurrences. Stop words are still in it."""
-        return self.spaced(rows).withColumn("terms", self.terms_of(F.col("spaced"))).drop("spaced")
+        return self._derive(rows, "terms", self.terms_of)
 
     def terms_of(self, spaced: Column) -> Column:
         """The terms of text that :meth:`spaced` has prepared."""
-        return self.tokenizer(spaced) if self.tokenizer else normalize_terms(self._words_of(spaced))
+        return F.array_compact(self.tokenizer(spaced)) if self.tokenizer else normalize_terms(self._words_of(spaced))
 
     def remove_stopwords(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose ``term`` is on the stop list, as written there."""
@@ -70,20 +72,22 @@ class Preprocessing:
         The terms are counted inside each row, so nothing is shuffled. With ``keep_rows``, every text also gives a
         row with a null term and count, so that texts without terms survive an aggregation.
         """
-        counts = F.expr(
-            """transform(starts, (start, i) ->
-                   named_struct('term', sorted[start], 'tf', bigint(nvl(get(starts, i + 1), size(sorted)) - start)))
-            """
-        )
-        if keep_rows:
-            counts = F.array_append(counts, F.lit(None).cast("struct<term: string, tf: bigint>"))
+        # Where each run of equal terms starts in the sorted array. The last bound is the array's end.
+        bounds = "filter(sequence(0, size(sorted)), i -> NOT get(sorted, i) <=> get(sorted, i - 1))"
         counted = (
-            self.terms(rows)
-            .withColumn("sorted", F.sort_array("terms"))
-            .withColumn("starts", F.expr("array_compact(transform(sorted, (t, i) -> if(t <=> get(sorted, i - 1), NULL, i)))"))
-            .select(*rows.drop("text").columns, F.inline_outer(counts) if keep_rows else F.inline(counts))
+            self._derive(rows, "sorted", lambda spaced: F.sort_array(self.terms_of(spaced)))
+            .withColumn("bounds", F.expr(bounds))
+            .selectExpr("*", "posexplode_outer(bounds) AS (run, start)")
+            .select(
+                *rows.drop("text").columns,
+                F.expr("get(sorted, start) AS term"),
+                F.expr("bigint(get(bounds, run + 1) - start) AS tf"),
+            )
         )
-        return self.remove_stopwords(counted)
+        return self.remove_stopwords(counted if keep_rows else counted.where("term IS NOT NULL"))
+
+    def _derive(self, rows: DataFrame, name: str, from_spaced: Callable[[Column], Column]) -> DataFrame:
+        return with_column_once(self.spaced(rows), name, from_spaced(F.col("spaced"))).drop("spaced")
 
     def _words_of(self, spaced: Column) -> Column:
         return merge_negation(keep_alpha_tokens(spaced), self.negators)

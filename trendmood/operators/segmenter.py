@@ -10,6 +10,7 @@ from trendmood import limits
 from trendmood.functions.text import HAN
 from trendmood.functions.word_cuts import build_trie, space_words
 from trendmood.operators.lookup import Lookup, row_bytes
+from trendmood.workspace import materialize
 
 
 class Segmenter:
@@ -75,23 +76,15 @@ class Segmenter:
             F.regexp_extract_all(column, F.lit(f"(?=({HAN}{{{length}}}))"), 1)
             for length in range(1, self._size.longest + 1)
         ]
-        keyed = rows.withColumn("_digest", F.unhex(F.sha2(column, 256)))
-        candidates = (
-            keyed.select("_digest", column)
-            .distinct()
-            .select("_digest", F.explode(F.array_distinct(F.concat(*substrings))).alias("word"))
-        )
+        keyed = rows.withColumn("_digest", F.sha2(column, 256))
+        texts = materialize(keyed.groupBy("_digest", column).agg(F.count("*").alias("_copies")))
+        candidates = texts.select("_digest", F.explode(F.array_distinct(F.concat(*substrings))).alias("word"))
         found = (
             Lookup(self.frequencies(), ["word"], "freq", self._size.n_bytes, total)
             .attach(candidates)
             .groupBy("_digest")
-            .agg(F.collect_list(F.struct("word", "freq")).alias("_entries"))
-        )
-        # The copies of a much repeated text are spread over several tasks.
-        salts = F.sequence(F.lit(0), F.lit(7))
-        return (
-            keyed.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.size(salts)))
-            .join(found.withColumn("_salt", F.explode(salts)), ["_digest", "_salt"], "left")
-            .withColumn(column, spaced(column, "_entries"))
-            .select(rows.columns)
+            .agg(F.collect_list(F.struct("word", "freq")).alias("entries"))
         )
+        cut = texts.join(found, "_digest", "left").withColumn(column, spaced(column, "entries")).drop("entries")
+        by_digest = Lookup.measure(materialize(cut), ["_digest"], "_copies")
+        return by_digest.attach(keyed.drop(column), "left").select(rows.columns)

@@ -1,5 +1,6 @@
 """Grouping topics into broad themes by the words of their posts."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
@@ -13,11 +14,15 @@ from trendmood.operators.posts import with_topic_and_text
 from trendmood.operators.preprocessing import Preprocessing
 from trendmood.workspace import cached, materialize
 
+# The theme of the topics that have too little in common with any other to be placed.
+NO_THEME = -1
 
-def topic_keywords(documents: DataFrame, preprocessing: Preprocessing, k: int = 100) -> DataFrame:
+
+def topic_keywords(documents: DataFrame, preprocessing: Preprocessing, k: int = 50) -> DataFrame:
     """For rows of ``title, terms``, the ``k`` terms that each title's posts use most above their overall rate.
 
-    The excess is measured by the Poisson deviance, which weighs a surprising rate by the evidence for it.
+    The excess is measured in standard deviations, damped so that one use of a rare term counts for little. Terms
+    that no other title uses, such as its own name, say nothing about its theme and are left out.
     """
     uses = documents.selectExpr("title", "explode(array_distinct(terms)) AS term")
     counts = materialize(preprocessing.remove_stopwords(uses).groupBy("title", "term").agg(F.count("*").alias("n")))
@@ -28,35 +33,60 @@ def topic_keywords(documents: DataFrame, preprocessing: Preprocessing, k: int =
     excess = (
         by_title.attach(by_term.attach(counts))
         .withColumn("expected", F.col("term_n") / max(by_term.total_frequency, 1) * F.col("title_n"))
-        .where("n > expected")
+        .where("n > expected AND term_n > n")
     )
-    deviance = comparable(F.expr("n * ln(n / expected) - (n - expected)"))
-    return top_rows(excess, k, ["title"], [deviance.desc(), "term"]).select("title", "term")
+    surprise = comparable(F.expr("(n - expected) / sqrt(expected + 1)"))
+    return top_rows(excess, k, ["title"], [surprise.desc(), "term"]).select("title", "term")
+
 
+def _join_similar(centres: np.ndarray, sizes: np.ndarray, max_themes: int, min_similarity: float) -> list[int]:
+    """The theme of each cluster, numbered from 0 by descending size, after joining the most similar ones."""
+    # Keywords that turn up everywhere by chance would make all clusters look alike, so their mean is taken out.
+    sums = (centres - np.average(centres, axis=0, weights=sizes)) * sizes[:, None]
+    themes = np.arange(len(centres))
+    while len(alive := np.unique(themes)) > 1:
+        directions = sums[alive] / np.maximum(np.linalg.norm(sums[alive], axis=1, keepdims=True), 1e-12)
+        similarity = directions @ directions.T - 2 * np.eye(len(alive))
+        if similarity.max() < min_similarity and len(alive) <= max_themes:
+            break
+        kept, joined = alive[list(np.unravel_index(similarity.argmax(), similarity.shape))]
+        sums[kept] += sums[joined]
+        themes[themes == joined] = kept
+    by_size = np.argsort(-np.bincount(themes, sizes), kind="stable")
+    return np.argsort(by_size)[themes].tolist()
 
-def cluster_topics(topics: DataFrame, keywords: DataFrame, n_themes: int, n_markers: int = 2000) -> DataFrame:
-    """Add ``theme`` to ``topics`` by k-means on the cosine between their keyword sets.
 
-    Only keywords shared between topics can relate them, so the features are the ``n_markers`` most widely shared.
-    That also fixes the size of the cluster centres, which MLlib broadcasts.
+def cluster_topics(
+    keywords: DataFrame, max_themes: int, min_similarity: float = 0.2, n_markers: int = 2000
+) -> DataFrame:
+    """``title, theme`` from the cosine between keyword sets, for the titles that share a keyword with others.
+
+    Only shared keywords can relate topics, so the features are the ``n_markers`` most widely shared. That also fixes
+    the size of the cluster centres, which MLlib broadcasts. K-means tends to lump some themes together and to split
+    others, so it is asked for more clusters than there may be themes, and similar ones are then joined.
     """
-    if topics.isEmpty():
-        return topics.withColumn("theme", F.lit(0))
-    shared = keywords.groupBy("term").count().where("count > 1")
-    markers = shared.orderBy(F.desc("count"), "term").limit(n_markers).select(F.xxhash64("term").alias("marker"))
-    marked = keywords.withColumn("marker", F.xxhash64("term")).join(F.broadcast(markers), "marker")
-    sets = marked.groupBy("title").agg(F.collect_list("marker").alias("markers"))
-    # The marker that all topics have gives a direction to those that have no other.
-    described = topics.join(sets, "title", "left").withColumn("markers", F.expr("nvl(markers, array()) || array(0L)"))
-    hashing = HashingTF(inputCol="markers", outputCol="features", numFeatures=4 * n_markers, binary=True)
+    keywords = keywords.select("title", F.xxhash64("term").alias("marker"))
+    markers = keywords.groupBy("marker").count().where("count > 1").orderBy(F.desc("count"), "marker").limit(n_markers)
     # The same partitions in the same order make the seeded clustering repeatable.
-    cores = topics.sparkSession.sparkContext.defaultParallelism
-    with cached(hashing.transform(described.repartition(cores, "title").sortWithinPartitions("title"))) as vectors:
-        clustering = KMeans(k=n_themes, distanceMeasure="cosine", predictionCol="theme", seed=0).fit(vectors)
-        return materialize(clustering.transform(vectors).drop("markers", "features"))
+    sets = (
+        keywords.join(F.broadcast(markers), "marker")
+        .repartition(keywords.sparkSession.sparkContext.defaultParallelism, "title")
+        .groupBy("title")
+        .agg(F.collect_list("marker").alias("markers"))
+        .sortWithinPartitions("title")
+    )
+    hashing = HashingTF(inputCol="markers", outputCol="features", numFeatures=4 * n_markers, binary=True)
+    with cached(hashing.transform(sets)) as vectors:
+        if vectors.isEmpty():
+            return sets.select("title", F.lit(NO_THEME).alias("theme"))
+        clustering = KMeans(k=3 * max_themes, distanceMeasure="cosine", maxIter=10, seed=0).fit(vectors)
+        centres = np.array(clustering.clusterCenters())
+        sizes = np.array(clustering.summary.clusterSizes[: len(centres)])
+        theme = F.get(F.lit(_join_similar(centres, sizes, max_themes, min_similarity)), "prediction")
+        return materialize(clustering.transform(vectors).select("title", theme.alias("theme")))
 
 
-def sentiment_by_theme(posts: DataFrame, model: SentimentModel, n_themes: int = 16, n_terms: int = 8) -> DataFrame:
+def sentiment_by_theme(posts: DataFrame, model: SentimentModel, max_themes: int = 20, n_terms: int = 8) -> DataFrame:
     """One row per title with its own figures, its ``theme``, and that theme's figures and commonest keywords."""
     documents = materialize(model.preprocessing.terms(with_topic_and_text(posts)))
     topics = (
@@ -65,9 +95,10 @@ def sentiment_by_theme(posts: DataFrame, model: SentimentModel, n_themes: int =
         .agg(F.count("*").alias("n_posts"), F.avg("score").alias("avg_score"))
     )
     keywords = materialize(topic_keywords(documents, model.preprocessing))
-    themed = cluster_topics(materialize(topics), keywords, n_themes)
+    assigned = cluster_topics(keywords, max_themes)
+    themed = materialize(topics.join(assigned, "title", "left").fillna(NO_THEME, "theme"))
 
-    theme_keywords = keywords.join(themed.select("title", "theme"), "title").groupBy("theme", "term").count()
+    theme_keywords = keywords.join(assigned, "title").groupBy("theme", "term").count()
     commonest = top_rows(theme_keywords, n_terms, ["theme"], [F.desc("count"), "term"])
     themes = (
         themed.unionByName(commonest, allowMissingColumns=True)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from trendmood.functions.clock import HOUR, add_seconds, period_number, period_start, utc_text
 from trendmood.functions.scores import comparable
+from trendmood.operators.lookup import Lookup
 from trendmood.operators.ordered import running_sum
 from trendmood.operators.windows import Windowing, add_sums, as_means, sum_scores
-from trendmood.operators.lookup import Lookup
 from trendmood.workspace import materialize
 
 BURST_GAP_SECONDS = 60
@@ -119,8 +119,8 @@ def fading_means(scores: DataFrame, bucket_seconds: int = 600, half_life_seconds
     a double they are measured from the start of an era, and each era's sums begin with the buckets of the era before.
     """
     buckets = sum_scores(scores, "title", period_start("record_ts", bucket_seconds).alias("bucket_start"))
-    half_lives = F.unix_seconds("bucket_start") - F.col("era") * (_HALF_LIVES_PER_ERA * half_life_seconds)
-    weight = F.pow(2.0, half_lives / half_life_seconds)
+    into_era = F.unix_seconds("bucket_start") - F.col("era") * (_HALF_LIVES_PER_ERA * half_life_seconds)
+    weight = F.pow(2.0, into_era / half_life_seconds)
     so_far = Window.partitionBy("title", "era").orderBy("bucket_start")
     smoothed = F.sum(weight * F.col("total")).over(so_far) / F.sum(weight * F.col("n")).over(so_far)
     return as_means(

@@ -1,7 +1,9 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries, and their plain SQL versions, by name."""
 
 import inspect
+import re
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,3 +20,16 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def queries_with_sql() -> list[str]:
+    return [name for name in all_queries() if (files(__package__) / "sql" / f"{name}.sql").is_file()]
+
+
+def plain_sql(name: str) -> str:
+    """What a query returns, stated in DuckDB's SQL over views named like the tables and with no regard for scale.
+
+    In the files under ``sql/``, ``${other}`` stands for the statement in ``other.sql``.
+    """
+    statement = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{plain_sql(other[1])})", statement)

@@ -1,4 +1,4 @@
-"""Queries that train the classifier, judge it on held-out lines and try alternatives to it."""
+"""Queries that train the classifier, evaluate it on held-out lines and try alternatives to it."""
 
 from pyspark.sql import DataFrame, SparkSession
 

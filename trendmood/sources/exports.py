@@ -29,4 +29,6 @@ def export_snapshot(result: DataFrame, exports: Versions) -> None:
 
 def read_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """The current export of the job with this ``output`` folder."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(export_versions(spark, output).folder())
+    exported = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(export_versions(spark, output).folder())
+    # The CSV reader takes the empty title for a missing one.
+    return exported.fillna("", "title")

@@ -73,21 +73,27 @@ class MessageSink:
         if bool(self.servers) != bool(self.topic):
             raise ValueError("A broker needs both servers and a topic.")
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send rows of ``record_key, record_value, record_ts`` and of columns that identify each message."""
-        identity = messages.drop("record_key", "record_value").columns
-        records = messages.withColumns({"record_id": F.xxhash64(*identity), "arrived_at": F.current_timestamp()})
+    def open(self, spark: SparkSession) -> None:
+        """Make the folder, so that consumers can start before the first message."""
+        folders.make(spark, self.folder)
+
+    def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> None:
+        """Send rows of ``record_key, record_value, record_ts`` and of columns that identify each message.
+
+        Each ``sender`` numbers its own batches, so several can share a sink. Without ``batch_id`` this is its next.
+        """
+        spark, path = messages.sparkSession, f"{self.folder}/sender={sender}"
+        batch_id = folders.last_batch(spark, path) + 1 if batch_id is None else batch_id
+        record_id = F.xxhash64(F.lit(sender), *messages.drop("record_key", "record_value").columns)
+        records = messages.withColumns({"record_id": record_id, "arrived_at": F.current_timestamp()})
         if not self.servers:
-            folders.append_batch(records, self.folder, batch_id)
-        elif batch_id > self.last_batch(messages.sparkSession):
+            folders.append_batch(records, path, batch_id)
+        elif not folders.has_batch(spark, path, batch_id):
             with cached(records):
                 options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
                 as_kafka_records(records).write.format("kafka").options(**options).save()
-                folders.append_batch(records.drop("record_key", "record_value"), self.folder, batch_id)
+                folders.append_batch(records.drop("record_key", "record_value"), path, batch_id)
 
-    def last_batch(self, spark: SparkSession) -> int:
-        return folders.last_batch(spark, self.folder)
-
-    def published(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The columns in ``schema`` of all messages, or receipts, so far."""
-        return folders.read_output(spark, self.folder, schema)
+    def published(self, spark: SparkSession, schema: str, sender: str | None = None) -> DataFrame:
+        """The columns in ``schema`` of the messages, or receipts, of one ``sender`` or of all."""
+        return folders.read_output(spark, f"{self.folder}/sender={sender}" if sender else self.folder, schema)

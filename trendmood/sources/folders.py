@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
     """The values of the ``name=value`` folders directly under ``path``."""
     file_system, location = _locate(spark, path)
@@ -64,11 +70,14 @@ def last_batch(spark: SparkSession, path: str) -> int:
     return max(map(int, partition_values(spark, path, "batch")), default=-1)
 
 
+def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return exists(spark, f"{path}/batch={batch_id}")
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add ``rows`` to a Parquet table as the folder ``batch=<batch_id>``. A repeated batch adds nothing."""
-    spark, folder = rows.sparkSession, f"{path}/batch={batch_id}"
-    if not exists(spark, folder):
-        with staged(spark, folder) as staging:
+    if not has_batch(rows.sparkSession, path, batch_id):
+        with staged(rows.sparkSession, f"{path}/batch={batch_id}") as staging:
             rows.write.parquet(staging)
 
 
@@ -80,7 +89,7 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table that a job writes. It is empty until the job has written something."""
     if not exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
 class Versions:

@@ -7,6 +7,9 @@ from trendmood.sources import folders
 
 SCHEMA = "source string, row_id bigint, item_pos int, reason string, raw binary"
 
+# The session setting that turns unusable input into an error.
+STRICT = "spark.trendmood.strict"
+
 
 def as_rejects(
     rows: DataFrame,
@@ -35,13 +38,18 @@ def quarantine_path(output: str) -> str:
 
 
 def quarantine(rejects: DataFrame, output: str, batch_id: int | None = None) -> None:
-    """Store ``rejects`` under a job's ``output`` folder: once per ``batch_id``, or as a new batch without one."""
-    path = quarantine_path(output)
+    """Store ``rejects`` under a job's ``output`` folder: once per ``batch_id``, or as a new batch without one.
+
+    In a strict session any reject stops the job instead, before it has published anything from that input.
+    """
+    spark, path = rejects.sparkSession, quarantine_path(output)
+    if spark.conf.get(STRICT, "false") == "true" and (reject := rejects.first()):
+        raise ValueError(f"Row {reject.row_id} of {reject.source} is unusable: {reject.reason}")
     if batch_id is None:
-        batch_id = folders.last_batch(rejects.sparkSession, path) + 1
-    folders.append_batch(rejects, path, batch_id)
+        batch_id = folders.last_batch(spark, path) + 1
+    folders.append_batch(rejects.hint("rebalance"), path, batch_id)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """Everything that the job with this ``output`` folder has set aside."""
-    return folders.read_output(spark, quarantine_path(output), SCHEMA)
+    """Everything that the job with this ``output`` folder has set aside, with the ``batch`` or run that did."""
+    return folders.read_output(spark, quarantine_path(output), f"{SCHEMA}, batch bigint")

@@ -9,7 +9,7 @@ from trendmood.operators.messages import valid_scores
 from trendmood.operators.trends import mark_negative_turns
 from trendmood.operators.windows import Windowing, as_means, between_seconds, window_sums
 from trendmood.sources.upsert_table import UpsertTable, newest_wins
-from trendmood.streaming.batches import start_batches
+from trendmood.streaming.batches import StreamJob
 from trendmood.streaming.windows import window_table
 from trendmood.workspace import materialize, spread
 
@@ -55,7 +55,8 @@ def start_negative_alerts(
         )
         alerts.upsert(verdicts.selectExpr(*_KEY, "n", "avg_score", "is_alert", f"{batch_id}L AS batch_id"), batch_id)
 
-    return start_batches(records.select("record_value", "record_ts"), update, output, every_seconds)
+    job = StreamJob("alerts", output, every_seconds)
+    return job.for_each_batch(records.select("record_value", "record_ts"), update)
 
 
 def read_negative_alerts(spark: SparkSession, output: str) -> DataFrame:

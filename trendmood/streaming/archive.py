@@ -1,14 +1,13 @@
 """The feed's archive: one clean row per message, divided by the day on which it was sent."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.functions.clock import utc_day
 from trendmood.operators.messages import decode_records, rejected_records
 from trendmood.sources import folders
-from trendmood.sources.quarantine import quarantine, read_quarantine
-from trendmood.streaming.batches import start_batches
+from trendmood.sources.quarantine import quarantine
+from trendmood.streaming.batches import StreamJob
 from trendmood.workspace import cached, spread
 
 _SCHEMA = "record_id bigint, record_ts timestamp, title string, score double, utc_day date"
@@ -19,27 +18,34 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
     return archive.select("record_id", "utc_day", "record_ts", "title", "score")
 
 
+def _not_yet_archived(messages: DataFrame, archive: str) -> DataFrame:
+    """Only the folders of the messages' days are listed, and of those only the messages' range of ids is read."""
+    spark = messages.sparkSession
+    first_id, last_id, days = messages.selectExpr(
+        "min(record_id)", "max(record_id)", "collect_set(string(utc_day))"
+    ).first()
+    day_folders = [path for day in days if folders.exists(spark, path := f"{archive}/utc_day={day}")]
+    if not day_folders:
+        return messages
+    archived = spark.read.schema("record_id bigint, record_ts timestamp").parquet(*day_folders)
+    return messages.join(archived.where(archived.record_id.between(first_id, last_id)), archived.columns, "left_anti")
+
+
 def start_archive(records: DataFrame, output: str, every_seconds: int | None = None) -> StreamingQuery:
-    """Archive each valid message once and quarantine each invalid one once, however late it is delivered again.
+    """Archive each valid message once, however late it is delivered again, and quarantine invalid deliveries.
 
     The archive is its own memory of the ids seen, so no state grows in the stream and a repeated batch adds nothing.
-    Only the batch's range of days and ids is read from it, which for ids in log order is its newest files.
     """
+    archive = f"{output}/archive"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with cached(decode_records(spread(batch)).withColumn("utc_day", utc_day("record_ts"))) as decoded:
-            first_id, last_id, first_day, last_day = decoded.selectExpr(
-                "min(record_id)", "max(record_id)", "string(min(utc_day))", "string(max(utc_day))"
-            ).first()
-            set_aside = read_quarantine(spark, output).where(F.col("row_id").between(first_id, last_id))
-            quarantine(rejected_records(decoded).distinct().join(set_aside, "row_id", "left_anti"), output, batch_id)
-
-            archived = read_archive(spark, output).where(
-                F.col("utc_day").between(first_day, last_day) & F.col("record_id").between(first_id, last_id)
+        with cached(decode_records(spread(batch))) as decoded:
+            quarantine(rejected_records(decoded), output, batch_id)
+            messages = decoded.where("is_valid").select(
+                "record_id", "record_ts", "title", "score", utc_day("record_ts").alias("utc_day")
             )
-            messages = decoded.where("is_valid").select(archived.columns).distinct()
-            new = messages.join(archived, ["record_id", "record_ts"], "left_anti")
-            new.hint("rebalance", "utc_day").write.mode("append").partitionBy("utc_day").parquet(f"{output}/archive")
+            new = _not_yet_archived(messages, archive).distinct()
+            new.hint("rebalance", "utc_day").write.mode("append").partitionBy("utc_day").parquet(archive)
 
-    return start_batches(records.select("record_id", "record_value", "record_ts"), land, output, every_seconds)
+    job = StreamJob("archive", output, every_seconds)
+    return job.for_each_batch(records.select("record_id", "record_value", "record_ts"), land)

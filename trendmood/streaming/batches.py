@@ -1,51 +1,60 @@
 """Starting a stream with a checkpoint."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trendmood.sources import folders
 from trendmood.sources.upsert_table import UpsertTable
 from trendmood.workspace import scratch_scope
 
 
-def checkpointed(stream: DataFrame, output: str, every_seconds: int | None) -> DataStreamWriter:
-    """A writer that runs a batch ``every_seconds``, or with None works off the available input and stops."""
-    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream that is delivering ``batch``. It is kept in the checkpoint, so it outlasts restarts."""
+    return str(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
 
 
-def start_batches(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    output: str,
-    every_seconds: int | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch and its id. After a stop, the last batch may be given to it again."""
+@dataclass(frozen=True)
+class StreamJob:
+    """A job that runs a batch ``every_seconds``, or with None works off the available input and stops."""
 
-    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            apply(batch, batch_id)
+    name: str
+    output: str
+    every_seconds: int | None
+    mode: str = "append"
 
-    return checkpointed(stream, output, every_seconds).outputMode(mode).foreachBatch(apply_and_tidy).start()
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Batch ids say what has been stored already, and they mean something only within one checkpoint.
+        others = set(folders.partition_values(stream.sparkSession, self.output, "checkpoint")) - {self.name}
+        if others:
+            raise ValueError(f"{self.output} belongs to the job {others.pop()}; give each job a folder of its own.")
+        writer = stream.writeStream.outputMode(self.mode)
+        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint={self.name}")
+        if self.every_seconds is None:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{self.every_seconds} seconds")
 
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call ``apply`` with each micro-batch and its id. After a stop, the last batch may be given to it again."""
 
-def start_upserts(
-    stream: DataFrame,
-    table: UpsertTable,
-    changes: Callable[[DataFrame, int], DataFrame],
-    output: str,
-    every_seconds: int | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Upsert the ``changes`` derived from each micro-batch and its id into ``table``, exactly once."""
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                apply(batch, batch_id)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.last_batch():
-            table.upsert(changes(batch, batch_id), batch_id)
-        else:
-            # Spark commits a batch's state only as the batch is read, so even a repeated one must be.
-            batch.write.format("noop").mode("append").save()
+        return self.writer(stream).foreachBatch(apply_and_tidy).start()
 
-    return start_batches(stream, upsert, output, every_seconds, mode)
+    def upsert(
+        self, stream: DataFrame, table: UpsertTable, changes: Callable[[DataFrame, int], DataFrame]
+    ) -> StreamingQuery:
+        """Upsert the ``changes`` derived from each micro-batch and its id into ``table``, exactly once."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > table.last_batch():
+                table.upsert(changes(batch, batch_id), batch_id)
+            else:
+                # Spark commits a batch's state only as the batch is read, so even a repeated one must be.
+                batch.write.format("noop").mode("append").save()
+
+        return self.for_each_batch(stream, apply)

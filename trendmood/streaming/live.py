@@ -14,7 +14,7 @@ from trendmood.sources import folders
 from trendmood.sources.exports import export_snapshot, export_versions
 from trendmood.sources.folders import Versions
 from trendmood.sources.quarantine import quarantine
-from trendmood.streaming.batches import start_batches
+from trendmood.streaming.batches import StreamJob
 from trendmood.workspace import cached, spread
 
 LIVE_TABLE = "live_topic_sentiment"
@@ -78,7 +78,7 @@ def start_live_result(
         export_snapshot(show(), exports)
 
     show()
-    return start_batches(records, refresh, output, every_seconds)
+    return StreamJob("live", output, every_seconds).for_each_batch(records.drop("record_key", "arrived_at"), refresh)
 
 
 def query_live_table(spark: SparkSession, table_name: str = LIVE_TABLE) -> DataFrame:

@@ -9,7 +9,7 @@ from trendmood.operators.preprocessing import Preprocessing
 from trendmood.sources.folders import Versions
 from trendmood.sources.models import load_model, model_notes, save_model
 from trendmood.sources.quarantine import quarantine
-from trendmood.streaming.batches import start_batches
+from trendmood.streaming.batches import StreamJob, stream_id
 from trendmood.workspace import spread
 
 
@@ -23,15 +23,15 @@ def start_model_updates(
     """
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, stream = batch.sparkSession, stream_id(batch)
         quarantine(rejected_lines(batch, "train_lines"), output, batch_id)
         labeled = labeled_texts(spread(batch))
         if Versions(spark, model_path).latest() < 0:
-            save_model(train_naive_bayes(labeled, preprocessing), model_path, {output: batch_id})
+            save_model(train_naive_bayes(labeled, preprocessing), model_path, {stream: batch_id})
             return
         last_batches = model_notes(spark, model_path)
-        if batch_id > last_batches.get(output, -1):
+        if batch_id > last_batches.get(stream, -1):
             model = load_model(spark, model_path, tokenizer=preprocessing.tokenizer)
-            save_model(update_naive_bayes(model, labeled), model_path, {**last_batches, output: batch_id})
+            save_model(update_naive_bayes(model, labeled), model_path, {**last_batches, stream: batch_id})
 
-    return start_batches(lines, fold_in, output, every_seconds)
+    return StreamJob("model-updates", output, every_seconds).for_each_batch(lines, fold_in)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.operators.pages import parse_boards, ranked_topics
 from trendmood.sources.upsert_table import UpsertTable
-from trendmood.streaming.batches import start_upserts
+from trendmood.streaming.batches import StreamJob
 
 _SCHEMA = "snapshot_id bigint, entry_pos int, title string, page_id bigint, wait_micros bigint"
 _TOPIC = ["snapshot_id", "entry_pos", "title"]
@@ -57,7 +57,7 @@ def start_page_matches(
         *_TOPIC, "page_id", "unix_micros(page_at) - unix_micros(fetched_at) AS wait_micros"
     )
     rows = candidates.unionByName(topics.select(_TOPIC), allowMissingColumns=True)
-    return start_upserts(rows, table, lambda batch, _: _earliest(batch), output, every_seconds)
+    return StreamJob("page-matches", output, every_seconds).upsert(rows, table, lambda batch, _: _earliest(batch))
 
 
 def read_page_matches(spark: SparkSession, output: str) -> DataFrame:

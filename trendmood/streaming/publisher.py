@@ -10,7 +10,7 @@ from trendmood.sources.feed import MessageSink
 from trendmood.sources.landed_pages import separate_pages
 from trendmood.sources.models import load_model
 from trendmood.sources.quarantine import quarantine
-from trendmood.streaming.batches import start_batches
+from trendmood.streaming.batches import StreamJob, stream_id
 from trendmood.workspace import materialize, spread
 
 MESSAGE_SCHEMA = (
@@ -32,6 +32,7 @@ def score_page_stream(
     fetch of its search page. Unusable pages, entries and cards are quarantined.
     """
     model = load_model(pages.sparkSession, model_path)
+    sink.open(pages.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         board_pages, search_pages = separate_pages(spread(batch))
@@ -40,6 +41,6 @@ def score_page_stream(
         posts = posts_by_topic(boards, searches).selectExpr(
             "snapshot_id", "entry_pos", "post_pos", "title", "fetched_at AS record_ts", "text"
         )
-        sink.publish(encode_messages(score_sentiment(posts, model), key), batch_id)
+        sink.publish(encode_messages(score_sentiment(posts, model), key), stream_id(batch), batch_id)
 
-    return start_batches(pages, publish, output, every_seconds)
+    return StreamJob("publisher", output, every_seconds).for_each_batch(pages, publish)

@@ -8,7 +8,7 @@ from trendmood.operators.messages import valid_scores
 from trendmood.operators.trends import BURST_SUMS_SCHEMA, burst_pieces, join_bursts
 from trendmood.operators.windows import as_means
 from trendmood.sources.upsert_table import UpsertTable, newest_wins
-from trendmood.streaming.batches import start_upserts
+from trendmood.streaming.batches import StreamJob
 from trendmood.workspace import spread
 
 _TOTALS_SCHEMA = (
@@ -39,7 +39,7 @@ def start_topic_totals(records: DataFrame, output: str, every_seconds: int | Non
     def stamped(changed: DataFrame, batch_id: int) -> DataFrame:
         return changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    return start_upserts(totals, table, stamped, output, every_seconds, mode="update")
+    return StreamJob("totals", output, every_seconds, mode="update").upsert(totals, table, stamped)
 
 
 def read_topic_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -58,7 +58,7 @@ def start_topic_bursts(records: DataFrame, output: str, every_seconds: int | Non
     def pieces(batch: DataFrame, _: int) -> DataFrame:
         return burst_pieces(valid_scores(spread(batch)))
 
-    return start_upserts(records.select("record_value", "record_ts"), table, pieces, output, every_seconds)
+    return StreamJob("bursts", output, every_seconds).upsert(records.select("record_value", "record_ts"), table, pieces)
 
 
 def read_topic_bursts(spark: SparkSession, output: str) -> DataFrame:

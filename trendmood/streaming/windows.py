@@ -23,7 +23,7 @@ from trendmood.operators.windows import (
 from trendmood.sources import folders
 from trendmood.sources.models import load_model
 from trendmood.sources.upsert_table import UpsertTable
-from trendmood.streaming.batches import checkpointed, start_upserts
+from trendmood.streaming.batches import StreamJob
 from trendmood.workspace import spread
 
 
@@ -45,7 +45,7 @@ def start_sliding_windows(
     def sums(batch: DataFrame, _: int) -> DataFrame:
         return window_sums(valid_scores(spread(batch)), windowing)
 
-    return start_upserts(records.select("record_value", "record_ts"), table, sums, output, every_seconds)
+    return StreamJob("windows", output, every_seconds).upsert(records.select("record_value", "record_ts"), table, sums)
 
 
 def start_post_windows(
@@ -63,7 +63,7 @@ def start_post_windows(
         return window_sums(score_sentiment(spread(batch), model), windowing)
 
     timed = with_topic_and_text(posts).selectExpr("post_id", "title", "seen_at AS record_ts", "text")
-    return start_upserts(timed, table, sums, output, every_seconds)
+    return StreamJob("post-windows", output, every_seconds).upsert(timed, table, sums)
 
 
 def start_closed_windows(
@@ -75,8 +75,8 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each window's topic means once, when the feed is ``wait_seconds`` past its end, and then forget it."""
     scores = valid_scores(records).withWatermark("record_ts", f"{wait_seconds} seconds")
-    means = as_means(window_sums(scores, windowing))
-    return checkpointed(means, output, every_seconds).format("parquet").start(f"{output}/closed_windows")
+    writer = StreamJob("closed-windows", output, every_seconds).writer(as_means(window_sums(scores, windowing)))
+    return writer.format("parquet").start(f"{output}/closed_windows")
 
 
 def read_closed_windows(spark: SparkSession, output: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Intermediate results, kept in storage that every executor can reach so that losing one loses no work."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +14,21 @@ from trendmood.sources import folders
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """Made on first use, and removed again when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="trendmood-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session falls back to a temporary folder."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendmood-"))
-    return context.getCheckpointDir()
+    return f"file:{_temporary_folder().name}"
 
 
 def new_path(parent: str, purpose: str) -> str:
