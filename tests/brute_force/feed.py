@@ -177,7 +177,8 @@ def stream_topic_totals(t):
 
 
 def stream_negative_alerts(t):
-    negative = {(title, end): (n, avg) for _, end, title, n, avg in windows(scores(t)) if n >= 5 and round(avg, 9) < 0.3}
+    means = windows(scores(t))
+    negative = {(title, end): (n, avg) for _, end, title, n, avg in means if n >= 5 and round(avg, 9) < 0.3}
     return [(title, end, *row) for (title, end), row in negative.items() if (title, end - 10 * SECOND) not in negative]
 
 

@@ -3,6 +3,7 @@ import math
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import regex
 
 from tests.brute_force.tables import mean, share
@@ -37,7 +38,7 @@ class Bayes:
     def probabilities(self, counts):
         known = self.known(counts).items()
         logs = {
-            label: math.fsum([math.log(self.prior(label)), *(tf * math.log(self.likelihood(w, label)) for w, tf in known)])
+            label: math.log(self.prior(label)) + math.fsum(tf * math.log(self.likelihood(w, label)) for w, tf in known)
             for label in self.labels
         }
         weights = {label: math.exp(value - max(logs.values())) for label, value in logs.items()}
@@ -169,3 +170,30 @@ def custom_tokenizer_model(t):
     model = Bayes([(label, letter_pairs(text), 1) for _, label, text in labeled(t, "train_lines")])
     for line_id, label, text in labeled(t, "test_lines"):
         yield line_id, label, model.predict(letter_pairs(text)), model.score(letter_pairs(text))
+
+
+def logistic_scores(t, penalty=0.005):
+    """Held-out scores by line id under the exact minimizer, found by accelerated gradient descent."""
+    index = {term: number for number, term in enumerate(trained(t).vocabulary, start=1)}
+
+    def matrix(table):
+        """The non-zero entries as rows, columns and values. Column 0 is the intercept's."""
+        counts = [{0: 1} | {index[w]: n for w, n in trained(t).known(doc[1]).items()} for doc in documents(t, table)]
+        return np.array([(row, *entry) for row, entries in enumerate(counts) for entry in entries.items()]).T
+
+    def predict(entries, weights):
+        rows, columns, values = entries
+        return 0.5 + 0.5 * np.tanh(np.bincount(rows, values * weights[columns]) / 2)
+
+    rows, columns, values = training = matrix("train_lines")
+    targets = np.array([label == trained(t).positive for label, _, _ in documents(t, "train_lines")])
+    decay = 2 * penalty * (np.arange(len(index) + 1) > 0)
+    curvature = np.bincount(columns, values * np.bincount(rows, values)[rows]) / (4 * len(targets)) + decay
+    weights = previous = np.zeros(len(decay))
+    while True:
+        ahead = weights + 0.95 * (weights - previous)
+        errors = predict(training, ahead) - targets
+        gradient = np.bincount(columns, values * errors[rows]) / len(targets) + decay * ahead
+        if np.abs(gradient).max() < 1e-8:
+            return dict(zip((line[0] for line in labeled(t, "test_lines")), predict(matrix("test_lines"), ahead)))
+        weights, previous = ahead - gradient / curvature, weights

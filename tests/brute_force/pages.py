@@ -100,7 +100,7 @@ def rank_organic(t):
 
 
 def rank_by_position(t):
-    return [(topic.snapshot_id, topic.entry_pos, topic.title, topic.heat) for topic in rank_organic(t) if topic.entry_pos]
+    return [(*topic[:2], topic.title, topic.heat) for topic in rank_organic(t) if topic.entry_pos]
 
 
 @cache
@@ -208,7 +208,10 @@ def board_rank_changes(t):
         for (_, before), (page, ranks) in zip([(None, {}), *boards], boards):
             for title in {*before, *ranks}:
                 now, then = ranks.get(title), before.get(title)
-                movement = "new" if not then else "dropped" if not now else ["same", "down", "up"][(now > then) - (now < then)]
+                if now and then:
+                    movement = "up" if now < then else "down" if now > then else "same"
+                else:
+                    movement = "new" if now else "dropped"
                 yield page.snapshot_id, title, now, then, movement
 
 

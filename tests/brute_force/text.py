@@ -105,6 +105,10 @@ def clean_text(t):
     return [(post.post_id, post.text and clean(post.text)) for post in t["posts"]]
 
 
+def split_sentences(t):
+    return [(post.post_id, *numbered) for post in t["posts"] for numbered in enumerate(sentences(post.text))]
+
+
 def segment_text(t):
     return [(post_id, None if text is None else tokenizer(t)(text)) for post_id, text in clean_text(t)]
 

@@ -83,7 +83,8 @@ def message(title, score, twice: bool = True) -> bytes:
 def board_page(*cells: str) -> str:
     rows = "".join(f"<tr><td>1</td><td>{cell}</td><td><span>new</span></td></tr>\n" for cell in cells)
     decoy = "<script>s='<div id=\"pl_top_realtimehot\"><table>';if(1<2){}</script><!-- <table><tbody> -->"
-    table = f"<table><thead><tr><td></td><td><a>Topic</a></td></tr></thead><tbody><tr><td>x</td></tr>{rows}</tbody></table>"
+    head = "<thead><tr><td></td><td><a>Topic</a></td></tr></thead>"
+    table = f"<table>{head}<tbody><tr><td>x</td></tr>{rows}</tbody></table>"
     return f"<!DOCTYPE html><body>{decoy}<ul><li>a<li>b</ul><div id=pl_top_realtimehot>{table}</div></body>"
 
 
@@ -144,7 +145,7 @@ def _boards(rng: random.Random) -> list[tuple]:
     pages.append(board_page(entry("乙"), entry("甲", "0"), entry("cut")).partition("cut</a>")[0])
     pages += [board_page(*(entry(t, str(rng.randint(0, 999))) for t in rng.sample(_TITLES, 5))) for _ in range(12)]
     times = [0, 600, 600, 1200, 1200, 1800, *(rng.choice([0, 25, 600, 1800, 5400, _DAY]) for _ in range(12))]
-    return [(n, rng.choice([1, 1, 2]), at(time), "board", 200, html) for n, (time, html) in enumerate(zip(times, pages))]
+    return [(n, rng.choice([1, 1, 2]), at(s), "board", 200, html) for n, (s, html) in enumerate(zip(times, pages))]
 
 
 def _searches(rng: random.Random, boards: list[tuple]) -> list[tuple]:
@@ -168,7 +169,7 @@ def _searches(rng: random.Random, boards: list[tuple]) -> list[tuple]:
 
 
 def _records(rng: random.Random) -> list[tuple]:
-    odd_titles = [None, 7, -0, 10**30, 10**50, 1.0, True, [], {"title": "x"}, "null", "1.5"]
+    odd_titles = [None, 7, -7, 10**30, 10**50, 1.0, True, [], {"title": "x"}, "null", "1.5"]
     odd_scores = [None, "0.25", " 1e-3 ", "+.5", "", "NaN", "0,5", "1d", "0x1p0", float("nan"), True, [0.5], -1, 1e-320]
     odd_objects = [
         "{}",
@@ -193,8 +194,8 @@ def _records(rng: random.Random) -> list[tuple]:
 
     for start in (0, 95, 700, 3600, 9000, _DAY, 12 * _DAY, 40 * _DAY):
         for title in rng.sample(_TITLES, 4):
-            top = rng.choice([0.4, 1.0])
-            sent += [(start + rng.uniform(0, 45), message(title, top * rng.random())) for _ in range(rng.randint(1, 14))]
+            top, count = rng.choice([0.4, 1.0]), rng.randint(1, 14)
+            sent += [(start + rng.uniform(0, 45), message(title, top * rng.random())) for _ in range(count)]
     sent += [(seconds, message("edge", 0.2)) for seconds in (1000, 1060, 1120.000001, 1121, 1121)]
     sent += [(2000, message(f"tie{n}", 0.3 if n % 2 else 0.1 + 0.2)) for n in range(60)]
     sent += [(41 * _DAY, b"the newest record is invalid")]
@@ -212,7 +213,8 @@ def _result_files() -> list[tuple]:
     titles = ["NA", "007", "乙", "", '"a,""b"""', " x ", "null", "None", "back\\", "b", "a", "$1", '""']
     good = [line(title, score) for title, score in zip(titles, scores)]
     bad = [line("a", "nan"), line("a,b", 1), line('"a', 1), "", "junk", line("a", "1 ")]
-    bad += [line("a", 1, start) for start in ("2023, 2, 29, 0, 0", "2024, 1, 1, 24, 0", "2024, 1, 1, 0, 0, 60", "2024, 1, 1")]
+    unreal_times = ["2023, 2, 29, 0, 0", "2024, 1, 1, 24, 0", "2024, 1, 1, 0, 0, 60", "2024, 1, 1", "0, 1, 1, 0, 0"]
+    bad += [line("a", 1, start) for start in unreal_times]
     files = [None, "", header, header + "\n", "\n".join([header, *good[:2]])]
     files += [end.join([header, *good, *bad, good[0], ""]) for end in ("\n", "\r\n")]
     return [(n, at(0), text) for n, text in enumerate(files)]
@@ -224,8 +226,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     lexicon = [(word, 10) for word in words] + [("北", 10), ("好", 5), ("好", 5), ("不好", 0), ("不坏", None)]
     lexicon += [("了", -4), ("T恤", 3), ("good", 2), ("，", 2)]
     stop_lines = ["的", " 了\t", "\u3000the\xa0", "the", "", " ", "GREAT", "不", "a b", "\u200b", "\x1f，"]
-    odd_lines = ["", "1", "1,1", "1,,x", "1,1.0,x", "1,x,y", "1,１,x", "1,2147483648,x", "1,1\x1f,x", ",1,", "1, +1\u3000,好"]
-    odd_lines += ['"1,01,"好,坏",', "1,-0,坏", *(f"9,{n % 2},{text}" for n, text in enumerate(ODD_TEXTS[1:-2]))]
+    odd_lines = ["", "1", "1,1", "1,,x", "1,1.0,x", "1,x,y", "1,１,x", "1,2147483648,x", "1,1\x1f,x", ",1,"]
+    odd_lines += ["1, +1\u3000,好", '"1,01,"好,坏",', "1,-0,坏", "1,000000000001,好"]
+    odd_lines += [f"9,{n % 2},{text}" for n, text in enumerate(ODD_TEXTS[1:-2])]
     boards = _boards(rng)
     return {
         "lexicon": lexicon,
