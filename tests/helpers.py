@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tests.brute_force.tables import plain_rows
+from trendmood.settings import BROADCAST_BYTES, GROUP_ROWS
 
 # With these, even the tiny test tables are too large to broadcast or to sort in one task.
 TIGHT_LIMITS = {
-    "spark.trendmood.broadcastBytes": "600",
-    "spark.trendmood.groupRows": "2",
+    BROADCAST_BYTES: "600",
+    GROUP_ROWS: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -124,6 +124,7 @@ def _posts(rng: random.Random) -> list[tuple]:
     texts = [_text(rng, rng.randint(0, 1)) + "".join(rng.sample(_TAGS, rng.choice([0, 0, 1, 1, 2]))) for _ in range(90)]
     chain = [f"#链{n:02}##链{n + 1:02}#{extra}" for n in range(12) for extra in ("", f"#独{n}#")]
     wide = ["".join(f"#w{n}#" for n in range(first, 140 + first)) for first in (0, 8)]
+    wide += ["#w0##w1#", "#w2##w20##w147#", "#w30##w31#"]
     texts += texts[:5] * 4 + chain + wide + ["#晴##一对##另一#"] * 2 + ODD_TEXTS
     return [
         (post_id, rng.choice([*_TITLES, None]), at(rng.choice([0, 29.999999, 30, 630, 9000, _DAY, 3 * _DAY])), text)

@@ -74,6 +74,40 @@ def test_backfilled_messages_can_be_archived(spark, trendmood, odd_inputs, tmp_p
     assert spark.read.parquet(f"{tmp_path}/out/archive").count() == odd_inputs.table("posts").dropna().count()
 
 
+@pytest.mark.parametrize(
+    "command, table, query",
+    [
+        ("score --posts {odd}/posts.parquet --model {model}", "post-scores", "score_posts"),
+        ("follow-posts --posts {odd}/posts.parquet --model {model} --once", "windows", "stream_score_posts"),
+        ("load-days --records {odd}/score_records.parquet", "days", "topic_daily_upsert"),
+        (
+            "follow bursts --source {odd}/score_records.parquet --option maxFilesPerTrigger 1 --once",
+            "bursts",
+            "stream_topic_bursts",
+        ),
+        (
+            "follow-pages --boards {odd}/board_pages.parquet --searches {odd}/search_pages.parquet --once",
+            "page-matches",
+            "stream_match_pages",
+        ),
+    ],
+)
+def test_a_kept_table_can_be_copied_out(spark, trendmood, odd_inputs, tmp_path, command, table, query):
+    trendmood(f"{command.format(odd=odd_inputs.data_dir, model=odd_inputs.saved_model)} --output {tmp_path}")
+    trendmood(f"show {table} --output {tmp_path} --copy-to {tmp_path}/copy")
+    expected = list(expected_rows(query)(Tables(odd_inputs.data_dir)))
+    assert spark.read.parquet(f"{tmp_path}/copy").count() == len(expected)
+
+
+def test_a_model_built_from_a_stream_scores_sentences(spark, trendmood, odd_dir, tmp_path):
+    steps = f"--lexicon {odd_dir}/lexicon.parquet --stopwords {odd_dir}/stopword_lines.parquet"
+    model = f"--model {tmp_path}/model"
+    trendmood(f"follow-labels --lines {odd_dir}/train_lines.parquet {steps} {model} --once --output {tmp_path}/labels")
+    trendmood(f"score-sentences --posts {odd_dir}/posts.parquet {model} --output {tmp_path}")
+    expected = expected_rows("sentence_mean_sentiment")(Tables(odd_dir))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result/version=0"), expected)
+
+
 def test_chart_from_csv_files(spark, trendmood, odd_dir, tmp_path):
     export_id, _, content = odd_tables()["result_files"][-1]
     (tmp_path / "result.csv").write_bytes(content.encode())

@@ -13,8 +13,8 @@ from tests.brute_force.posts import by_title
 from tests.brute_force.tables import Tables, grouped, mean, utc
 from tests.helpers import rows_of, settings
 from tests.odd_tables import at, message, odd_tables, write_tables
-from trendmood import limits
 from trendmood.plans import feed, model, posts, text
+from trendmood.settings import BROADCAST_BYTES
 
 
 def spelled(number: int) -> str:
@@ -97,7 +97,7 @@ def test_logistic_weights_beyond_the_broadcast_limit_are_solved_too(spark, tmp_p
     tables = {**odd_tables(), "train_lines": lines, "test_lines": [*lines[:50], (-1, f"0,1,{rare_terms}")]}
     folder = write_tables(tmp_path, tables)
     assert logistic_scores(Tables(folder))[-1] > 0.75
-    with settings(spark, {limits.BROADCAST_BYTES: "20000"}):
+    with settings(spark, {BROADCAST_BYTES: "20000"}):
         assert max(logistic_errors(spark, folder)) < 5e-3
 
 

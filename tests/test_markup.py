@@ -1,6 +1,8 @@
 """Reading single pages. The malformed HTML here is made up for the tests."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.brute_force import pages as exact
 from tests.brute_force.tables import Tables
@@ -52,6 +54,18 @@ def test_deep_nesting():
     assert post_cards(search_page(card("<b>" * 50_000 + "deep"))) == [("deep", None)]
 
 
+def test_an_absurd_character_number_stays_as_written():
+    entity = f"&#{'9' * 5000};"
+    assert post_cards(search_page(card(entity))) == [(entity, None)]
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(noise=st.lists(st.sampled_from([*"<>/='\" &#;!?-aİ\x00", "<a", "</", "<!--", "<script", "</div>", "<td>"])))
+def test_no_markup_makes_the_readers_fail(noise):
+    assert post_cards(search_page(card("first"), card("".join(noise))))[0] == ("first", None)
+    assert board_entries(board_page(entry("first"), "".join(noise)))[0][0] == "first"
+
+
 def test_sample_pages_read_as_with_the_standard_parser(sample_dir):
     for page in Tables(sample_dir)["board_pages"]:
         assert board_entries(page.html or "") == exact.entries(page.html)

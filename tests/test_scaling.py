@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import TIGHT_LIMITS, assert_same_rows, settings
-from trendmood import limits
 from trendmood.operators.components import connected_components
+from trendmood.operators.hashtags import tagged_together
 from trendmood.operators.lookup import Lookup, row_bytes
 from trendmood.operators.messages import valid_scores
 from trendmood.operators.naive_bayes import score_sentiment
 from trendmood.operators.ordered import number_rows, preceding_max, top_rows
 from trendmood.operators.pages import parse_boards, parse_searches, posts_by_topic, ranked_topics
 from trendmood.operators.windows import latest_window, window_sums
+from trendmood.settings import BROADCAST_BYTES, GROUP_ROWS
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,7 @@ def test_preceding_max_crosses_slices(spark, skewed):
 def test_a_large_lookup_broadcasts_only_common_keys_within_the_limit(spark, skewed, how):
     table = skewed.where("key < 90").groupBy("key").count()
     rows = skewed.withColumn("key", F.expr("nullif(key, 7)"))
-    with settings(spark, {limits.BROADCAST_BYTES: "1000"}):
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
         lookup = Lookup.measure(table, ["key"], "count")
         n_bytes, least_key = table.where(lookup.is_common()).agg(F.sum(row_bytes(table)), F.min("key")).first()
         assert not lookup.fits() and n_bytes <= 1000 and least_key == 0
@@ -61,12 +62,18 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [f"c{n:03}" for n in range(200)]
     random.Random(0).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *(("hub", f"h{n:03}") for n in range(100)), ("x", "x"), ("z", "y"), ("y", "z")]
-    with settings(spark, {limits.GROUP_ROWS: "2"}):
+    with settings(spark, {GROUP_ROWS: "2"}):
         components = connected_components(spark.createDataFrame(edges, "one string, other string"))
     roots = {"c": "c000", "h": "h000", "x": "x", "y": "y", "z": "y"}
     assert_same_rows(components, {(node, roots[node[0]]) for edge in edges for node in edge if node != roots[node[0]]})
 
 
+def test_a_post_with_every_hashtag_is_not_expanded_into_its_billion_pairs(spark):
+    couples = [f"#a{n}##b{n}#" for n in range(25_000)]
+    posts = spark.createDataFrame([(text,) for text in [*couples, "".join(couples)]], "text string")
+    assert_same_rows(tagged_together(posts), [(f"a{n}", f"b{n}", 2, 1.0) for n in range(25_000)])
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(top_rows(skewed, 3, ["key"], ["id"])))
 

@@ -14,10 +14,11 @@ from trendmood.jobs.daily import load_daily_sentiment, read_daily_sentiment
 from trendmood.jobs.pages import load_boards
 from trendmood.jobs.scoring import backfill_messages, upsert_post_scores
 from trendmood.operators.windows import add_sums
+from trendmood.settings import STRICT
 from trendmood.sources.exports import export_snapshot, export_versions, read_snapshot
 from trendmood.sources.feed import MessageSink
 from trendmood.sources.folders import Versions
-from trendmood.sources.quarantine import STRICT, read_quarantine
+from trendmood.sources.quarantine import read_quarantine
 from trendmood.sources.upsert_table import UpsertTable
 from trendmood.workspace import materialize, scratch_scope, shared_folder
 

@@ -17,11 +17,12 @@ from trendmood.operators.posts import mean_over_sentences
 from trendmood.operators.windows import Windowing
 from trendmood.plans.catalog import all_queries
 from trendmood.session import build_session
+from trendmood.settings import STRICT
 from trendmood.sources import folders
 from trendmood.sources.feed import SUBSCRIPTION_KINDS, MessageSink, Subscription, read_score_stream
 from trendmood.sources.landed_pages import land_pages
 from trendmood.sources.models import load_model
-from trendmood.sources.quarantine import STRICT, read_quarantine
+from trendmood.sources.quarantine import read_quarantine
 from trendmood.sources.tables import read_lines, read_table, read_whole_files, stream_table
 from trendmood.streaming import alerts, archive, live, model_updates, page_matches, publisher, topics, windows
 from trendmood.workspace import scratch_scope, spread
@@ -75,6 +76,7 @@ _OPTIONS = {
     "--key-by-title": {"action": "store_true", "help": "spread the messages over partitions by title"},
     "--source": {"required": True, "help": "folder of messages, or Kafka servers if there is a subscription"},
     "--subscription": {"nargs": 2, "metavar": ("KIND", "TOPICS"), "help": " or ".join(SUBSCRIPTION_KINDS)},
+    "--option": {"nargs": 2, "action": "append", "metavar": ("NAME", "VALUE"), "help": "an option of the source"},
     "--clock": {"choices": ("wall", "feed"), "default": "wall", "help": "time of day, or of the newest record"},
     "--window": {"nargs": 2, "type": int, "metavar": ("LENGTH", "SLIDE"), "default": (), "help": "default 30 10"},
     "--every": {"type": int, "default": 10, "metavar": "SECONDS", "help": "time between batches (default 10)"},
@@ -97,7 +99,8 @@ def _store(result: DataFrame, output: str) -> None:
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_score_stream(spark, args.source, Subscription(*args.subscription) if args.subscription else None)
+    subscription = Subscription(*args.subscription) if args.subscription else None
+    return read_score_stream(spark, args.source, subscription, **dict(args.option or ()))
 
 
 def _stored_pages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -229,8 +232,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     land: "--boards --searches --pages --delivery",
     publish: "--pages --model --sink --kafka --key-by-title --output --every --once",
     backfill: "--posts --model --sink --kafka",
-    consume: "--source --subscription --clock --window --output --every --once",
-    follow: "table --source --subscription --output --every --once",
+    consume: "--source --subscription --option --clock --window --output --every --once",
+    follow: "table --source --subscription --option --output --every --once",
     follow_posts: "--posts --model --output --every --once",
     follow_labels: "--lines --lexicon --stopwords --model --output --every --once",
     follow_pages: "--boards --searches --output --every --once",

@@ -40,118 +40,134 @@ _ENDS = {
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>
-           | [a-z].*
+           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
+           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
+           | (/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>  # a tag, the only part that is kept
+           | [a-z].*                                                # a tag that is cut off
            | [!?/][^>]*+>?
         )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_NAME_AND_VALUE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute only a terminated entity is decoded, so that a link's "&copy=1" stays as it is.
 _ENTITY = re.compile(r"&#?\w+;", re.ASCII)
 
 
-class _Element(list):
-    """An element, as the list of its child elements and undecoded text nodes."""
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number with thousands of digits must not stop the job.
+        return text
 
-    __slots__ = ("tag", "attributes")
 
+class _Tag:
+    """What stands between a tag's angle brackets."""
 
-def _read_tree(html: str) -> list:
-    root: list = []
-    open_elements, open_tags = [root], [""]
+    def __init__(self, source: str):
+        (name, *_), *attributes = _NAME_AND_VALUE.findall(source)
+        self.name = name.lower()
+        self.attributes = {key.lower(): "".join(spellings) for key, *spellings in reversed(attributes)}
+        self.classes = (self.get("class") or "").split()
+        self.is_end = source.startswith("/")
+        closes_itself = source == f"{name}/" or source.endswith((" /", '"/', "'/"))
+        self.has_content = not (closes_itself or self.name in _VOID)
+        self.ends = _ENDS.get(self.name, ())
+
+    def get(self, attribute: str) -> str | None:
+        value = self.attributes.get(attribute)
+        return _ENTITY.sub(lambda entity: _decode(entity[0]), value) if value and "&" in value else value
+
+
+# An element is its start tag and its content, which is a list of elements and undecoded text nodes.
+_Element = tuple[_Tag, list]
+
+# The same few tags make up most of every page, so a bounded number of short ones is kept ready.
+_known_tags: dict[str, _Tag] = {}
+
+
+def _new_tag(source: str) -> _Tag:
+    if len(_known_tags) >= 10_000:
+        _known_tags.clear()
+    return _known_tags.setdefault(source, _Tag(source)) if len(source) <= 200 else _Tag(source)
+
+
+def _read_content(html: str) -> list:
+    open_contents, open_names = [[]], [""]
     parts = _MARKUP.split(html)
-    for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if tag:
-            tag = tag.lower()
-            if not closes:
-                while open_tags[-1] in _ENDS.get(tag, ()):
-                    del open_elements[-1], open_tags[-1]
-                element = _Element()
-                element.tag, element.attributes = tag, attributes
-                open_elements[-1].append(element)
-                if tag not in _VOID and attributes[-2:] not in ("/", " /", '"/', "'/"):
-                    open_elements.append(element)
-                    open_tags.append(tag)
-            elif tag in open_tags:
-                while open_tags.pop() != tag:
-                    pass
-                del open_elements[len(open_tags) :]
+    for source, text in zip(parts[1::2], parts[2::2]):
+        if source:
+            tag = _known_tags.get(source) or _new_tag(source)
+            if not tag.is_end:
+                while open_names[-1] in tag.ends:
+                    del open_contents[-1], open_names[-1]
+                open_contents[-1].append((tag, content := []))
+                if tag.has_content:
+                    open_contents.append(content)
+                    open_names.append(tag.name)
+            elif tag.name in open_names:
+                while open_names.pop() != tag.name:
+                    open_contents.pop()
+                open_contents.pop()
         if text:
-            open_elements[-1].append(text)
-    return root
+            open_contents[-1].append(text)
+    return open_contents[0]
 
 
-def _descendants(parent: list) -> Iterator[_Element | str]:
-    pending = parent[::-1]
+def _descendants(content: list, kind: type = tuple) -> Iterator:
+    """The elements, or with ``kind=str`` the text nodes, at any depth and in document order."""
+    pending = content[::-1]
     while pending:
         node = pending.pop()
-        yield node
-        if not isinstance(node, str):
-            pending += node[::-1]
-
-
-def _children(parents: list, tag: str) -> list[_Element]:
-    return [node for parent in parents for node in parent if not isinstance(node, str) and node.tag == tag]
+        if type(node) is kind:
+            yield node
+        if type(node) is tuple:
+            pending += node[1][::-1]
 
 
-def _attribute(element: _Element, name: str) -> str | None:
-    for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(element.attributes):
-        if found.lower() == name:
-            value = double_quoted or single_quoted or bare
-            return _ENTITY.sub(lambda entity: unescape(entity[0]), value) if "&" in value else value
-    return None
+def _children(parents: list[_Element], name: str) -> list[_Element]:
+    return [node for _, content in parents for node in content if type(node) is tuple and node[0].name == name]
 
 
-def _with_class(parent: list, tag: str, name: str) -> Iterator[_Element]:
-    for node in _descendants(parent):
-        if not isinstance(node, str) and node.tag == tag and name in unescape(node.attributes):
-            if name in (_attribute(node, "class") or "").split():
-                yield node
+def _with_class(content: list, name: str, class_name: str) -> Iterator[_Element]:
+    return (node for node in _descendants(content) if class_name in node[0].classes and node[0].name == name)
 
 
-def _descend(parent: list | None, div_classes: tuple[str, ...]) -> list | None:
-    for name in div_classes:
-        parent = next(_with_class(parent or [], "div", name), None)
-    return parent
+def _descend(content: list | None, div_classes: tuple[str, ...]) -> list | None:
+    """The content reached through the first ``div`` of each class in turn, or None."""
+    for class_name in div_classes:
+        _, content = next(_with_class(content or [], "div", class_name), (None, None))
+    return content
 
 
 def _first_own_text(elements: list[_Element]) -> str | None:
-    return next((unescape(node) for element in elements for node in element if isinstance(node, str)), None)
-
-
-def _whole_text(element: _Element | None) -> str | None:
-    if element is None:
-        return None
-    return "".join(unescape(node) for node in _descendants(element) if isinstance(node, str))
+    return next((_decode(node) for _, content in elements for node in content if type(node) is str), None)
 
 
 def board_entries(html: str) -> list[tuple[str | None, str | None, str | None]] | None:
     """The ``(title, heat, href)`` of each board row with a second cell, or None if the page holds no board."""
-    elements = (node for node in _descendants(_read_tree(html)) if not isinstance(node, str))
-    boards = [node for node in elements if BOARD_ID in node.attributes and _attribute(node, "id") == BOARD_ID]
+    boards = [element for element in _descendants(_read_content(html)) if element[0].get("id") == BOARD_ID]
     if not boards:
         return None
     entries = []
     for row in _children(_children(_children(boards, "table"), "tbody"), "tr"):
         if cell := _children([row], "td")[1:2]:
             links = _children(cell, "a")
-            href = next((href for link in links if (href := _attribute(link, "href")) is not None), None)
+            href = next((tag.get("href") for tag, _ in links if "href" in tag.attributes), None)
             entries.append((_first_own_text(links), _first_own_text(_children(cell, "span")), href))
     return entries
 
 
 def post_cards(html: str) -> list[tuple[str | None, str | None]] | None:
     """The ``(preview, full_text)`` of each post card, or None if the page holds no result list."""
-    results = _descend(_read_tree(html), RESULT_LIST_PATH)
+    results = _descend(_read_content(html), RESULT_LIST_PATH)
     if results is None:
         return None
     cards = []
-    for card in _with_class(results, "div", CARD_CLASS):
-        if _attribute(card, "action-type") == CARD_ACTION:
-            paragraphs: dict[str | None, _Element] = {}
-            for paragraph in _with_class(_descend(card, CARD_CONTENT_PATH) or [], "p", TEXT_CLASS):
-                paragraphs.setdefault(_attribute(paragraph, "node-type"), paragraph)
-            cards.append((_whole_text(paragraphs.get(PREVIEW_NODE)), _whole_text(paragraphs.get(FULL_TEXT_NODE))))
+    for card, inside in _with_class(results, "div", CARD_CLASS):
+        if card.get("action-type") == CARD_ACTION:
+            texts: dict[str | None, str] = {}
+            for paragraph, content in _with_class(_descend(inside, CARD_CONTENT_PATH) or [], "p", TEXT_CLASS):
+                texts.setdefault(paragraph.get("node-type"), "".join(map(_decode, _descendants(content, str))))
+            cards.append((texts.get(PREVIEW_NODE), texts.get(FULL_TEXT_NODE)))
     return cards

@@ -19,7 +19,7 @@ _CODE_POINTS = sys.maxunicode + 1
 # Cuts whose log probabilities are this close count as tied.
 _TIE = 1e-9
 # Texts are cut about this many characters at a time, which keeps the work arrays small.
-_CHUNK = 200_000
+_CHUNK = 50_000
 
 # One level per prefix length: the prefixes, each as (place of its parent, last character) packed into an integer,
 # and their log probabilities as words. The last log probability is that of a prefix missing from the level.
@@ -30,6 +30,11 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
 
 
+def _where(condition: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    kept = np.flatnonzero(condition)
+    return [column[kept] for column in columns]
+
+
 def build_trie(words: Sequence[str], freqs: Sequence[float], total: float) -> Trie:
     """Index ``words`` by prefix, adding up repeats. An unlisted single character has frequency 1."""
     codes = _code_points("".join(words))
@@ -37,8 +42,7 @@ def build_trie(words: Sequence[str], freqs: Sequence[float], total: float) -> Tr
     starts, nodes, weights = np.cumsum(lengths) - lengths, np.zeros_like(lengths), np.asarray(freqs, float)
     trie = []
     for length in range(1, lengths.max(initial=1) + 1):
-        alive = lengths >= length
-        starts, nodes, weights, lengths = starts[alive], nodes[alive], weights[alive], lengths[alive]
+        starts, nodes, weights, lengths = _where(lengths >= length, starts, nodes, weights, lengths)
         nodes, prefixes = pd.factorize(nodes * _CODE_POINTS + codes[starts + length - 1])
         freq = np.bincount(nodes, weights * (lengths == length), minlength=len(prefixes) + 1)
         if length == 1:
@@ -59,10 +63,9 @@ def _match(codes: np.ndarray, is_han: np.ndarray, trie: Trie) -> tuple[list[np.n
         nodes = prefixes.get_indexer(nodes * _CODE_POINTS + codes[starts + length - 1])
         gains.append(np.full(len(codes), -np.inf))
         gains[-1][starts] = found = log_probabilities[nodes]
-        words = starts[found > -np.inf]
+        words = starts.compress(found > -np.inf)
         reach[words] = words + length
-        alive = (nodes >= 0) & is_han[starts + length]
-        starts, nodes = starts[alive], nodes[alive]
+        starts, nodes = _where((nodes >= 0) & is_han[starts + length], starts, nodes)
     return gains, reach
 
 
@@ -80,18 +83,18 @@ def _piece_starts(gains: list[np.ndarray], reach: np.ndarray) -> np.ndarray:
         top = np.full(len(here), -np.inf)
         for length, gain in enumerate(gains[:distance], start=1):
             value = gain[here] + (best[here + length] if length < distance else 0)
-            choice[here[value >= top - _TIE]] = length
+            choice[here.compress(value >= top - _TIE)] = length
             top = np.maximum(top, value)
         best[here] = top
-        unsolved = here > starts
-        starts, ends, distance = starts[unsolved], ends[unsolved], distance + 1
+        starts, ends = _where(here > starts, starts, ends)
+        distance += 1
 
     is_start = np.zeros(size, bool)
     here, ends = block_starts, block_ends
     while len(here):
         is_start[here] = True
         here = here + choice[here]
-        here, ends = here[here < ends], ends[here < ends]
+        here, ends = _where(here < ends, here, ends)
     return is_start
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.functions.clock import utc_day
-from trendmood.operators.messages import decode_records, rejected_records
+from trendmood.operators.messages import decode_keeping_rejects, rejected_records
 from trendmood.operators.sketches import TEXT_SKETCH_SCHEMA, merge_text_sketches
 from trendmood.operators.windows import as_means
 from trendmood.sources import folders
@@ -49,9 +49,8 @@ def load_daily_sentiment(records: DataFrame, output: str, through: date | None =
     if through:
         pending = pending.where(F.col("arrived_at") < _end_of(through))
 
-    # All pending dates are decoded in one pass, keeping the raw bytes of invalid records only.
-    decoded = decode_records(spread(pending)).drop("record_key")
-    decoded = materialize(decoded.withColumn("record_value", F.expr("if(is_valid, NULL, record_value)")))
+    # All pending dates are decoded in one pass.
+    decoded = materialize(decode_keeping_rejects(spread(pending)))
     sums = decoded.where("is_valid").select(
         utc_day("arrived_at").alias("arrival_day"),
         utc_day("record_ts").alias("utc_day"),

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 
 from trendmood.operators.board_sentiment import score_board_posts
-from trendmood.operators.pages import parse_boards, parse_searches, rejected_boards, rejected_searches
+from trendmood.operators.pages import (
+    parse_boards,
+    parse_landed_pages,
+    parse_searches,
+    rejected_boards,
+    rejected_searches,
+)
+from trendmood.sources.landed_pages import combine_pages
 from trendmood.sources.models import load_model
 from trendmood.sources.quarantine import quarantine
 from trendmood.workspace import materialize, spread
@@ -23,7 +30,14 @@ def load_searches(search_pages: DataFrame, output: str) -> DataFrame:
     return searches
 
 
+def load_landed_pages(pages: DataFrame, output: str, batch_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The parsed boards and search pages among ``landed_pages`` rows, quarantining under ``output``."""
+    boards, searches = parse_landed_pages(spread(pages))
+    quarantine(rejected_boards(boards).union(rejected_searches(searches)), output, batch_id)
+    return boards, searches
+
+
 def score_stored_pages(board_pages: DataFrame, search_pages: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score the posts under every ranked topic with the saved model, quarantining under ``output``."""
     model = load_model(board_pages.sparkSession, model_path)
-    return score_board_posts(load_boards(board_pages, output), load_searches(search_pages, output), model)
+    return score_board_posts(*load_landed_pages(combine_pages(board_pages, search_pages), output), model)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmood import limits
+from trendmood import settings
 from trendmood.operators.lookup import Lookup
 from trendmood.workspace import materialize
 
@@ -53,7 +53,7 @@ def _small_star(links: DataFrame, nodes: Lookup) -> DataFrame:
 
 def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges with links from their nodes to the least node they reach within the task."""
-    max_nodes = limits.group_rows(edges.sparkSession)
+    max_nodes = settings.group_rows(edges.sparkSession)
 
     def link_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[str, str] = {}

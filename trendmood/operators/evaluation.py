@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.scores import comparable, ratio
-from trendmood.operators.naive_bayes import collect_classes
+from trendmood.operators.naive_bayes import collect_classes, label_array
 from trendmood.operators.ordered import running_sum
 from trendmood.workspace import materialize
 
@@ -66,7 +66,7 @@ def confusion_cells(predictions: DataFrame) -> DataFrame:
     """``n`` and its ``share`` of the true class for every ordered pair of classes, also pairs that never occur."""
     seen = materialize(predictions.groupBy("label", "predicted_label").count())
     classes = seen.selectExpr("explode(array(label, predicted_label)) AS label").dropna().distinct()
-    labels = F.lit([row.label for row in collect_classes(classes)]).cast("array<int>")
+    labels = label_array([row.label for row in collect_classes(classes)])
     # A class that is only ever predicted gets its row of the matrix from a cell with a count of 0.
     cells = seen.union(seen.selectExpr("predicted_label", "predicted_label", "0L").dropna())
     n = F.sum(F.when(F.col("predicted_label") == F.col("column"), F.col("count")).otherwise(0))

@@ -1,6 +1,6 @@
 """The topics that posts tag: their sentiment, which are tagged together, and the stories that they form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.text import hashtags
@@ -10,8 +10,10 @@ from trendmood.operators.lookup import Lookup
 from trendmood.operators.naive_bayes import SentimentModel, score_sentiment
 from trendmood.workspace import materialize
 
-# Hashtags are paired in tiles of this many by this many, so that a post with thousands is shared among tasks.
-TILE = 128
+# A post with more hashtags than this is crowded. Hashtags are paired in tiles of this many by this many.
+CROWD = 64
+
+_PAIR = ["hashtag_a", "hashtag_b"]
 
 
 def sentiment_by_hashtag(posts: DataFrame, model: SentimentModel) -> DataFrame:
@@ -40,52 +42,72 @@ def _tag_sets(posts: DataFrame) -> DataFrame:
     return materialize(members.where("hashtag IS NOT NULL"))
 
 
-def _tag_counts(members: DataFrame) -> Lookup:
-    """Each hashtag's number of posts, and of posts in which it has company."""
+def _is_crowded(min_posts: int) -> Column:
+    """Selects the members of large sets that are too rare to make their pairs frequent by themselves."""
+    return (F.col("set_size") > CROWD) & (F.col("set_posts") < min_posts)
+
+
+def _tag_counts(members: DataFrame, min_posts: int) -> Lookup:
+    """Each hashtag's number of posts, in all and in crowded sets."""
     counts = members.groupBy("hashtag").agg(
-        F.sum("set_posts").alias("tag_posts"), F.expr("sum(if(set_size > 1, set_posts, 0)) AS shared_posts")
+        F.sum("set_posts").alias("tag_posts"),
+        F.sum(F.when(_is_crowded(min_posts), F.col("set_posts")).otherwise(0)).alias("crowded_posts"),
     )
     return Lookup.measure(materialize(counts), ["hashtag"], "tag_posts")
 
 
-def _frequent_pairs(members: DataFrame, counts: Lookup, min_posts: int) -> DataFrame:
-    """The pairs of hashtags that share at least ``min_posts`` posts.
-
-    Equal sets are paired once, and hashtags too rare to be in any such pair are removed first. Posts are never
-    paired, so the work does not depend on how popular a hashtag is.
-    """
-    sets = (
-        counts.attach(members.where("set_size > 1"))
-        .where(F.col("shared_posts") >= min_posts)
-        .groupBy("set_id", "set_posts")
-        .agg(F.sort_array(F.collect_list("hashtag")).alias("tags"))
-        .where("size(tags) > 1")
-    )
+def _count_pairs(members: DataFrame) -> DataFrame:
+    """The posts in which each pair of the given members meets. A large set is cut into tiles for separate tasks."""
     tiles = (
-        sets.selectExpr("*", f"explode(sequence(1, size(tags), {TILE})) AS first")
-        .selectExpr("*", f"explode(sequence(first, size(tags), {TILE})) AS second")
-        .selectExpr("set_posts", f"slice(tags, first, {TILE}) AS earlier", f"slice(tags, second, {TILE}) AS later")
+        members.groupBy("set_id", "set_posts")
+        .agg(F.sort_array(F.collect_list("hashtag")).alias("tags"))
+        .selectExpr("*", f"explode(sequence(1, size(tags), {CROWD})) AS first")
+        .selectExpr("*", f"explode(sequence(first, size(tags), {CROWD})) AS second")
+        .selectExpr("set_posts", f"slice(tags, first, {CROWD}) AS earlier", f"slice(tags, second, {CROWD}) AS later")
         .hint("rebalance")
     )
     return (
         tiles.withColumn("hashtag_a", F.explode("earlier"))
         .withColumn("hashtag_b", F.explode("later"))
         .where("hashtag_a < hashtag_b")
-        .groupBy("hashtag_a", "hashtag_b")
+        .groupBy(_PAIR)
         .agg(F.sum("set_posts").alias("n_posts"))
-        .where(F.col("n_posts") >= min_posts)
     )
 
 
+def _frequent_pairs(members: DataFrame, counts: Lookup, min_posts: int) -> DataFrame:
+    """The pairs of hashtags that share at least ``min_posts`` posts, with their exact counts.
+
+    Equal sets are paired once and posts are never paired, so a hashtag's popularity costs nothing. Nor is a crowded
+    set expanded in full. Its strays, the hashtags too rare in crowded sets to be in a frequent pair through those
+    alone, are only looked up for the pairs that other posts have formed.
+    """
+    is_stray = _is_crowded(min_posts) & (F.col("crowded_posts") < min_posts)
+    counted = counts.attach(members.where("set_size > 1"))
+    pairs, strays = _count_pairs(counted.where(~is_stray)), counted.where(is_stray)
+    if not strays.isEmpty():
+        pairs = materialize(pairs)
+        partners = members.where(_is_crowded(min_posts)).selectExpr("set_id", "hashtag AS partner")
+        meetings = (
+            pairs.selectExpr(*_PAIR, "stack(2, hashtag_a, hashtag_b, hashtag_b, hashtag_a) AS (hashtag, partner)")
+            .join(strays, "hashtag")
+            .join(partners, ["set_id", "partner"], "left_semi")
+            .select(*_PAIR, "set_id", "set_posts")
+            .distinct()
+        )
+        pairs = pairs.union(meetings.drop("set_id")).groupBy(_PAIR).agg(F.sum("n_posts").alias("n_posts"))
+    return pairs.where(F.col("n_posts") >= min_posts)
+
+
 def tagged_together(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """The pairs of hashtags that share at least ``min_posts`` posts, with the Jaccard similarity of their posts."""
     members = _tag_sets(posts)
-    counts = _tag_counts(members)
+    counts = _tag_counts(members, min_posts)
     pairs = _frequent_pairs(members, counts, min_posts)
     for side in "ab":
         names = {"hashtag": f"hashtag_{side}", "tag_posts": f"posts_{side}"}
-        pairs = counts.renamed(names).attach(pairs).drop("shared_posts")
-    return pairs.selectExpr("hashtag_a", "hashtag_b", "n_posts", "n_posts / (posts_a + posts_b - n_posts) AS jaccard")
+        pairs = counts.renamed(names).attach(pairs).drop("crowded_posts")
+    return pairs.selectExpr(*_PAIR, "n_posts", "n_posts / (posts_a + posts_b - n_posts) AS jaccard")
 
 
 def stories(posts: DataFrame, min_posts: int = 2) -> DataFrame:
@@ -94,7 +116,7 @@ def stories(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     ``story_size`` counts the story's hashtags and ``story_posts`` the posts that hold any of them.
     """
     members = _tag_sets(posts)
-    counts = _tag_counts(members)
+    counts = _tag_counts(members, min_posts)
     # A set that is frequent by itself is connected already, and one link per member says so without any pairing.
     is_frequent = F.col("set_posts") >= min_posts
     spokes = (

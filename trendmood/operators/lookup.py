@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trendmood import limits
+from trendmood import settings
 from trendmood.workspace import materialize
 
 # What a hash table spends on an entry, and on each field of it, besides the bytes of its strings.
@@ -52,7 +52,7 @@ class Lookup:
         )
 
     def fits(self) -> bool:
-        return self.n_bytes <= limits.broadcast_bytes(self.table.sparkSession)
+        return self.n_bytes <= settings.broadcast_bytes(self.table.sparkSession)
 
     def is_common(self) -> Column:
         """Selects the keys that take no more of the broadcast limit than their share of the frequency.
@@ -60,7 +60,7 @@ class Lookup:
         The shares sum to at most 1, so together these keys fit the limit.
         """
         share = F.col(self.frequency) / self.total_frequency
-        return row_bytes(self.table) <= share * limits.broadcast_bytes(self.table.sparkSession)
+        return row_bytes(self.table) <= share * settings.broadcast_bytes(self.table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table's columns to ``rows``, as an ``inner`` or ``left`` join.

@@ -62,12 +62,17 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     return F.transform(F.array(parsed), only_value)[0]
 
 
-def payload_text(value: Column) -> Column:
+def _payload_text(value: Column) -> Column:
     """The JSON text of a message's object, whether it was encoded twice or only once."""
     text = F.try_validate_utf8(value.cast("string"))
     return F.when(text.rlike(r'\A\s*"'), _parse_whole(text, "string")).otherwise(text)
 
 
+def read_score_event(value: Column) -> Column:
+    """The payload of a message as it was built, without the checks and defaults that a consumer applies."""
+    return F.from_json(_payload_text(value), "title string, time string, sentiment_score double")
+
+
 def decode_title(title: Column, payload: Column) -> Column:
     """A title from its JSON variant: a string as it is, an integer's digits, and null for any other type."""
     kind = F.schema_of_variant(title)
@@ -91,7 +96,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     """Add ``is_valid, title, score`` to feed records. An invalid record has neither title nor score."""
     # Variants keep apart what typed fields would merge: absent from null, and numbers from quoted numbers.
     fields = _parse_whole(F.col("payload"), "struct<title: variant, sentiment_score: variant>")
-    parsed = records.withColumn("payload", payload_text(F.col("record_value"))).withColumn("fields", fields)
+    parsed = records.withColumn("payload", _payload_text(F.col("record_value"))).withColumn("fields", fields)
     message = F.struct(
         F.col("fields").isNotNull().alias("is_object"),
         decode_title(F.col("fields.title"), F.col("payload")).alias("title"),
@@ -111,6 +116,12 @@ def valid_scores(records: DataFrame) -> DataFrame:
     return decode_records(records).where("is_valid").drop("is_valid", "record_key", "record_value")
 
 
+def decode_keeping_rejects(records: DataFrame) -> DataFrame:
+    """Decoded records that are cheap to keep for several uses: only the invalid ones still have their raw bytes."""
+    raw_if_invalid = F.expr("if(is_valid, NULL, record_value)")
+    return decode_records(records.drop("record_key")).withColumn("record_value", raw_if_invalid)
+
+
 def rejected_records(decoded: DataFrame) -> DataFrame:
     """The invalid ones among decoded records, with their raw bytes, for the quarantine."""
     reason = F.expr(

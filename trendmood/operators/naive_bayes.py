@@ -75,8 +75,7 @@ class SentimentModel:
 
     def lookup(self, **columns: Column) -> Lookup:
         """The vocabulary with numeric ``columns`` and each term's training ``frequency``, ready to be joined."""
-        frequency = F.expr("aggregate(map_values(counts), 0D, (total, n) -> total + n)")
-        table = self.vocabulary().withColumns({"frequency": frequency, **columns}).drop("counts")
+        table = self.vocabulary().withColumns({"frequency": total_count(), **columns}).drop("counts")
         n_bytes = self.vocabulary_bytes + self.vocabulary_size * (ENTRY_BYTES + FIELD_BYTES * len(table.columns))
         return Lookup(table, ["term"], "frequency", n_bytes, sum(totals.n_terms for totals in self.classes))
 
@@ -100,6 +99,11 @@ def count_in(label: int) -> Column:
     return F.expr(f"coalesce(counts[int({label})], 0D)")
 
 
+def total_count() -> Column:
+    """A row's count over all labels, as an expression over a counts table."""
+    return F.expr("aggregate(map_values(counts), 0D, (total, n) -> total + n)")
+
+
 def collect_classes(per_label: DataFrame) -> list[Row]:
     """Collect a table with one row per ``label``, in ascending order."""
     rows = per_label.orderBy("label").take(MAX_CLASSES + 1)
@@ -164,11 +168,14 @@ def update_naive_bayes(model: SentimentModel, labeled: DataFrame) -> SentimentMo
     return model_from_counts(gather_labels(summed), model.preprocessing, model.alpha)
 
 
-def most_probable(log_weights: dict[int, Column]) -> Column:
-    """The label with the greatest log weight, ties to the lowest label. A null weight rules its label out."""
-    nothing = F.lit(None).cast("int")
-    near_top = F.array_max(F.array(*log_weights.values()).cast("array<double>")) - TIE
-    return F.coalesce(*(F.when(log_weights[label] >= near_top, label) for label in sorted(log_weights)), nothing)
+def label_array(labels: Sequence[int]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(str, labels))}) AS array<int>)")
+
+
+def most_probable(labels: Sequence[int], log_weights: Column) -> Column:
+    """Of the ascending ``labels``, the first whose log weight ties with the greatest. Null rules a label out."""
+    is_top = F.transform(log_weights, lambda weight: weight >= F.array_max(log_weights) - TIE)
+    return F.get(label_array(labels), F.array_position(is_top, True).cast("int") - 1)
 
 
 def classify_terms(documents: DataFrame, model: SentimentModel) -> DataFrame:
@@ -178,33 +185,25 @@ def classify_terms(documents: DataFrame, model: SentimentModel) -> DataFrame:
     priors; null terms give nulls. The sums are formed before the shuffle, which moves one narrow row per document.
     """
     key = documents.drop("terms").columns
-    indexes = range(len(model.classes))
-    occurrences = documents.selectExpr(
-        *(f"`{name}`" for name in key), "terms IS NOT NULL AS has_text", "terms"
-    ).withColumn("term", F.explode_outer("terms"))
-
+    occurrences = documents.withColumn("has_text", F.isnotnull("terms")).withColumn("term", F.explode_outer("terms"))
     # Log odds against the first class stay small where the log probabilities of a long text would lose digits.
-    def log_odds(index: int) -> Column:
-        prior_odds = math.log(model.classes[index].n_docs / model.classes[0].n_docs)
-        return F.expr(f"{prior_odds!r}D + coalesce(sum(ratio_{index}), 0)" if index else "0D")
-
-    summed = (
-        model.log_ratios.attach(occurrences.drop("terms"), "left")
-        .groupBy(key)
-        .agg(F.max("has_text").alias("has_text"), *(log_odds(i).alias(f"odds_{i}") for i in indexes))
+    log_odds = ", ".join(
+        f"{math.log(totals.n_docs / model.classes[0].n_docs)!r}D + nvl(sum(ratio_{index}), 0)" if index else "0D"
+        for index, totals in enumerate(model.classes)
     )
-    odds = ", ".join(f"odds_{i}" for i in indexes)
-    weights = [f"exp(odds_{i} - greatest(0D, {odds}))" for i in indexes]
-    shares = ", ".join(f"{weight} / total" for weight in weights)
-    predicted = most_probable({label: F.col(f"odds_{i}") for i, label in enumerate(model.labels)})
+    probabilities = """aggregate(weights, 0D, (total, weight) -> total + weight,
+                                 total -> transform(weights, weight -> weight / total))"""
     return (
-        summed.withColumn("total", F.expr(" + ".join(weights) or "1D"))
-        .withColumn("probabilities", F.expr(f"if(has_text, CAST(array({shares}) AS array<double>), NULL)"))
+        model.log_ratios.attach(occurrences.drop("terms"), "left")
+        .groupBy(key)
+        .agg(F.expr(f"if(max(has_text), CAST(array({log_odds}) AS array<double>), NULL) AS log_odds"))
+        .withColumn("weights", F.expr("transform(log_odds, odds -> exp(odds - array_max(log_odds)))"))
+        .withColumn("probabilities", F.expr(probabilities))
         .select(
             *key,
             "probabilities",
             F.get("probabilities", 1).alias("score"),
-            F.when(F.col("has_text"), predicted).alias("predicted_label"),
+            most_probable(model.labels, F.col("log_odds")).alias("predicted_label"),
         )
     )
 
@@ -226,7 +225,7 @@ def probabilities_by_class(texts: DataFrame, model: SentimentModel) -> DataFrame
     """One row per non-null text and class, with ``label, probability, is_predicted`` in place of ``text``."""
     key = texts.drop("text").columns
     classified = classify_terms(model.preprocessing.terms(texts.where("text IS NOT NULL")), model)
-    label = F.get(F.lit(model.labels).cast("array<int>"), "index")
+    label = F.get(label_array(model.labels), "index")
     return classified.select("*", F.posexplode("probabilities").alias("index", "probability")).select(
         *key, label.alias("label"), "probability", (label == F.col("predicted_label")).alias("is_predicted")
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmood import limits
+from trendmood import settings
 from trendmood.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -66,7 +66,7 @@ def _running(
     if partition_by:
         rows = materialize(rows)
         sizes = rows.groupBy(*partition_by).count()
-        if sizes.where(F.col("count") > limits.group_rows(rows.sparkSession)).isEmpty():
+        if sizes.where(F.col("count") > settings.group_rows(rows.sparkSession)).isEmpty():
             return rows.withColumn(name, within(*partition_by))
 
     # Slice bounds come from a sample. Writing the slices fixes them for both readers and for retried tasks.

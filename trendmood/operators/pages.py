@@ -10,45 +10,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood import settings
 from trendmood.functions import markup
 from trendmood.functions.clock import utc_day
 from trendmood.functions.text import strip
 from trendmood.operators.columns import with_column_once
 from trendmood.operators.ordered import top_rows
 from trendmood.sources.quarantine import as_rejects
+from trendmood.workspace import materialize
 
-# A topic's search address is its title, as written, between these two parts.
-SEARCH_URL_PREFIX = "https://s.board.example/find?q=%23"
-SEARCH_URL_SUFFIX = "%23&Refer=top"
-
-# An entry without heat is an ad. One with heat but no title, like a card without a preview, is malformed.
+# An entry without heat is an ad. One with heat but no title is malformed.
 _IS_TOPIC = "item.heat IS NOT NULL AND item.title IS NOT NULL"
 _IS_BAD_ENTRY = "item.heat IS NOT NULL AND item.title IS NULL"
-_IS_BAD_CARD = "item.preview IS NULL"
 
 
-def _parse(pages: DataFrame, read_items: Callable[[str], list | None], fields: list[str], is_bad: str) -> DataFrame:
-    """Replace ``html`` with ``items``, the positions of the ``bad_items`` among them, and the page's ``outcome``."""
+def _page_items(html: Column, read_items: Callable[[str], list | None], fields: list[str]) -> Column:
     arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>")
     def page_items(bodies: pa.Array) -> pa.Array:
-        return pa.array([None if html is None else read_items(html) for html in bodies.to_pylist()], arrow_type)
+        return pa.array([None if body is None else read_items(body) for body in bodies.to_pylist()], arrow_type)
 
-    outcome = """CASE WHEN NOT has_body THEN 'no_body' WHEN items IS NULL THEN 'no_container'
-                      WHEN size(items) = 0 THEN 'empty' ELSE 'ok' END"""
-    bad_items = f"array_compact(transform(items, (item, pos) -> if({is_bad}, pos, NULL)))"
-    return (
-        with_column_once(pages.withColumn("has_body", F.isnotnull("html")), "items", page_items("html"))
-        .withColumns({"outcome": F.expr(outcome), "bad_items": F.expr(bad_items)})
-        .drop("html", "has_body")
-    )
+    return page_items(html)
 
 
-def parse_boards(board_pages: DataFrame) -> DataFrame:
-    """Parse board pages. An item is an entry with ``title, heat, href``, each unstripped and possibly null."""
-    pages = board_pages.select("snapshot_id", "crawler_id", "fetched_at", "html")
-    return _parse(pages, markup.board_entries, ["title", "heat", "href"], _IS_BAD_ENTRY)
+def _entries(html: Column) -> Column:
+    return _page_items(html, markup.board_entries, ["title", "heat", "href"])
+
+
+def _cards(html: Column) -> Column:
+    return F.transform(_page_items(html, markup.post_cards, ["preview", "full_text"]), prefer_full_text)
 
 
 def prefer_full_text(card: Column) -> Column:
@@ -57,11 +48,47 @@ def prefer_full_text(card: Column) -> Column:
     return F.when(card.preview.isNotNull(), F.struct(card.full_text.isNotNull().alias("is_full"), text.alias("text")))
 
 
+def _replace_html(pages: DataFrame, **items: Column) -> DataFrame:
+    """Replace ``html`` with ``has_body`` and a struct ``read`` of the given items."""
+    read = F.struct(*(column.alias(name) for name, column in items.items()))
+    return with_column_once(pages.withColumn("has_body", F.isnotnull("html")), "read", read).drop("html")
+
+
+def _assess(pages: DataFrame, columns: list[str], items: str, is_bad: str) -> DataFrame:
+    """The pages with their ``items``, the positions of the ``bad_items`` among them, and their ``outcome``."""
+    return pages.selectExpr(
+        *columns,
+        f"{items} AS items",
+        f"array_compact(transform({items}, (item, pos) -> if({is_bad}, pos, NULL))) AS bad_items",
+        f"""CASE WHEN NOT has_body THEN 'no_body' WHEN {items} IS NULL THEN 'no_container'
+                 WHEN size({items}) = 0 THEN 'empty' ELSE 'ok' END AS outcome""",
+    )
+
+
+def _as_boards(pages: DataFrame) -> DataFrame:
+    return _assess(pages, ["snapshot_id", "crawler_id", "fetched_at"], "read.entries", _IS_BAD_ENTRY)
+
+
+def _as_searches(pages: DataFrame) -> DataFrame:
+    return _assess(pages, ["page_id", "snapshot_id", "fetched_at", "url"], "read.cards", "item IS NULL")
+
+
+def parse_boards(board_pages: DataFrame) -> DataFrame:
+    """Parse board pages. An item is an entry with ``title, heat, href``, each unstripped and possibly null."""
+    return _as_boards(_replace_html(board_pages, entries=_entries(board_pages.html)))
+
+
 def parse_searches(search_pages: DataFrame) -> DataFrame:
-    """Parse search pages. An item is a card with ``is_full, text``, or null if the card is invalid."""
-    pages = search_pages.select("page_id", "snapshot_id", "fetched_at", "url", "html")
-    parsed = _parse(pages, markup.post_cards, ["preview", "full_text"], _IS_BAD_CARD)
-    return parsed.withColumn("items", F.transform("items", prefer_full_text))
+    """Parse search pages. An item is a card with ``is_full, text``, or null if the card has no preview."""
+    return _as_searches(_replace_html(search_pages, cards=_cards(search_pages.html)))
+
+
+def parse_landed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parsed boards and search pages among ``landed_pages`` rows, materialized in one pass over their HTML."""
+    is_board = F.col("page_kind") == "board"
+    entries, cards = _entries(F.when(is_board, pages.html)), _cards(F.when(~is_board, pages.html))
+    read = materialize(_replace_html(pages, entries=entries, cards=cards))
+    return _as_boards(read.where(is_board)), _as_searches(read.where(~is_board))
 
 
 def board_entries(boards: DataFrame) -> DataFrame:
@@ -91,8 +118,10 @@ def drop_pinned(rows: DataFrame) -> DataFrame:
     return rows.where("entry_pos > 0")
 
 
-def topic_search_url(title: Column | str) -> Column:
-    return F.concat(F.lit(SEARCH_URL_PREFIX), title, F.lit(SEARCH_URL_SUFFIX))
+def topic_search_url(topics: DataFrame) -> DataFrame:
+    """Add the ``url`` of each ``title``'s search page. The title is neither stripped nor escaped."""
+    prefix, _, suffix = settings.search_url(topics.sparkSession).partition("{title}")
+    return topics.withColumn("url", F.concat(F.lit(prefix), "title", F.lit(suffix)))
 
 
 def ranked_topics(boards: DataFrame) -> DataFrame:
@@ -104,7 +133,7 @@ def ranked_topics(boards: DataFrame) -> DataFrame:
         drop_promoted(boards)
         .selectExpr("*", "posexplode(topics) AS (place, topic)")
         .selectExpr("snapshot_id", "crawler_id", "fetched_at", "topic.*", "place + 1 AS organic_rank")
-        .withColumn("url", topic_search_url("title"))
+        .transform(topic_search_url)
     )
 
 
@@ -159,7 +188,7 @@ def parse_outcomes(boards: DataFrame, searches: DataFrame) -> DataFrame:
 def fetch_coverage(boards: DataFrame, searches: DataFrame) -> DataFrame:
     """Per pass, how many topics have no page, several pages or any posts, and how many pages have no topic."""
     titles = drop_promoted(boards).select("snapshot_id", F.explode_outer("topics.title").alias("title"))
-    wanted = titles.groupBy("snapshot_id", topic_search_url("title").alias("url")).agg(F.count("title").alias("topics"))
+    wanted = topic_search_url(titles).groupBy("snapshot_id", "url").agg(F.count("title").alias("topics"))
     fetched = searches.groupBy("snapshot_id", "url").agg(
         F.count("*").alias("pages"),
         F.expr("max_by(size(items) > size(bad_items), struct(fetched_at, page_id)) AS has_posts"),

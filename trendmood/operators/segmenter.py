@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from trendmood import limits
+from trendmood import settings
 from trendmood.functions.text import HAN
 from trendmood.functions.word_cuts import build_trie, space_words
 from trendmood.operators.lookup import Lookup, row_bytes
@@ -37,7 +37,7 @@ class Segmenter:
         A lexicon within the broadcast limit goes to every executor and the rows are not shuffled. A larger one is
         joined to the texts instead.
         """
-        if (self._size.n_bytes or 0) <= limits.broadcast_bytes(rows.sparkSession):
+        if (self._size.n_bytes or 0) <= settings.broadcast_bytes(rows.sparkSession):
             return rows.withColumn(column, self._space_with_broadcast(column))
         return self._space_with_join(rows, column)
 
@@ -58,7 +58,7 @@ class Segmenter:
 
         @F.arrow_udf("string")
         def spaced(texts: pa.Array) -> pa.Array:
-            return pa.array(space_words(texts.to_pylist(), trie.value), pa.string())
+            return pa.array(space_words(texts.to_numpy(zero_copy_only=False), trie.value), pa.string())
 
         return spaced
 
@@ -70,7 +70,7 @@ class Segmenter:
         def spaced(texts: pa.Array, entries: pa.Array) -> pa.Array:
             freqs = {entry["word"]: entry["freq"] for entry in entries.flatten().to_pylist()}
             trie = build_trie(list(freqs), list(freqs.values()), total)
-            return pa.array(space_words(texts.to_pylist(), trie), pa.string())
+            return pa.array(space_words(texts.to_numpy(zero_copy_only=False), trie), pa.string())
 
         substrings = [
             F.regexp_extract_all(column, F.lit(f"(?=({HAN}{{{length}}}))"), 1)

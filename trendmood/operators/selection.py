@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.scores import ratio
 from trendmood.operators.lookup import Lookup
-from trendmood.operators.naive_bayes import collect_classes, count_terms, most_probable
+from trendmood.operators.naive_bayes import (
+    collect_classes,
+    count_in,
+    count_terms,
+    gather_labels,
+    most_probable,
+    total_count,
+)
 from trendmood.operators.preprocessing import Preprocessing
 from trendmood.workspace import materialize
 
@@ -34,7 +41,8 @@ def cross_validate(
     documents = materialize(preprocessing.terms(labeled.withColumn("variant", fold)))
     by_fold = preprocessing.remove_stopwords(count_terms(documents, by=["variant"]))
     other_folds = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), variant))")
-    tested = _test_variants(by_fold.withColumn("variant", other_folds), documents, n_folds, alphas)
+    counts = by_fold.withColumn("variant", other_folds).groupBy("variant", "term", "label").agg(F.sum("n").alias("n"))
+    tested = _test_variants(counts, documents, n_folds, alphas)
 
     results = materialize(
         tested.groupBy("alpha").agg(F.sum("n_lines").alias("n_lines"), F.sum("n_correct").alias("n_correct"))
@@ -75,56 +83,68 @@ def _text_variants(labeled: DataFrame, preprocessing: Preprocessing) -> DataFram
 
 
 def _test_variants(counts: DataFrame, documents: DataFrame, n_variants: int, alphas: Sequence[float]) -> DataFrame:
-    """``vocabulary_size, n_lines, n_correct`` for each ``variant`` and ``alpha``.
+    """``vocabulary_size, n_lines, n_correct`` for each ``variant`` and ``alpha``, also those without any lines.
 
     ``counts`` holds the training counts as ``variant, term, label, n``, and ``documents`` the lines to predict as
     ``variant, line_id, label, terms``.
     """
-    counts = materialize(counts)
-    labels = [row.label for row in collect_classes(counts.where("term IS NULL").select("label").distinct())]
-    classes, strengths = range(len(labels)), range(len(alphas))
-    by_class = [F.expr(f"sum(if(label = {label}, n, 0)) AS n_{c}") for c, label in enumerate(labels)]
-    models = materialize(counts.groupBy("variant", "term").agg(F.sum("n").alias("frequency"), *by_class))
-
+    models = materialize(gather_labels(counts, by=["variant"]))
+    seen_labels = models.where("term IS NULL").selectExpr("explode(map_keys(counts)) AS label").distinct()
+    labels = [row.label for row in collect_classes(seen_labels)]
+    is_term = F.col("term").isNotNull()
     totals = models.groupBy("variant").agg(
         F.count("term").alias("vocabulary_size"),
-        *(F.expr(f"sum(if(term IS NULL, n_{c}, 0)) AS docs_{c}") for c in classes),
-        *(F.expr(f"sum(if(term IS NULL, 0, n_{c})) AS terms_{c}") for c in classes),
+        *(F.sum(F.when(~is_term, count_in(label))).alias(f"docs_{c}") for c, label in enumerate(labels)),
+        *(F.sum(F.when(is_term, count_in(label))).alias(f"terms_{c}") for c, label in enumerate(labels)),
     )
-    logs = {f"log_{a}_{c}": f"ln(n_{c} + {alphas[a]!r}D)" for a in strengths for c in classes}
-    log_counts = models.selectExpr("variant", "term", "frequency", *(f"{log} AS {name}" for name, log in logs.items()))
-    occurrences = documents.select("variant", "line_id", "label", F.explode_outer("terms").alias("term"))
-    lines = (
-        Lookup.measure(log_counts, ["variant", "term"], "frequency")
-        .attach(occurrences, "left")
-        .groupBy("variant", "line_id", "label")
-        .agg(F.count("frequency").alias("n_known"), *(F.expr(f"sum({name}) AS {name}") for name in logs))
-        # The totals have one row per variant.
-        .join(F.broadcast(totals), "variant", "left")
+    every_case = (
+        counts.sparkSession.range(n_variants, numPartitions=1)
+        .select(F.expr("int(id) AS variant"), F.explode(F.lit([float(alpha) for alpha in alphas])).alias("alpha"))
+        .join(totals.select("variant", "vocabulary_size"), "variant", "left")
     )
-
-    def prediction(a: int):
-        # The logarithm of 0 documents is null, which rules out a class that the variant has not seen.
-        log_weights = {
-            label: F.expr(
-                f"ln(docs_{c}) + nvl(log_{a}_{c} - n_known * ln(terms_{c} + {alphas[a]!r}D * vocabulary_size), 0)"
-            )
-            for c, label in enumerate(labels)
-        }
-        return F.struct(F.lit(float(alphas[a])).alias("alpha"), most_probable(log_weights).alias("predicted_label"))
-
-    every_alpha = F.explode(F.lit(list(map(float, alphas)))).alias("alpha")
-    parts = [
-        lines.select("variant", "line_id", "label", F.inline(F.array(*map(prediction, strengths)))),
-        totals.select("variant", "vocabulary_size", every_alpha),
-        counts.sparkSession.range(0, n_variants, numPartitions=1).select(F.expr("int(id) AS variant"), every_alpha),
-    ]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        _predict_under_variants(documents, models, totals, labels, alphas)
+        .unionByName(every_case, allowMissingColumns=True)
         .groupBy("variant", "alpha")
         .agg(
             F.expr("nvl(max(vocabulary_size), 0) AS vocabulary_size"),
-            F.count("line_id").alias("n_lines"),
+            F.count("label").alias("n_lines"),
             F.expr("count_if(label = predicted_label) AS n_correct"),
         )
     )
+
+
+def _predict_under_variants(
+    documents: DataFrame, models: DataFrame, totals: DataFrame, labels: list[int], alphas: Sequence[float]
+) -> DataFrame:
+    """``variant, alpha, label, predicted_label`` for each line and smoothing strength.
+
+    The join sums only the logarithms of the likelihoods' numerators. Their denominators are the same for all terms
+    of a variant and class, and are taken off afterwards.
+    """
+    numerators = {
+        f"log_{a}_{c}": F.ln(count_in(label) + alpha)
+        for a, alpha in enumerate(alphas)
+        for c, label in enumerate(labels)
+    }
+    table = models.withColumns({"frequency": total_count(), **numerators}).drop("counts")
+    occurrences = documents.select("variant", "line_id", "label", F.explode_outer("terms").alias("term"))
+
+    def case(a: int, alpha: float) -> str:
+        # The logarithm of 0 documents is null, which rules out a class that the variant has not seen.
+        log_weights = ", ".join(
+            f"ln(docs_{c}) + nvl(log_{a}_{c} - n_known * ln(terms_{c} + {alpha}D * vocabulary_size), 0)"
+            for c in range(len(labels))
+        )
+        return f"({alpha}D AS alpha, CAST(array({log_weights}) AS array<double>) AS log_weights)"
+
+    return (
+        Lookup.measure(table, ["variant", "term"], "frequency")
+        .attach(occurrences, "left")
+        .groupBy("variant", "line_id", "label")
+        .agg(F.count("frequency").alias("n_known"), *(F.sum(name).alias(name) for name in numerators))
+        # The totals have one row per variant.
+        .join(F.broadcast(totals), "variant", "left")
+        .selectExpr("variant", "label", f"inline(array({', '.join(starmap(case, enumerate(alphas)))}))")
+        .select("variant", "alpha", "label", most_probable(labels, F.col("log_weights")).alias("predicted_label"))
+    )

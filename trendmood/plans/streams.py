@@ -1,10 +1,9 @@
 """Queries that run a streaming job over all of a table and return what the job has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendmood.jobs.application import read_leaderboards, run_application
-from trendmood.operators.messages import decode_records, payload_text
+from trendmood.operators.messages import read_score_event
 from trendmood.plans.inputs import Inputs
 from trendmood.sources.feed import MessageSink
 from trendmood.sources.models import load_model
@@ -23,15 +22,16 @@ def publish_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sink = MessageSink(f"{inputs.output}/messages")
     publisher.score_page_stream(inputs.page_stream(), inputs.saved_model, sink, inputs.output).awaitTermination()
-    return decode_records(sink.published(spark, publisher.MESSAGE_SCHEMA)).select(
+    messages = sink.published(spark, publisher.MESSAGE_SCHEMA)
+    return messages.withColumn("event", read_score_event(messages.record_value)).selectExpr(
         "snapshot_id",
         "entry_pos",
         "post_pos",
-        F.col("record_key").cast("string"),
+        "string(record_key) AS record_key",
         "record_ts",
-        "title",
-        F.get_json_object(payload_text(F.col("record_value")), "$.time").alias("event_time"),
-        F.col("score").alias("sentiment_score"),
+        "event.title",
+        "event.time AS event_time",
+        "event.sentiment_score",
     )
 
 

@@ -3,7 +3,6 @@
 Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +39,15 @@ def project_envelope(kafka_records: DataFrame) -> DataFrame:
 
 
 def read_score_stream(
-    spark: SparkSession,
-    source: str,
-    subscription: Subscription | None = None,
-    kafka_options: Mapping[str, str] | None = None,
+    spark: SparkSession, source: str, subscription: Subscription | None = None, **options: str
 ) -> DataFrame:
-    """The feed as a stream of records. With a ``subscription``, ``source`` lists Kafka servers, else it is a folder."""
+    """The feed as a stream of records. With a ``subscription``, ``source`` lists Kafka servers, else it is a folder.
+
+    ``options`` go to Spark's source, for example ``startingOffsets`` or ``maxFilesPerTrigger``.
+    """
     if subscription is None:
-        return stream_table(spark, source, "score_records")
-    options = {"kafka.bootstrap.servers": source, subscription.kind: subscription.topics, **(kafka_options or {})}
+        return stream_table(spark, source, "score_records", **options)
+    options |= {"kafka.bootstrap.servers": source, subscription.kind: subscription.topics}
     return project_envelope(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -12,11 +12,6 @@ def combine_pages(board_pages: DataFrame, search_pages: DataFrame) -> DataFrame:
     return boards.unionByName(search_pages.withColumn("page_kind", F.lit("search")), allowMissingColumns=True)
 
 
-def separate_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The board pages and the search pages among ``landed_pages`` rows."""
-    return pages.where("page_kind = 'board'"), pages.where("page_kind = 'search'")
-
-
 def land_pages(board_pages: DataFrame, search_pages: DataFrame, path: str, delivery: int) -> None:
     """Deliver the pages of finished passes to a landing folder, all at once. A repeated delivery adds nothing."""
     folders.append_batch(combine_pages(board_pages, search_pages), path, delivery)

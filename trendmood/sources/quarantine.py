@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmood import settings
 from trendmood.sources import folders
 
 SCHEMA = "source string, row_id bigint, item_pos int, reason string, raw binary"
 
-# The session setting that turns unusable input into an error.
-STRICT = "spark.trendmood.strict"
-
 
 def as_rejects(
     rows: DataFrame,
@@ -43,7 +41,7 @@ def quarantine(rejects: DataFrame, output: str, batch_id: int | None = None) ->
     In a strict session any reject stops the job instead, before it has published anything from that input.
     """
     spark, path = rejects.sparkSession, quarantine_path(output)
-    if spark.conf.get(STRICT, "false") == "true" and (reject := rejects.first()):
+    if settings.is_strict(spark) and (reject := rejects.first()):
         raise ValueError(f"Row {reject.row_id} of {reject.source} is unusable: {reject.reason}")
     if batch_id is None:
         batch_id = folders.last_batch(spark, path) + 1

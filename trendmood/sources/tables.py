@@ -32,12 +32,9 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
     """Read the Parquet files that land at or under ``path``, oldest first, as a stream of ``table`` rows."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(path)
 
 
 def _is_parquet(path: str) -> bool:

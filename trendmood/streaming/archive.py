@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.functions.clock import utc_day
-from trendmood.operators.messages import decode_records, rejected_records
+from trendmood.operators.messages import decode_keeping_rejects, rejected_records
 from trendmood.sources import folders
 from trendmood.sources.quarantine import quarantine
 from trendmood.streaming.batches import StreamJob
@@ -39,7 +39,7 @@ def start_archive(records: DataFrame, output: str, every_seconds: int | None = N
     archive = f"{output}/archive"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_records(spread(batch))) as decoded:
+        with cached(decode_keeping_rejects(spread(batch))) as decoded:
             quarantine(rejected_records(decoded), output, batch_id)
             messages = decoded.where("is_valid").select(
                 "record_id", "record_ts", "title", "score", utc_day("record_ts").alias("utc_day")

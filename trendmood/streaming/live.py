@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.functions.clock import period_start
-from trendmood.operators.messages import decode_records, rejected_records
+from trendmood.operators.messages import decode_keeping_rejects, rejected_records
 from trendmood.operators.windows import Windowing, add_sums, as_means, window_bounds
 from trendmood.sources import folders
 from trendmood.sources.exports import export_snapshot, export_versions
@@ -72,7 +72,7 @@ def start_live_result(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch_id > stored_panes.latest():
-            with cached(decode_records(spread(batch))) as decoded:
+            with cached(decode_keeping_rejects(spread(batch))) as decoded:
                 quarantine(rejected_records(decoded), output, batch_id)
                 stored_panes.replace(advance(decoded.where("is_valid")), batch_id)
         export_snapshot(show(), exports)

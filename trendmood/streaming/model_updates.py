@@ -1,5 +1,7 @@
 """Folding newly labelled lines into the saved model as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,17 +23,22 @@ def start_model_updates(
     If there is no model yet, the first batch starts one with ``preprocessing``; an existing model keeps its own. A
     version notes the last batch that it contains, so a repeated batch is not counted again.
     """
+    # The preprocessing of the version that this job saved last, whose lexicon is on the executors already.
+    in_use: dict[int, Preprocessing] = {}
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
         spark, stream = batch.sparkSession, stream_id(batch)
         quarantine(rejected_lines(batch, "train_lines"), output, batch_id)
-        labeled = labeled_texts(spread(batch))
-        if Versions(spark, model_path).latest() < 0:
-            save_model(train_naive_bayes(labeled, preprocessing), model_path, {stream: batch_id})
+        version = Versions(spark, model_path).latest()
+        last_batches = model_notes(spark, model_path) if version >= 0 else {}
+        if batch_id <= last_batches.get(stream, -1):
             return
-        last_batches = model_notes(spark, model_path)
-        if batch_id > last_batches.get(stream, -1):
-            model = load_model(spark, model_path, tokenizer=preprocessing.tokenizer)
-            save_model(update_naive_bayes(model, labeled), model_path, {**last_batches, stream: batch_id})
+        labeled = labeled_texts(spread(batch))
+        if version < 0:
+            model = train_naive_bayes(labeled, preprocessing)
+        else:
+            saved = load_model(spark, model_path, version, preprocessing.tokenizer)
+            model = update_naive_bayes(replace(saved, preprocessing=in_use.pop(version, saved.preprocessing)), labeled)
+        in_use[save_model(model, model_path, {**last_batches, stream: batch_id})] = model.preprocessing
 
     return StreamJob("model-updates", output, every_seconds).for_each_batch(lines, fold_in)

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trendmood.jobs.pages import load_landed_pages
 from trendmood.operators.messages import encode_messages
 from trendmood.operators.naive_bayes import score_sentiment
-from trendmood.operators.pages import parse_boards, parse_searches, posts_by_topic, rejected_boards, rejected_searches
+from trendmood.operators.pages import posts_by_topic
 from trendmood.sources.feed import MessageSink
-from trendmood.sources.landed_pages import separate_pages
 from trendmood.sources.models import load_model
-from trendmood.sources.quarantine import quarantine
 from trendmood.streaming.batches import StreamJob, stream_id
-from trendmood.workspace import materialize, spread
 
 MESSAGE_SCHEMA = (
     "snapshot_id bigint, entry_pos int, post_pos int, record_key binary, record_value binary, record_ts timestamp"
@@ -35,9 +33,7 @@ def score_page_stream(
     sink.open(pages.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        board_pages, search_pages = separate_pages(spread(batch))
-        boards, searches = materialize(parse_boards(board_pages)), materialize(parse_searches(search_pages))
-        quarantine(rejected_boards(boards).union(rejected_searches(searches)), output, batch_id)
+        boards, searches = load_landed_pages(batch, output, batch_id)
         posts = posts_by_topic(boards, searches).selectExpr(
             "snapshot_id", "entry_pos", "post_pos", "title", "fetched_at AS record_ts", "text"
         )

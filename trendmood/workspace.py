@@ -71,6 +71,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave half the cores idle; a large scan is returned without a shuffle."""
+    """Repartition a scan that is too small to give every core a split. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
