@@ -15,6 +15,7 @@ from trendmood.operators.messages import valid_scores
 from trendmood.operators.naive_bayes import score_sentiment
 from trendmood.operators.ordered import number_rows, preceding_max, top_rows
 from trendmood.operators.pages import parse_boards, parse_searches, posts_by_topic, ranked_topics
+from trendmood.operators.posts import mean_over_sentences
 from trendmood.operators.windows import latest_window, window_sums
 from trendmood.settings import BROADCAST_BYTES, GROUP_ROWS
 
@@ -74,6 +75,12 @@ def test_a_post_with_every_hashtag_is_not_expanded_into_its_billion_pairs(spark)
     assert_same_rows(tagged_together(posts), [(f"a{n}", f"b{n}", 2, 1.0) for n in range(25_000)])
 
 
+def test_a_post_is_not_copied_onto_each_of_its_sentences(odd_inputs):
+    plan = plan_of(mean_over_sentences(odd_inputs.table("posts"), odd_inputs.model))
+    carried = re.search(r"\[([^]]*)\], true, \[sentence_no", plan)[1]
+    assert re.findall(r"(\w+)#", carried) == ["post_id", "is_readable"]
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(top_rows(skewed, 3, ["key"], ["id"])))
 

@@ -67,12 +67,13 @@ def test_white_space_is_what_python_strips():
         (text.clean_text, exact.clean),
         (text.split_sentences, exact.sentences),
         (text.split_tokens, exact.tokenizer_for({})),
+        (text.keep_alpha_tokens, lambda value: " ".join(filter(str.isalpha, exact.tokenizer_for({})(value)))),
         (
             lambda column: F.sort_array(text.character_pairs(text.clean_text(column))),
             lambda value: sorted(letter_pairs(value).elements()),
         ),
     ],
-    ids=["cleaning", "sentences", "tokens", "pairs"],
+    ids=["cleaning", "sentences", "tokens", "letters", "pairs"],
 )
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(rng=st.randoms(use_true_random=True))

@@ -54,9 +54,10 @@ def split_tokens(spaced: Column | str) -> Column:
 
 def keep_alpha_tokens(spaced: Column | str) -> Column:
     """The tokens of spaced text that are made of letters only, joined by single spaces."""
-    # The second alternative swallows a mixed token whole and leaves the group empty.
-    tokens = F.regexp_extract_all(spaced, F.lit(rf"(\p{{L}}++)(?![\p{{N}}_])|{_WORD_RUN}"), 1)
-    return F.array_join(F.array_remove(tokens, ""), " ")
+    # The group takes as many adjacent words as it can. The other alternative swallows a mixed token whole.
+    word = r"\p{L}++(?![\p{N}_])"
+    stretches = F.regexp_extract_all(spaced, F.lit(f"({word}(?: {word})*+)|{_WORD_RUN}"), 1)
+    return F.array_join(F.array_remove(stretches, ""), " ")
 
 
 def merge_negation(words: Column, negators: Sequence[str] = NEGATORS) -> Column:

@@ -75,7 +75,7 @@ def _fit(features: DataFrame, n_features: int, n_documents: int, penalty: float)
     """Run MLlib's solver with a floor under the features' variances.
 
     The solver always divides each feature by its standard deviation. For rare terms that magnifies the penalty so
-    much that it needs hundreds of passes over the data instead of about twenty. One extra row with huge values and a
+    much that it needs hundreds of passes over the data instead of a few dozen. One extra row with huge values and a
     negligible weight adds to every variance without moving the optimum.
     """
     floor, huge = 8 * penalty, 1e9

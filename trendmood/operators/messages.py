@@ -116,6 +116,16 @@ def valid_scores(records: DataFrame) -> DataFrame:
     return decode_records(records).where("is_valid").drop("is_valid", "record_key", "record_value")
 
 
+def newest_valid_second(records: DataFrame) -> int | None:
+    """The newest valid record's time in seconds since the epoch. Normally only the last minute has to be decoded."""
+
+    def newest(rows: DataFrame) -> int | None:
+        return rows.agg(F.unix_seconds(F.max("record_ts"))).first()[0]
+
+    last_minute = records.where(f"record_ts >= timestamp_seconds({(newest(records) or 0) - 60})")
+    return newest(valid_scores(last_minute)) or newest(valid_scores(records))
+
+
 def decode_keeping_rejects(records: DataFrame) -> DataFrame:
     """Decoded records that are cheap to keep for several uses: only the invalid ones still have their raw bytes."""
     raw_if_invalid = F.expr("if(is_valid, NULL, record_value)")

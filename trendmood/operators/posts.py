@@ -21,10 +21,9 @@ def mean_over_sentences(posts: DataFrame, model: SentimentModel) -> DataFrame:
 
     A text without sentences is neutral, and null text has no score.
     """
-    sentences = posts.select(
-        "post_id",
-        F.col("text").isNotNull().alias("is_readable"),
-        F.posexplode_outer(split_sentences("text")).alias("sentence_no", "text"),
+    # Testing the text in the same select as the explode would copy the whole text onto each of its sentences.
+    sentences = posts.withColumn("is_readable", F.isnotnull("text")).select(
+        "post_id", "is_readable", F.posexplode_outer(split_sentences("text")).alias("sentence_no", "text")
     )
     mean = F.when(F.count("sentence_no") > 0, F.avg("score")).when(F.max("is_readable"), NEUTRAL_SCORE)
     return (

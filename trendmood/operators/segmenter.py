@@ -72,18 +72,19 @@ class Segmenter:
             trie = build_trie(list(freqs), list(freqs.values()), total)
             return pa.array(space_words(texts.to_numpy(zero_copy_only=False), trie), pa.string())
 
-        substrings = [
-            F.regexp_extract_all(column, F.lit(f"(?=({HAN}{{{length}}}))"), 1)
-            for length in range(1, self._size.longest + 1)
-        ]
+        from_each_position = F.regexp_extract_all(column, F.lit(f"(?=({HAN}{{1,{self._size.longest}}}))"), 1)
         keyed = rows.withColumn("_digest", F.sha2(column, 256))
         texts = materialize(keyed.groupBy("_digest", column).agg(F.count("*").alias("_copies")))
-        candidates = texts.select("_digest", F.explode(F.array_distinct(F.concat(*substrings))).alias("word"))
+        candidates = (
+            texts.select("_digest", F.explode(F.array_distinct(from_each_position)).alias("ahead"))
+            .selectExpr("*", "explode(sequence(1, length(ahead))) AS n_characters")
+            .selectExpr("_digest", "left(ahead, n_characters) AS word")
+        )
         found = (
             Lookup(self.frequencies(), ["word"], "freq", self._size.n_bytes, total)
             .attach(candidates)
             .groupBy("_digest")
-            .agg(F.collect_list(F.struct("word", "freq")).alias("entries"))
+            .agg(F.collect_set(F.struct("word", "freq")).alias("entries"))
         )
         cut = texts.join(found, "_digest", "left").withColumn(column, spaced(column, "entries")).drop("entries")
         by_digest = Lookup.measure(materialize(cut), ["_digest"], "_copies")

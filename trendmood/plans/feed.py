@@ -1,13 +1,12 @@
 """Batch queries over the stored score feed and over archived exports of the live result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendmood.jobs.charts import chart_result_files
 from trendmood.jobs.daily import load_daily_sentiment, read_daily_sentiment
 from trendmood.operators import result_files, sketches, trends, windows
 from trendmood.operators.delays import lateness_profile
-from trendmood.operators.messages import decode_records, valid_scores
+from trendmood.operators.messages import decode_records, newest_valid_second, valid_scores
 from trendmood.plans.inputs import Inputs
 from trendmood.workspace import spread
 
@@ -30,9 +29,8 @@ def leaderboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of the window that had ended most recently at the feed's newest valid record, without a stream."""
-    inputs = Inputs(spark, data_dir)
-    clock = inputs.scores().agg(F.unix_seconds(F.max("record_ts"))).first()[0]
-    return windows.rank_topics(windows.latest_window(valid_scores(inputs.table("score_records")), clock or 0))
+    records = Inputs(spark, data_dir).table("score_records")
+    return windows.rank_topics(windows.latest_window(valid_scores(records), newest_valid_second(records) or 0))
 
 
 def replay_live_results(spark: SparkSession, data_dir: str) -> DataFrame:

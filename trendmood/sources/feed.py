@@ -12,6 +12,7 @@ from trendmood.sources import folders
 from trendmood.sources.tables import stream_table
 from trendmood.workspace import cached
 
+CONNECTOR = "kafka"
 SUBSCRIPTION_KINDS = ("subscribe", "subscribePattern", "assign")
 
 
@@ -48,7 +49,7 @@ def read_score_stream(
     if subscription is None:
         return stream_table(spark, source, "score_records", **options)
     options |= {"kafka.bootstrap.servers": source, subscription.kind: subscription.topics}
-    return project_envelope(spark.readStream.format("kafka").options(**options).load())
+    return project_envelope(spark.readStream.format(CONNECTOR).options(**options).load())
 
 
 def as_kafka_records(messages: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ class MessageSink:
         elif not folders.has_batch(spark, path, batch_id):
             with cached(records):
                 options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-                as_kafka_records(records).write.format("kafka").options(**options).save()
+                as_kafka_records(records).write.format(CONNECTOR).mode("append").options(**options).save()
                 folders.append_batch(records.drop("record_key", "record_value"), path, batch_id)
 
     def published(self, spark: SparkSession, schema: str, sender: str | None = None) -> DataFrame:

@@ -49,6 +49,7 @@ def start_live_result(
 
     A pane that lies before the window on show can never be shown again and is dropped, however late records for it
     arrive. So the state stays as small as one window although no watermark leaves out anything that counts.
+    While the feed is idle, as it is between two passes, the last result stays on show.
     """
     spark = records.sparkSession
     # Queries on the table may still be reading earlier versions.
