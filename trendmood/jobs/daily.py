@@ -61,6 +61,7 @@ def load_daily_sentiment(records: DataFrame, output: str, through: date | None =
     )
     increments = materialize(_add_up(sums, "arrival_day"), partition_by="arrival_day")
 
+    # One row per calendar date, however many records there are.
     days = sorted(row[0] for row in decoded.select(utc_day("arrived_at")).distinct().collect())
     if days:
         unseen = _arrived_after(decoded, folders.last_batch(spark, quarantine_path(output)))

@@ -32,9 +32,8 @@ def train_logistic(labeled: DataFrame, preprocessing: Preprocessing, penalty: fl
     """Minimize the mean log loss over rows of ``label, text`` plus ``penalty`` times the squared term weights.
 
     The second label in ascending order is the positive one. MLlib broadcasts the weights in every iteration, so it
-    is given the most common terms that fit the broadcast limit, which normally means all. A term beyond that is so
-    rare that the penalty keeps its weight too small to move any prediction noticeably, and the weight follows from
-    the fitted residuals by setting its gradient to zero.
+    is given the most common terms that fit the broadcast limit, which normally means all. Any others get their
+    weights afterwards, in one more pass.
     """
     spark = labeled.sparkSession
     documents = materialize(preprocessing.terms(labeled.select("label", "text")))
@@ -59,15 +58,8 @@ def train_logistic(labeled: DataFrame, preprocessing: Preprocessing, penalty: fl
     solved = spark.createDataFrame(pa.table({"term": terms, "weight": fitted.coefficients.toArray()}))
     weights = vocabulary.join(solved, "term")
     if not measured.fits():
-        residual = F.col("label") - vector_to_array(F.col("probability"))[1]
-        pulls = (
-            fitted.transform(features)
-            .select(residual.alias("residual"), "terms")
-            .select("residual", F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg((F.sum("residual") / (2 * penalty * n_documents)).alias("weight"))
-        )
-        weights = weights.unionByName(vocabulary.where(~is_common).join(pulls, "term"))
+        rare = _weights_from_residuals(fitted.transform(features), n_documents, penalty)
+        weights = weights.unionByName(vocabulary.where(~is_common).join(rare, "term"))
     return LogisticModel(weights, preprocessing, fitted.intercept, positive_label)
 
 
@@ -88,6 +80,19 @@ def _fit(features: DataFrame, n_features: int, n_documents: int, penalty: float)
     return solver.fit(features.selectExpr("features", "label", "1D AS weight").union(ballast))
 
 
+def _weights_from_residuals(predicted: DataFrame, n_documents: int, penalty: float) -> DataFrame:
+    """Each ``term``'s ``weight`` at which its gradient is zero, taking the fitted predictions as fixed.
+
+    That is accurate for very rare terms, whose weights the penalty keeps too small to move a prediction noticeably.
+    """
+    residuals = predicted.withColumn("residual", F.col("label") - vector_to_array(F.col("probability"))[1])
+    return (
+        residuals.select("residual", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg((F.sum("residual") / (2 * penalty * n_documents)).alias("weight"))
+    )
+
+
 def score_logistic(texts: DataFrame, model: LogisticModel) -> DataFrame:
     """Replace non-null ``text`` with ``score``, ignoring unknown terms. The other columns must identify a row."""
     key = texts.drop("text").columns

@@ -14,7 +14,7 @@ Order = Sequence[Column | str]
 def top_rows(rows: DataFrame, k: int, partition_by: Sequence[str], order_by: Order) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit in every map task before the shuffle, so the size of a group does not matter.
+    Spark applies a limit of up to 1,000 in every map task before the shuffle, so the size of a group does not matter.
     """
     place = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -33,6 +33,10 @@ class Inputs:
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, table_path(self.data_dir, table), table)
 
+    def spread_stream(self, table: str) -> DataFrame:
+        """For jobs that parse inside the streaming plan, where they cannot spread each batch themselves."""
+        return spread(self.stream(table), sized_like=self.table(table))
+
     def page_stream(self) -> DataFrame:
         return combine_pages(self.stream("board_pages"), self.stream("search_pages"))
 

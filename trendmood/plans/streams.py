@@ -53,7 +53,7 @@ def sliding_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic means of each window as written once, 30 seconds after its end, by a job with bounded state."""
     inputs = Inputs(spark, data_dir)
-    windows.start_closed_windows(inputs.stream("score_records"), inputs.output).awaitTermination()
+    windows.start_closed_windows(inputs.spread_stream("score_records"), inputs.output).awaitTermination()
     return windows.read_closed_windows(spark, inputs.output)
 
 
@@ -74,7 +74,7 @@ def stream_archive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table with each topic's running mean and newest score after the whole feed."""
     inputs = Inputs(spark, data_dir)
-    topics.start_topic_totals(inputs.stream("score_records"), inputs.output).awaitTermination()
+    topics.start_topic_totals(inputs.spread_stream("score_records"), inputs.output).awaitTermination()
     return topics.read_topic_totals(spark, inputs.output)
 
 
@@ -103,6 +103,6 @@ def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's first search page within ten minutes of its board, from two streams; null where none came."""
     inputs = Inputs(spark, data_dir)
-    board_pages, search_pages = inputs.stream("board_pages"), inputs.stream("search_pages")
+    board_pages, search_pages = inputs.spread_stream("board_pages"), inputs.stream("search_pages")
     page_matches.start_page_matches(board_pages, search_pages, inputs.output).awaitTermination()
     return page_matches.read_page_matches(spark, inputs.output)

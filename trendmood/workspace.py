@@ -70,7 +70,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that is too small to give every core a split. A large one is not shuffled."""
+def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Repartition a scan that is too small to give every core a split. A large one is not shuffled.
+
+    A stream has no splits to count, so it is measured by ``sized_like``, a batch scan of the same files.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
+    return scan.repartition(cores) if n_splits < cores else scan
