@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.helpers import TIGHT_LIMITS, assert_same_rows, settings
 from trendmood.operators.components import connected_components
 from trendmood.operators.hashtags import tagged_together
-from trendmood.operators.lookup import Lookup, row_bytes
+from trendmood.operators.lookup import Lookup
 from trendmood.operators.messages import valid_scores
 from trendmood.operators.naive_bayes import score_sentiment
 from trendmood.operators.ordered import number_rows, preceding_max, top_rows
+from trendmood.operators.skew import row_bytes
 from trendmood.operators.pages import parse_boards, parse_searches, posts_by_topic, ranked_topics
 from trendmood.operators.posts import mean_over_sentences
 from trendmood.operators.windows import latest_window, window_sums

@@ -17,7 +17,7 @@ from trendmood.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two string columns, each linked ``node`` with the least node of its component as ``root``.
+    """For two string or two bigint columns, each linked ``node`` with the least node of its component as ``root``.
 
     The roots themselves have no row.
     """
@@ -54,11 +54,12 @@ def _small_star(links: DataFrame, nodes: Lookup) -> DataFrame:
 def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges with links from their nodes to the least node they reach within the task."""
     max_nodes = settings.group_rows(edges.sparkSession)
+    node_type = edges.dtypes[0][1]
 
     def link_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
+        parents = {}
 
-        def root(node: str) -> str:
+        def root(node):
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
                 node = parents[node]
@@ -79,4 +80,4 @@ def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
         if parents:
             yield flush()
 
-    return edges.mapInArrow(link_to_least, "node string, parent string")
+    return edges.mapInArrow(link_to_least, f"node {node_type}, parent {node_type}")

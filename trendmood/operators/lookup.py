@@ -4,24 +4,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from trendmood import settings
+from trendmood.operators.skew import row_bytes
 from trendmood.workspace import materialize
 
-# What a hash table spends on an entry, and on each field of it, besides the bytes of its strings.
-ENTRY_BYTES = 48
-FIELD_BYTES = 8
-
-
-def row_bytes(table: DataFrame) -> Column:
-    """The bytes that a row of strings and numbers takes in a broadcast."""
-    size = F.lit(ENTRY_BYTES + FIELD_BYTES * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
-
 
 @dataclass(frozen=True)
 class Lookup:

@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trendmood.operators.lookup import ENTRY_BYTES, FIELD_BYTES, Lookup
+from trendmood.operators.lookup import Lookup
 from trendmood.operators.preprocessing import Preprocessing
+from trendmood.operators.skew import ENTRY_BYTES, FIELD_BYTES
 from trendmood.workspace import materialize
 
 # One row per term with its occurrences by label. The row whose term is null counts the documents.

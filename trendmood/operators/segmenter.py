@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from trendmood import settings
 from trendmood.functions.text import HAN
 from trendmood.functions.word_cuts import build_trie, space_words
-from trendmood.operators.lookup import Lookup, row_bytes
+from trendmood.operators.lookup import Lookup
+from trendmood.operators.skew import row_bytes
 from trendmood.workspace import materialize
 
 

@@ -1,6 +1,5 @@
 """The folder of input tables, and the first steps that many queries share."""
 
-import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,9 +14,7 @@ from trendmood.operators.segmenter import Segmenter
 from trendmood.sources.landed_pages import combine_pages
 from trendmood.sources.models import save_model
 from trendmood.sources.tables import read_table, stream_table, table_path
-from trendmood.workspace import new_path, shared_folder, spread
-
-logger = logging.getLogger(__name__)
+from trendmood.workspace import output_folder, spread
 
 
 @dataclass
@@ -57,10 +54,8 @@ class Inputs:
 
     @cached_property
     def output(self) -> str:
-        """A new folder for what this run stores."""
-        folder = new_path(shared_folder(self.spark), "output")
-        logger.info("Storing models, tables and quarantined rows in %s", folder)
-        return folder
+        """The folder for what this run stores."""
+        return output_folder(self.spark)
 
     @cached_property
     def segmenter(self) -> Segmenter:

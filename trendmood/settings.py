@@ -18,6 +18,10 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def search_url(spark: SparkSession) -> str:
     """The address at which collectors fetch a topic's posts, with ``{title}`` for its title as written."""
     return spark.conf.get(SEARCH_URL, "https://s.board.example/find?q=%23{title}%23&Refer=top")

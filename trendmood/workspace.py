@@ -1,5 +1,6 @@
 """Intermediate results, kept in storage that every executor can reach so that losing one loses no work."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmood.sources import folders
 
+logger = logging.getLogger(__name__)
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_output: ContextVar[str | None] = ContextVar("output_folder", default=None)
 
 
 @cache
@@ -52,6 +56,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folders.remove_own(spark, folder)
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where a ready-made query keeps what it stores: as set by :func:`storing_in`, or else in a new shared folder."""
+    folder = _output.get() or new_path(shared_folder(spark), "output")
+    logger.info("Storing models, tables and quarantined rows in %s", folder)
+    return folder
+
+
+@contextmanager
+def storing_in(folder: str | None) -> Iterator[None]:
+    """Let the ready-made query that runs inside the block keep its models and tables in ``folder``."""
+    token = _output.set(folder)
+    try:
+        yield
+    finally:
+        _output.reset(token)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of it, which has no lineage."""
     spark = rows.sparkSession
