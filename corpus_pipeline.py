@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.llm import byte_bpe
-from trendmood.llm.frames import Carried
+from trendmood.llm.frames import Carried, in_long_tasks
 from trendmood.llm.near_dedup import drop_near_duplicates
 from trendmood.llm.quality import score_quality, train_quality_model
 from trendmood.llm.queries import BYTE_VOCABULARY, read, training_mix
 from trendmood.llm.sanitization import sanitize
-from trendmood.workspace import materialize, spread
+from trendmood.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text with ``ids``, and add ``n_tokens`` and the digest of what the ids decode to."""
     vocabulary = byte_bpe.ByteVocabulary.load(BYTE_VOCABULARY)
-    return byte_bpe.encode(spread(docs), vocabulary).withColumns(
+    return byte_bpe.encode(in_long_tasks(docs), vocabulary).withColumns(
         {
             "n_tokens": F.size("ids").cast("bigint"),
             "decoded_sha256": F.sha2(byte_bpe.decode(F.col("ids"), vocabulary), 256),

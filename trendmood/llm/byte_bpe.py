@@ -3,7 +3,8 @@
 Merging is by far the dearest step, and words repeat. So a task turns its documents into a stream in which each
 distinct word is a row of its own, ahead of the first document that uses it. Spark folds the merges over those rows,
 and the documents are then spelled out from their words' ids. All of that is one stage: nothing is shuffled, no word
-is a hot key, and a lost task is simply run again.
+is a hot key, and a lost task is simply run again. Words are also cut wherever no merge could join them, because
+their pieces repeat more often than they do.
 """
 
 import base64
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # From this many bytes on, it is cheaper to make all merges of one rank in a single step.
 LONG_WORD_BYTES = 512
 _CHUNK_WORDS = 400_000
+# Of the two bytes on either side of a seam, those that a merge with a one-byte or longer token on each side covers.
+_SEAM_MASKS = 0x00FFFF00, 0x00FFFFFF, 0xFFFFFF00, 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -69,36 +72,45 @@ class ByteVocabulary:
                 merges[ranks[parts[0]], ranks[parts[1]]] = rank
         return merges
 
+    @cached_property
+    def seams(self) -> list[np.ndarray]:
+        """For each of ``_SEAM_MASKS``, the bytes around the places at which a merge joins two tokens."""
+        seams = [set() for _ in _SEAM_MASKS]
+        for left, right in ((self.pieces[left][-2:], self.pieces[right][:2]) for left, right in self.merges):
+            seams[2 * len(left) + len(right) - 3].add(int.from_bytes(left + right.ljust(2, b"\0")))
+        return [np.array(sorted(own), np.uint32) for own in seams]
+
 
-def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: ByteVocabulary, with_bytes: bool = False) -> DataFrame:
     """Replace the column ``text`` with ``ids``, an array of token ids. No string is a special token.
 
+    ``with_bytes`` adds ``id_bytes``, the same as little-endian unsigned 32-bit integers.
+
     Every row gives one row, repeated ones included, and a null or empty text has no ids. Texts and words may have
     any length. Of two merges with the same rank the left one goes first. Letters and digits are those of the JVM's
     Unicode version.
     """
-    carried = Carried(docs, ["text", "ids"])
+    results = StructType.fromDDL("ids array<int>" + ", id_bytes binary" * with_bytes)
+    carried = Carried(docs, ["text", *results.names])
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){vocabulary.pattern}"), 0)
     split = docs.select(*carried.hidden, words.alias("words"))
 
-    def schema(added: str) -> StructType:
-        nullable = split.drop("words").schema.toNullable()
-        return StructType([*nullable, *StructType.fromDDL(added)])
-
-    stream = split.mapInArrow(_announce_words, schema("slots binary, slot int, word array<smallint>"))
+    passed_on = split.drop("words").schema.toNullable()
+    in_between = StructType.fromDDL("slots binary, slot int, word array<smallint>")
+    stream = split.mapInArrow(partial(_announce_words, vocabulary.seams), StructType([*passed_on, *in_between]))
     merged = stream.withColumn("word", merge_bytes(F.col("word"), vocabulary))
-    return merged.mapInArrow(_spell_documents, schema("ids array<int>")).select(*carried.restored, "ids")
+    spelled = merged.mapInArrow(partial(_spell_documents, with_bytes), StructType([*passed_on, *results]))
+    return spelled.select(*carried.restored, *results.names)
 
 
 def decode(ids: Column, vocabulary: ByteVocabulary) -> Column:
-    """The bytes that ``ids`` stand for. A null array gives null, and a null or unknown id gives U+FFFD."""
-    return concatenate_pieces(ids, vocabulary.pieces)
-
+    """The bytes that ``ids`` stand for. A null array gives null, and a null or unknown id gives U+FFFD.
 
-def concatenate_pieces(ids: Column, pieces: tuple[bytes, ...]) -> Column:
-    """Spark's strings are plain bytes, so joining as strings concatenates in one pass where a fold would recopy."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "", "�").cast("binary")
+    Spark's strings are plain bytes, so the binary pieces are joined as strings in one pass, where a fold would recopy.
+    """
+    pieces = _literal([base64.b64encode(piece).decode() for piece in vocabulary.pieces], "array<binary>")
+    own = F.transform(ids, lambda token: F.get(pieces.cast("array<string>"), token))
+    return F.array_join(own, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def merge_bytes(word: Column, vocabulary: ByteVocabulary) -> Column:
@@ -133,36 +145,38 @@ def _literal(value: list, data_type: str) -> Column:
 def _merge_one_by_one(ids: Column, rank_of, no_token: int) -> Column:
     """Each step makes the best merge and ranks only the two pairs that it changes.
 
-    A cell holds an id in its low half, and in its high half the rank of merging it with the next cell, so the least
-    cell is the best merge. A cell without a token stands at either end.
+    From its highest bits down, a cell holds the rank of merging it with the next cell, its id, and room for its
+    place, so the least cell is the best merge. A cell without a token stands at either end.
     """
+    place_bits = LONG_WORD_BYTES.bit_length()
+    rank_shift = place_bits + no_token.bit_length()
 
     def cell(token: Column, following: Column) -> Column:
-        return F.shiftleft(rank_of(token, following), 32).bitwiseOR(token)
+        return F.shiftleft(rank_of(token, following), rank_shift).bitwiseOR(F.shiftleft(token, place_bits))
 
     def token_of(packed: Column) -> Column:
-        return packed.bitwiseAND(no_token)
+        return F.shiftright(packed, place_bits).bitwiseAND(no_token)
 
     def first_cells(padded: Column) -> Column:
         return F.transform(padded, lambda token, place: cell(token, F.get(padded, place + 1)))
 
-    def merge_at(cells: Column, place: Column) -> Column:
-        made = F.shiftright(cells[place], 32)
-        changed = F.array(cell(token_of(cells[place - 1]), made), cell(made, token_of(cells[place + 2])))
-        merged = F.concat(F.slice(cells, 1, place - 1), changed, F.slice(cells, place + 3, LONG_WORD_BYTES))
-        return F.when(made == no_token, cells).otherwise(merged)
+    def merge_at(cells: Column, best: Column) -> Column:
+        made, place = F.shiftright(best, rank_shift), best.bitwiseAND(2**place_bits - 1).cast("int")
+        before, after = token_of(F.element_at(cells, place)), token_of(cells[place + 2])
+        changed = F.array(cell(before, made), cell(made, after))
+        return F.flatten(F.array(F.slice(cells, 1, place - 1), changed, F.slice(cells, place + 3, LONG_WORD_BYTES)))
 
     def step(cells: Column, _: Column) -> Column:
-        # Inside a higher-order function, array_position leaves its loop by an exception, which is ten times slower.
-        bits = LONG_WORD_BYTES.bit_length()
-        best = F.array_min(F.transform(cells, lambda packed, place: F.shiftleft(packed, bits).bitwiseOR(place)))
-        return let(best.bitwiseAND(2**bits - 1).cast("int"), partial(merge_at, cells))
+        # Inside a higher-order function, array_position and concat are several times slower than what is used here.
+        best = F.array_min(F.transform(cells, lambda packed, place: packed.bitwiseOR(place)))
+        is_done = F.array_min(cells) >= no_token << rank_shift
+        return F.when(is_done, cells).otherwise(let(best, partial(merge_at, cells)))
 
     def tokens(cells: Column) -> Column:
         return F.transform(F.slice(cells, 2, F.size(cells) - 2), token_of)
 
     edge = F.array(F.lit(no_token).cast("bigint"))
-    return let(ids, lambda own: F.aggregate(own, let(F.concat(edge, own, edge), first_cells), step, tokens))
+    return let(ids, lambda own: F.aggregate(own, let(F.flatten(F.array(edge, own, edge)), first_cells), step, tokens))
 
 
 def _merge_rank_by_rank(ids: Column, rank_of, no_token: int) -> Column:
@@ -194,27 +208,44 @@ def _merge_rank_by_rank(ids: Column, rank_of, no_token: int) -> Column:
     return let(ids, lambda own: F.aggregate(F.slice(own, 1, no_token), let(own, ranked), step)["tokens"])
 
 
-def _announce_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_where_nothing_merges(words: pa.Array, seams: list[np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of the words, and each word's bounds among them."""
+    data, word_bounds = ragged.binary_parts(words)
+    around = np.ndarray(len(data) + 1, ">u4", np.pad(data, 2), strides=1).astype(np.uint32)
+    may_merge = np.zeros(len(around), bool)
+    for mask, own in zip(_SEAM_MASKS, seams):
+        may_merge |= pc.is_in(around & mask, pa.array(own)).to_numpy(zero_copy_only=False)
+    may_merge[word_bounds] = False
+    cuts = np.flatnonzero(~may_merge)
+    return ragged.binary_array(data, cuts), np.searchsorted(cuts, word_bounds)
+
+
+def _announce_words(seams: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of new words with their ``slot``, then rows of documents with their words' ``slots``, in turns."""
-    index = WordIndex()
+    index, by_word = WordIndex(), WordIds()
     for batch in batches:
-        for chunk in ragged.chunks(pc.list_value_length(batch["words"]).to_numpy(), _CHUNK_WORDS):
-            words, carried = batch["words"][chunk], batch[chunk].drop_columns("words")
-            slots, first_new, new_words = index.number(words.flatten())
+        n_words = pc.list_value_length(batch["words"]).to_numpy()
+        for chunk in ragged.chunks(n_words, _CHUNK_WORDS):
+            words, carried = batch["words"][chunk].flatten().dictionary_encode(), batch[chunk].drop_columns("words")
+            pieces, piece_bounds = _cut_where_nothing_merges(words.dictionary, seams)
+            slots, first_new, new_words = index.number(pieces)
+            by_word.put(0, slots, piece_bounds)
+            in_documents = by_word.spell(words.indices.to_numpy(), ragged.bounds_of(n_words[chunk]))
+
             values, bounds = ragged.binary_parts(new_words)
             of_words = {
                 "slot": pa.array(np.arange(first_new, first_new + len(new_words), dtype=np.int32)),
                 "word": ragged.list_array(values.astype(np.int16), bounds),
             }
             of_documents = dict(zip(carried.schema.names, carried.columns))
-            of_documents["slots"] = ragged.binary_array(slots, ragged.bounds_of(pc.list_value_length(words).to_numpy()))
+            of_documents["slots"] = ragged.binary_array(*in_documents)
             columns = of_documents | of_words
-            for filled, n_rows in ((of_words, len(new_words)), (of_documents, len(words))):
+            for filled, n_rows in ((of_words, len(new_words)), (of_documents, len(n_words[chunk]))):
                 blank = {name: pa.nulls(n_rows, column.type) for name, column in columns.items()}
                 yield pa.record_batch(blank | filled)
 
 
-def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spell_documents(with_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = WordIds()
     for batch in batches:
         is_word = batch["slot"].is_valid().to_numpy(zero_copy_only=False)
@@ -223,5 +254,8 @@ def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if is_word[start]:
                 known.put(rows["slot"][0].as_py(), *ragged.list_parts(rows["word"]))
             else:
-                ids = ragged.list_array(*known.spell(*ragged.binary_parts(rows["slots"], np.int32)))
-                yield rows.append_column("ids", ids).drop_columns(["slots", "slot", "word"])
+                ids, bounds = known.spell(*ragged.binary_parts(rows["slots"], np.int32))
+                rows = rows.append_column("ids", ragged.list_array(ids, bounds)).drop_columns(["slots", "slot", "word"])
+                if with_bytes:
+                    rows = rows.append_column("id_bytes", ragged.binary_array(ids.astype("<u4"), bounds))
+                yield rows

@@ -10,6 +10,7 @@ from trendmood import settings
 from trendmood.operators.components import connected_components
 
 _HASH_RANGE = 2**62
+_TASK_BYTES = 128 * 2**20
 
 
 class Carried:
@@ -34,6 +35,19 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     )
 
 
+def in_long_tasks(scan: DataFrame) -> DataFrame:
+    """A scan in tasks of Spark's default split size, as far as that keeps all cores busy.
+
+    A task tokenizes each of its distinct words, so smaller splits repeat much of that work.
+    """
+    spark, n_splits = scan.sparkSession, scan.rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if n_splits < cores:
+        return scan.repartition(cores)
+    return scan.coalesce(cores * math.ceil(n_splits * split_bytes / _TASK_BYTES / cores))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark shares no subexpressions inside higher-order functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,13 +4,12 @@ Each takes ``(spark, data_dir)``. Where DuckDB's SQL can state a result, that st
 written for views named like the tables and with no regard for scale.
 """
 
-import struct
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.llm import byte_bpe
 from trendmood.llm.embedding_dedup import embedding_duplicates
+from trendmood.llm.frames import in_long_tasks
 from trendmood.llm.mixing import Mix, plan_mix, repeating_weights
 from trendmood.llm.near_dedup import near_duplicates
 from trendmood.llm.personal_data import BASE_DETECTORS
@@ -75,11 +74,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of byte-level tokens, and digests of their ids and of what they decode to."""
     vocabulary = byte_bpe.ByteVocabulary.load(BYTE_VOCABULARY)
-    packed = tuple(struct.pack("<I", token) for token in range(len(vocabulary.pieces)))
-    return byte_bpe.encode(spread(_texts(spark, data_dir)), vocabulary).select(
+    return byte_bpe.encode(in_long_tasks(_texts(spark, data_dir)), vocabulary, with_bytes=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.concatenate_pieces(F.col("ids"), packed), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 

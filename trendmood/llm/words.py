@@ -59,7 +59,7 @@ class WordIndex:
     def number(self, words: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
         """Each word's slot, the first new slot, and the words of the new slots. A full index starts again at 0."""
         first_new = len(self._known) if self._known.nbytes <= INDEX_BYTES else 0
-        coded = pa.concat_arrays([self._known[:first_new], words.cast(pa.string())]).dictionary_encode()
+        coded = pa.concat_arrays([self._known[:first_new].cast(words.type), words]).dictionary_encode()
         self._known = coded.dictionary
         return coded.indices.to_numpy()[first_new:], first_new, self._known[first_new:]
 
