@@ -25,8 +25,10 @@ def test_board_cell(cell, expected):
     assert board_entries(board_page(cell)) == [expected]
 
 
-def test_cells_and_rows_need_no_end_tags():
-    html = "<p id='pl_top_realtimehot'><table><tbody><tr><td>1<td><a>A</a><tr><td>2<td><a>B</a></table>"
+@pytest.mark.parametrize("left_open", ["", "<b>", "<strong>", "<font><div>", "<table><tr><td>x<td><a>inner</table>"])
+def test_cells_and_rows_need_no_end_tags(left_open):
+    html = f"<p id='pl_top_realtimehot'><table><tbody><tr><td>1{left_open}<td><a>A</a>{left_open}"
+    html += "<tr><td>2<td><a>B</a></table>"
     assert [title for title, _, _ in board_entries(html)] == ["A", "B"]
 
 

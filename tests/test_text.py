@@ -1,3 +1,5 @@
+import time
+
 import pytest
 import regex
 from hypothesis import given, settings
@@ -38,6 +40,13 @@ def test_cleaning(spark):
     assert_maps(spark, text.clean_text, cases)
 
 
+def test_unclosed_markup_is_passed_over_in_linear_time(spark):
+    unclosed = [opening * 200_000 + "\nnext" for opening in text.MARKUP_CLOSINGS]
+    start = time.perf_counter()
+    assert applied(spark, text.clean_text, [value + "【a】" for value in unclosed]) == [value + " " for value in unclosed]
+    assert time.perf_counter() - start < 30
+
+
 def test_negation_follows_the_letter_filter(spark):
     cases = {
         "不 好": "不好",

@@ -26,16 +26,13 @@ FULL_TEXT_NODE = "feed_list_content_full"
 
 # HTML's elements without content, and the open elements that a start tag ends by implication.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_IN_CELL = {"td", "th", "p", "a", "span", "b", "i", "em"}
-_ENDS = {
-    "p": {"p"},
-    "div": {"p"},
-    "li": {"li"},
-    "td": _IN_CELL,
-    "th": _IN_CELL,
-    "tr": _IN_CELL | {"tr"},
-    "tbody": _IN_CELL | {"tr", "thead", "tbody"},
-    "tfoot": _IN_CELL | {"tr", "thead", "tbody"},
+_ENDS = {"p": {"p"}, "div": {"p"}, "li": {"li"}}
+# A part of a table ends everything that is open inside the nearest element that can hold it.
+_SECTIONS = {"thead", "tbody", "tfoot"}
+_HOLDERS = {
+    **dict.fromkeys(_SECTIONS, {"table"}),
+    "tr": {"table", *_SECTIONS},
+    **dict.fromkeys(("td", "th"), {"table", *_SECTIONS, "tr"}),
 }
 
 _MARKUP = re.compile(
@@ -72,7 +69,7 @@ class _Tag:
         self.is_end = source.startswith("/")
         closes_itself = source == f"{name}/" or source.endswith((" /", '"/', "'/"))
         self.has_content = not (closes_itself or self.name in _VOID)
-        self.ends = _ENDS.get(self.name, ())
+        self.ends, self.holders = _ENDS.get(self.name, ()), _HOLDERS.get(self.name)
 
     def get(self, attribute: str) -> str | None:
         value = self.attributes.get(attribute)
@@ -99,7 +96,8 @@ def _read_content(html: str) -> list:
         if source:
             tag = _known_tags.get(source) or _new_tag(source)
             if not tag.is_end:
-                while open_names[-1] in tag.ends:
+                is_held = tag.holders and not tag.holders.isdisjoint(reversed(open_names))
+                while open_names[-1] in tag.ends or is_held and open_names[-1] not in tag.holders:
                     del open_contents[-1], open_names[-1]
                 open_contents[-1].append((tag, content := []))
                 if tag.has_content:

@@ -14,9 +14,9 @@ UNICODE_SPACE = (
 # What counts as white space in text: the above and the four ASCII separators.
 WHITE_SPACE = UNICODE_SPACE + "\x1c\x1d\x1e\x1f"
 
-# Markup that is not the author's wording, by its opening characters and in the order of removal: location tags,
-# mentions and quoted headlines. With (?d), only a line feed ends a line.
-MARKUP_PATTERNS = {"{%": r"(?d)\{%.+?%\}", "@": r"(?d)@.+?(?: |$)", "【": r"(?d)【.+?】"}
+# Markup that is not the author's wording, in the order of removal: location tags, mentions and quoted headlines.
+# Each kind has its opening characters and a pattern for what closes it on the same line.
+MARKUP_CLOSINGS = {"{%": r"%\}", "@": "(?: |$)", "【": "】"}
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
 # The words that reverse the meaning of the word after them.
@@ -38,12 +38,23 @@ def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
     return F.btrim(text, F.lit(characters))
 
 
+def _up_to_markup(opening: str, closing: str) -> str:
+    """Matches from the end of the last match through the next markup, with what comes before that as its group.
+
+    If an opening is not closed, no later one on its line is, so the rest of the line is passed over at once rather
+    than searched again from each. With (?d), only a line feed ends a line.
+    """
+    start, inside = re.escape(opening), f".+?{closing}"
+    return rf"(?d)\G((?:[^{opening[0]}]++|(?!{start}).|{start}(?!{inside}).*+)*+){start}{inside}"
+
+
 def clean_text(text: Column) -> Column:
     """Replace each location tag, mention, bracketed headline and zero-width space with one space."""
     cleaned = text
-    for opening, pattern in MARKUP_PATTERNS.items():
+    for opening, closing in MARKUP_CLOSINGS.items():
+        replaced = F.regexp_replace(cleaned, _up_to_markup(opening, closing), "$1 ")
         # Most texts lack most kinds of markup, and looking for the opening is much cheaper than matching.
-        cleaned = F.when(text.contains(opening), F.regexp_replace(cleaned, pattern, " ")).otherwise(cleaned)
+        cleaned = F.when(text.contains(opening), replaced).otherwise(cleaned)
     return F.replace(cleaned, F.lit(ZERO_WIDTH_SPACE), F.lit(" "))
 
 
