@@ -101,6 +101,25 @@ def test_logistic_weights_beyond_the_broadcast_limit_are_solved_too(spark, tmp_p
         assert max(logistic_errors(spark, folder)) < 5e-3
 
 
+def test_the_broadcast_limit_does_not_move_the_logistic_minimum(spark, sample_dir):
+    with settings(spark, {BROADCAST_BYTES: "100000"}):
+        assert max(logistic_errors(spark, sample_dir)) < 5e-3
+
+
+def test_long_names_are_found_whole_and_without_fragments(spark, tmp_path):
+    rng = random.Random(5)
+    characters = [chr(0x5000 + n) for n in range(900)]
+    names = ["".join(characters[start:end]) for start, end in ((800, 805), (805, 811), (811, 831))]
+    texts = ["".join(rng.choices(characters[:800], k=30)) for _ in range(2000)]
+    texts += [text[:9] + name + text[9:] for name in names for text in texts[:100]]
+    tables = {
+        "lexicon": [(word, 20) for word in characters[:800]],
+        "posts": [(n, None, at(0), words) for n, words in enumerate(texts)],
+    }
+    found = rows_of(text.discover_new_words(spark, write_tables(tmp_path, tables)))
+    assert {(row.word, row.n) for row in found if set(row.word) & set("".join(names))} == {(n, 100) for n in names}
+
+
 def test_words_withheld_from_the_lexicon_are_found_again(spark, tmp_path):
     rng = random.Random(3)
     characters = [chr(0x5000 + n) for n in range(1500)]
@@ -147,3 +166,18 @@ def test_themes_recover_the_vocabularies_that_topics_were_drawn_from(spark, tmp_
         assert (members[0].theme_titles, members[0].theme_posts) == (12, 180)
         assert [term.startswith(name) for term in members[0].theme_terms] == [True] * 8
         assert math.isclose(members[0].theme_score, mean(row.avg_score for row in members))
+
+
+def test_a_small_theme_is_recovered_among_thousands_of_more_widely_shared_keywords(spark, tmp_path):
+    rng = random.Random(6)
+    sizes = {"sport": (60, 2500), "food": (60, 2500), "film": (60, 2500), "chess": (3, 30)}
+    made_up = [
+        (f"{theme}{topic}", " ".join(theme + spelled(rng.randrange(n_words)) for _ in range(20)))
+        for theme, (n_topics, n_words) in sizes.items()
+        for topic in range(n_topics)
+        for _ in range(60)
+    ]
+    rows = [(n, title, at(0), words) for n, (title, words) in enumerate(made_up)]
+    found = rows_of(posts.discover_topic_themes(spark, write_tables(tmp_path, {**odd_tables(), "posts": rows})))
+    themes = grouped(found, lambda row: row.theme, lambda row: row.title)
+    assert -1 not in themes and ["chess0", "chess1", "chess2"] in map(sorted, themes.values())

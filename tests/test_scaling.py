@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import TIGHT_LIMITS, assert_same_rows, settings
+from trendmood.operators import lookup
 from trendmood.operators.components import connected_components
-from trendmood.operators.hashtags import tagged_together
+from trendmood.operators.hashtags import stories, tagged_together
 from trendmood.operators.lookup import Lookup
 from trendmood.operators.messages import valid_scores
-from trendmood.operators.naive_bayes import score_sentiment
+from trendmood.operators.naive_bayes import look_up_terms, score_sentiment
 from trendmood.operators.ordered import number_rows, preceding_max, top_rows
-from trendmood.operators.skew import row_bytes
 from trendmood.operators.pages import parse_boards, parse_searches, posts_by_topic, ranked_topics
 from trendmood.operators.posts import mean_over_sentences
+from trendmood.operators.skew import row_bytes, salted_join
 from trendmood.operators.windows import latest_window, window_sums
 from trendmood.settings import BROADCAST_BYTES, GROUP_ROWS
+from trendmood.workspace import materialize
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +56,37 @@ def test_a_large_lookup_broadcasts_only_common_keys_within_the_limit(spark, skew
     table = skewed.where("key < 90").groupBy("key").count()
     rows = skewed.withColumn("key", F.expr("nullif(key, 7)"))
     with settings(spark, {BROADCAST_BYTES: "1000"}):
-        lookup = Lookup.measure(table, ["key"], "count")
-        n_bytes, least_key = table.where(lookup.is_common()).agg(F.sum(row_bytes(table)), F.min("key")).first()
-        assert not lookup.fits() and n_bytes <= 1000 and least_key == 0
-        assert_same_rows(lookup.attach(rows, how), rows.join(table, "key", how))
+        measured = Lookup.measure(table, ["key"], "count")
+        n_bytes, least_key = table.where(measured.is_common()).agg(F.sum(row_bytes(table)), F.min("key")).first()
+        assert not measured.fits() and n_bytes <= 1000 and least_key == 0
+        assert_same_rows(measured.attach(rows, how), rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, how):
+    rows = skewed.withColumn("key", F.expr("if(id % 3 = 1, NULL, key)"))
+    table = spark.range(100).selectExpr("id % 50 AS key", "id AS other")
+    assert_same_rows(salted_join(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def test_words_that_a_large_model_lacks_overfill_no_partition(spark, odd_inputs, monkeypatch):
+    own_word = "translate(string(id), '0123456789', 'abcdefghij')"
+    posts = spark.range(3000).selectExpr("id AS post_id", f"concat('the trending ', {own_word}, ' 下雨') AS text")
+    model, stored = odd_inputs.model, []
+    expected = score_sentiment(posts, model).collect()
+    monkeypatch.setattr(lookup, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    with settings(spark, {**TIGHT_LIMITS, BROADCAST_BYTES: "1", "spark.sql.shuffle.partitions": "12"}):
+        joined = look_up_terms(model.preprocessing.terms(posts), model.log_ratios, model.preprocessing)
+        sizes = joined.where("term IS NOT NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert_same_rows(score_sentiment(posts, model), expected)
+    assert sum(size for _, size in sizes) == 9000 and max(size for _, size in sizes) < 9000 / 4
+    assert {table.count() for table in stored} == {3000}, "nothing is stored with more than a row per post"
+
+
+def test_two_nearly_equal_crowded_posts_form_their_story_without_their_pairs(spark):
+    texts = [("".join(f"#t{n:05}#" for n in range(first, first + 20_000)),) for first in (0, 1)]
+    found = stories(spark.createDataFrame(texts, "text string")).drop("hashtag").distinct()
+    assert_same_rows(found, [("t00000", 1, 1), ("t00001", 19_999, 2), ("t20000", 1, 1)])
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

@@ -8,6 +8,7 @@ from trendmood.operators.columns import with_column_once
 from trendmood.operators.components import connected_components
 from trendmood.operators.lookup import Lookup
 from trendmood.operators.naive_bayes import SentimentModel, score_sentiment
+from trendmood.operators.skew import salted_join
 from trendmood.workspace import materialize
 
 # A post with more hashtags than this is crowded. Hashtags are paired in tiles of this many by this many.
@@ -88,9 +89,9 @@ def _frequent_pairs(members: DataFrame, counts: Lookup, min_posts: int) -> DataF
     if not strays.isEmpty():
         pairs = materialize(pairs)
         partners = members.where(_is_crowded(min_posts)).selectExpr("set_id", "hashtag AS partner")
+        ends = pairs.selectExpr(*_PAIR, "stack(2, hashtag_a, hashtag_b, hashtag_b, hashtag_a) AS (hashtag, partner)")
         meetings = (
-            pairs.selectExpr(*_PAIR, "stack(2, hashtag_a, hashtag_b, hashtag_b, hashtag_a) AS (hashtag, partner)")
-            .join(strays, "hashtag")
+            salted_join(ends, strays, ["hashtag"])
             .join(partners, ["set_id", "partner"], "left_semi")
             .select(*_PAIR, "set_id", "set_posts")
             .distinct()
@@ -110,6 +111,18 @@ def tagged_together(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     return pairs.selectExpr(*_PAIR, "n_posts", "n_posts / (posts_a + posts_b - n_posts) AS jaccard")
 
 
+def _twins(members: DataFrame, min_posts: int) -> DataFrame:
+    """Each hashtag that is in enough of these posts to be paired, and the ``first`` that is in exactly the same."""
+    presence = members.groupBy("hashtag").agg(
+        F.sum("set_posts").alias("twin_posts"),
+        *(F.bit_xor(F.xxhash64(F.lit(half), "set_id")).alias(f"sets_{half}") for half in range(2)),
+    )
+    presence = materialize(presence.where(F.col("twin_posts") >= min_posts))
+    key = ["sets_0", "sets_1"]
+    firsts = presence.groupBy(key).agg(F.min("hashtag").alias("first"))
+    return materialize(salted_join(presence, firsts, key).drop(*key))
+
+
 def stories(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Each hashtag's ``story``: all hashtags reached through pairs of :func:`tagged_together`, named after the first.
 
@@ -125,8 +138,13 @@ def stories(posts: DataFrame, min_posts: int = 2) -> DataFrame:
         .agg(F.min("hashtag").alias("hub"), F.collect_list("hashtag").alias("tags"))
         .select("hub", F.explode("tags"))
     )
-    pairs = _frequent_pairs(members.where(~is_frequent), counts, min_posts).drop("n_posts")
-    roots = connected_components(spokes.union(pairs).hint("rebalance")).withColumnRenamed("node", "hashtag")
+    # Likewise, hashtags that always come together need one link each, and only the first of them is paired.
+    others = members.where(~is_frequent & (F.col("set_size") > 1))
+    twins = _twins(others, min_posts)
+    firsts = Lookup.measure(twins.where("hashtag = first").drop("first"), ["hashtag"], "twin_posts")
+    pairs = _frequent_pairs(firsts.attach(others), counts, min_posts).drop("n_posts")
+    links = spokes.union(twins.select("first", "hashtag")).union(pairs)
+    roots = connected_components(links.hint("rebalance")).withColumnRenamed("node", "hashtag")
 
     named = materialize(
         counts.table.join(roots, "hashtag", "left").selectExpr("hashtag", "tag_posts", "nvl(root, hashtag) AS story")

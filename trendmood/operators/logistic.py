@@ -1,22 +1,26 @@
 """Logistic regression on raw term counts, as a challenger whose scores are less extreme than Naive Bayes'."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.operators.evaluation import is_positive
 from trendmood.operators.lookup import Lookup
-from trendmood.operators.naive_bayes import collect_classes
+from trendmood.operators.naive_bayes import look_up_terms
 from trendmood.operators.preprocessing import Preprocessing
 from trendmood.workspace import materialize
 
 WEIGHTS_SCHEMA = "term string, frequency bigint, weight double"
 
+# Training ends when the vector of weights is provably this close to the best one.
+_WEIGHT_ERROR = 1e-3
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -31,15 +35,18 @@ class LogisticModel:
 def train_logistic(labeled: DataFrame, preprocessing: Preprocessing, penalty: float = 0.005) -> LogisticModel:
     """Minimize the mean log loss over rows of ``label, text`` plus ``penalty`` times the squared term weights.
 
-    The second label in ascending order is the positive one. MLlib broadcasts the weights in every iteration, so it
-    is given the most common terms that fit the broadcast limit, which normally means all. Any others get their
-    weights afterwards, in one more pass.
+    The second label in ascending order is the positive one. MLlib broadcasts the weights in every iteration, so the
+    terms that have features of their own are the most common ones that fit the broadcast limit, which normally means
+    all. The weights of the others stay in a table, as a combination of a few orthonormal directions, each of which
+    is one more feature. Their gradient becomes the next direction until it has vanished, so the limit decides how
+    the minimum is reached but not where it lies.
     """
     spark = labeled.sparkSession
-    documents = materialize(preprocessing.terms(labeled.select("label", "text")))
-    labels = [row.label for row in collect_classes(documents.select("label").distinct())]
+    documents = preprocessing.terms(labeled.select("label", "text"))
+    documents = materialize(documents.withColumn("row_id", F.monotonically_increasing_id()))
+    labels = [row.label for row in documents.select("label").distinct().orderBy("label").take(2)]
     positive_label = labels[1] if len(labels) > 1 else None
-    documents = documents.select("terms", is_positive(positive_label).cast("double").alias("label"))
+    documents = documents.withColumn("label", is_positive(positive_label).cast("double"))
 
     occurrences = preprocessing.remove_stopwords(documents.select(F.explode("terms").alias("term")))
     vocabulary = materialize(occurrences.groupBy("term").agg(F.count("*").alias("frequency")))
@@ -51,15 +58,29 @@ def train_logistic(labeled: DataFrame, preprocessing: Preprocessing, penalty: fl
 
     # A space is never a term. It is there because MLlib needs at least one feature.
     common = vocabulary.where(is_common).selectExpr("array(term) AS terms").union(spark.sql("SELECT array(' ')"))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(common)
-    terms, features, n_documents = vectorizer.vocabulary, vectorizer.transform(documents), documents.count()
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=2**31 - 1).fit(common)
+    terms, n_documents = vectorizer.vocabulary, documents.count()
+    features = vectorizer.transform(documents).selectExpr("*", "counts AS features")
     fitted = _fit(features, len(terms), n_documents, penalty)
 
-    solved = spark.createDataFrame(pa.table({"term": terms, "weight": fitted.coefficients.toArray()}))
-    weights = vocabulary.join(solved, "term")
-    if not measured.fits():
-        rare = _weights_from_residuals(fitted.transform(features), n_documents, penalty)
-        weights = weights.unionByName(vocabulary.where(~is_common).join(rare, "term"))
+    rare, along = vocabulary.where(~is_common), []
+    while not measured.fits():
+        gradient, norm = _gradient_across(rare, along, fitted.transform(features), n_documents)
+        if norm <= 2 * penalty * _WEIGHT_ERROR:
+            break
+        along.append(name := f"along_{len(along)}")
+        rare = gradient.withColumn(name, F.col("gradient") / norm).drop("gradient")
+        direction = Lookup.measure(rare.select("term", "frequency", name), ["term"], "frequency")
+        by_document = look_up_terms(documents.select("row_id", "terms"), direction, preprocessing).groupBy("row_id")
+        documents = materialize(documents.join(by_document.agg(F.expr(f"nvl(sum(tf * {name}), 0) {name}")), "row_id"))
+        assembler = VectorAssembler(inputCols=["counts", *along], outputCol="features")
+        features = assembler.transform(vectorizer.transform(documents))
+        fitted = _fit(features, len(terms) + len(along), n_documents, penalty)
+
+    coefficients = fitted.coefficients.toArray()
+    solved = spark.createDataFrame(pa.table({"term": terms, "weight": coefficients[: len(terms)]}))
+    combined = rare.select("term", "frequency", _combination(along, coefficients[len(terms) :]).alias("weight"))
+    weights = vocabulary.join(solved, "term").unionByName(combined)
     return LogisticModel(weights, preprocessing, fitted.intercept, positive_label)
 
 
@@ -80,23 +101,26 @@ def _fit(features: DataFrame, n_features: int, n_documents: int, penalty: float)
     return solver.fit(features.selectExpr("features", "label", "1D AS weight").union(ballast))
 
 
-def _weights_from_residuals(predicted: DataFrame, n_documents: int, penalty: float) -> DataFrame:
-    """Each ``term``'s ``weight`` at which its gradient is zero, taking the fitted predictions as fixed.
+def _combination(columns: Sequence[str], factors: Sequence[float]) -> Column:
+    return sum((F.col(name) * float(factor) for name, factor in zip(columns, factors)), F.lit(0.0))
 
-    That is accurate for very rare terms, whose weights the penalty keeps too small to move a prediction noticeably.
-    """
-    residuals = predicted.withColumn("residual", F.col("label") - vector_to_array(F.col("probability"))[1])
-    return (
-        residuals.select("residual", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg((F.sum("residual") / (2 * penalty * n_documents)).alias("weight"))
-    )
+
+def _gradient_across(
+    rare: DataFrame, along: list[str], predicted: DataFrame, n_documents: int
+) -> tuple[DataFrame, float]:
+    """Add the part of the loss's ``gradient`` that lies across the directions ``along``, and give its length."""
+    residuals = predicted.withColumn("residual", vector_to_array(F.col("probability"))[1] - F.col("label"))
+    by_term = residuals.select("residual", F.explode("terms").alias("term")).groupBy("term")
+    rare = materialize(rare.join(by_term.agg((F.sum("residual") / n_documents).alias("gradient")), "term"))
+    shares = rare.agg(*(F.sum(F.col("gradient") * F.col(name)) for name in along)).first() if along else []
+    across = rare.withColumn("gradient", F.col("gradient") - _combination(along, shares))
+    return across, across.agg(F.expr("sqrt(sum(gradient * gradient))")).first()[0] or 0.0
 
 
 def score_logistic(texts: DataFrame, model: LogisticModel) -> DataFrame:
     """Replace non-null ``text`` with ``score``, ignoring unknown terms. The other columns must identify a row."""
     key = texts.drop("text").columns
-    occurrences = model.preprocessing.terms(texts).select(*key, F.explode_outer("terms").alias("term"))
-    weighted = Lookup.measure(model.weights, ["term"], "frequency").attach(occurrences, "left")
-    margin = F.coalesce(F.sum("weight"), F.lit(0.0)) + model.intercept
+    weights = Lookup.measure(model.weights, ["term"], "frequency")
+    weighted = look_up_terms(model.preprocessing.terms(texts), weights, model.preprocessing)
+    margin = F.expr("nvl(sum(tf * weight), 0)") + model.intercept
     return weighted.groupBy(key).agg((1 / (1 + F.exp(-margin))).alias("score"))

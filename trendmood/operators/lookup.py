@@ -1,12 +1,13 @@
 """Joining many rows with skewed keys to a table that has one row per key and may be of any size."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood import settings
-from trendmood.operators.skew import row_bytes
+from trendmood.operators.skew import row_bytes, salted_join
 from trendmood.workspace import materialize
 
 
@@ -49,20 +50,24 @@ class Lookup:
         share = F.col(self.frequency) / self.total_frequency
         return row_bytes(self.table) <= share * settings.broadcast_bytes(self.table.sparkSession)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table's columns to ``rows``, as an ``inner`` or ``left`` join.
+    def attach(
+        self, rows: DataFrame, how: str = "inner", expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Join the table's columns to ``expand(rows)``, as an ``inner`` or ``left`` join.
 
         A table within the broadcast limit is broadcast. Of a larger one only the common keys are, and just the
-        rows with rare keys are shuffled, so no task receives a hot key.
+        other rows are shuffled. A key may be hot among those although the table lacks it or holds it for rare, so
+        that join is salted. It reads ``rows`` several times, which are therefore stored, but not what ``expand``
+        makes of them, such as a row for each term of a text.
         """
         if self.fits():
-            return rows.join(F.broadcast(self.table), self.key, how)
+            return expand(rows).join(F.broadcast(self.table), self.key, how)
 
-        is_common = self.is_common()
-        probed = materialize(rows).join(F.broadcast(self.table.where(is_common)), self.key, "left")
+        is_common, rows = self.is_common(), expand(materialize(rows))
+        probed = rows.join(F.broadcast(self.table.where(is_common)), self.key, "left")
         is_found = F.col(self.frequency).isNotNull()
         may_be_rare = ~is_found
         for name in self.key:
             may_be_rare &= F.col(name).isNotNull()
-        rare = probed.where(may_be_rare).select(rows.columns).join(self.table.where(~is_common), self.key, how)
+        rare = salted_join(probed.where(may_be_rare).select(rows.columns), self.table.where(~is_common), self.key, how)
         return probed.where(~may_be_rare if how == "left" else is_found).unionByName(rare)

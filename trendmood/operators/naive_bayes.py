@@ -5,8 +5,9 @@ the whole model in one process and smooths the priors.) The model is that of McC
 Event Models for Naive Bayes Text Classification", 1998.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -14,16 +15,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trendmood.functions.text import split_tokens
 from trendmood.operators.lookup import Lookup
 from trendmood.operators.preprocessing import Preprocessing
+from trendmood.operators.segmenter import Segmenter
 from trendmood.operators.skew import ENTRY_BYTES, FIELD_BYTES
 from trendmood.workspace import materialize
 
 # One row per term with its occurrences by label. The row whose term is null counts the documents.
 COUNTS_SCHEMA = "term string, counts map<int, double>"
 
-# Classes become columns. More labels than this mean that the label field holds something else, such as ids.
-MAX_CLASSES = 1000
+# Up to this many classes are scored in a column each, which is fastest. More are scored in a row each.
+COLUMN_CLASSES = 16
 
 # Classes whose log probabilities are this close are tied, and the lowest label is predicted.
 TIE = 1e-9
@@ -58,8 +61,10 @@ class SentimentModel:
     def positive_label(self) -> int | None:
         return self.classes[1].label if len(self.classes) > 1 else None
 
-    def prior(self, totals: ClassTotals) -> float:
-        return totals.n_docs / sum(other.n_docs for other in self.classes)
+    def class_array(self) -> Column:
+        """``classes`` as a constant array of structs."""
+        written = json.dumps([totals._asdict() for totals in self.classes])
+        return F.from_json(F.lit(written), "array<struct<label: int, n_docs: double, n_terms: double>>")
 
     def likelihood(self, totals: ClassTotals) -> Column:
         """The smoothed probability of a term in a class, as an expression over the counts table."""
@@ -85,14 +90,24 @@ class SentimentModel:
         """The vocabulary with a column ``ratio_<index>`` for every class but the first."""
         return self.lookup(**{f"ratio_{index}": self.log_ratio(index) for index in range(1, len(self.classes))})
 
+    @cached_property
+    def gains(self) -> Lookup:
+        """The vocabulary with ``gains``: by label, the log of how much likelier a term is than an unseen one."""
+        gains = F.transform_values("counts", lambda _, n: F.log1p(n / self.alpha))
+        table = self.vocabulary().select("term", total_count().alias("frequency"), gains.alias("gains"))
+        return Lookup.measure(table, ["term"], "frequency")
+
     def parameters(self) -> DataFrame:
         """``term, label, n, likelihood, prior`` for every term and class, zero counts included."""
-        per_class = [
-            F.struct(F.lit(totals.label), count_in(totals.label), self.likelihood(totals), F.lit(self.prior(totals)))
-            for totals in self.classes
-        ]
-        layout = "array<struct<label: int, n: bigint, likelihood: double, prior: double>>"
-        return self.vocabulary().select("term", F.inline(F.array(*per_class).cast(layout)))
+        n = F.expr("nvl(counts[label], 0D)")
+        by_class = self.vocabulary().select("*", F.inline(self.class_array()))
+        return by_class.select(
+            "term",
+            "label",
+            n.cast("bigint").alias("n"),
+            ((n + self.alpha) / (F.col("n_terms") + self.alpha * self.vocabulary_size)).alias("likelihood"),
+            (F.col("n_docs") / sum(totals.n_docs for totals in self.classes)).alias("prior"),
+        )
 
 
 def count_in(label: int) -> Column:
@@ -107,10 +122,7 @@ def total_count() -> Column:
 
 def collect_classes(per_label: DataFrame) -> list[Row]:
     """Collect a table with one row per ``label``, in ascending order."""
-    rows = per_label.orderBy("label").take(MAX_CLASSES + 1)
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"Found more than {MAX_CLASSES} labels; the lines must have the form id,label,text.")
-    return rows
+    return sorted(per_label.collect(), key=lambda row: row.label)
 
 
 def count_terms(labeled_terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -160,6 +172,18 @@ def train_naive_bayes(labeled: DataFrame, preprocessing: Preprocessing, alpha: f
     return model_from_counts(gather_labels(_training_counts(labeled, preprocessing)), preprocessing, alpha)
 
 
+def pretrained_model(words: DataFrame, segmenter: Segmenter | None) -> SentimentModel:
+    """A model that was trained elsewhere, from each ``word``'s counts ``n_negative`` and ``n_positive``.
+
+    Its two classes are equally likely beforehand, and its terms are the tokens of a text as written. Null and
+    negative counts are 0, and those of a repeated word add up.
+    """
+    counts = "map(0, sum(greatest(double(n_negative), 0)), 1, sum(greatest(double(n_positive), 0))) AS counts"
+    by_term = words.where("word IS NOT NULL").groupBy(F.col("word").alias("term")).agg(F.expr(counts))
+    documents = words.sparkSession.sql("SELECT string(NULL), map(0, 1D, 1, 1D)")
+    return model_from_counts(by_term.union(documents), Preprocessing(segmenter, clean=False, tokenizer=split_tokens))
+
+
 def update_naive_bayes(model: SentimentModel, labeled: DataFrame) -> SentimentModel:
     """The model that training on the earlier rows and ``labeled`` together would give."""
     earlier = model.counts.selectExpr("term", "explode(counts) AS (label, n)")
@@ -175,10 +199,60 @@ def label_array(labels: Sequence[int]) -> Column:
 
 def most_probable(labels: Sequence[int], log_weights: Column) -> Column:
     """Of the ascending ``labels``, the first whose log weight ties with the greatest. Null rules a label out."""
-    is_top = F.transform(log_weights, lambda weight: weight >= F.array_max(log_weights) - TIE)
+    is_top = _against_greatest(log_weights, lambda difference: difference >= -TIE)
     return F.get(label_array(labels), F.array_position(is_top, True).cast("int") - 1)
 
 
+def _against_greatest(values: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of each value less the greatest. The one-element array lets all values share one search for that."""
+    greatest = F.array(F.array_max(values))
+    return F.transform(greatest, lambda top: F.transform(values, lambda value: function(value - top)))[0]
+
+
+def look_up_terms(documents: DataFrame, table: Lookup, preprocessing: Preprocessing) -> DataFrame:
+    """Replace ``terms`` with rows of ``term``, its occurrences ``tf`` and the table's columns. No document is lost.
+
+    Where terms have to be shuffled, each goes only once per document and stop words do not go at all.
+    """
+
+    def occurrences(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("term", F.explode_outer("terms")).drop("terms").withColumn("tf", F.lit(1))
+
+    return table.attach(documents, "left", occurrences if table.fits() else preprocessing.count_within_rows)
+
+
+def _log_odds_in_columns(documents: DataFrame, key: list[str], model: SentimentModel) -> DataFrame:
+    """Log odds against the first class stay small where the log probabilities of a long text would lose digits."""
+    log_odds = ", ".join(
+        f"{math.log(totals.n_docs / model.classes[0].n_docs)!r}D + nvl(sum(tf * ratio_{index}), 0)" if index else "0D"
+        for index, totals in enumerate(model.classes)
+    )
+    by_document = look_up_terms(documents, model.log_ratios, model.preprocessing).groupBy(key)
+    return by_document.agg(F.expr(f"if(max(has_text), CAST(array({log_odds}) AS array<double>), NULL) AS log_odds"))
+
+
+def _log_odds_in_rows(documents: DataFrame, key: list[str], model: SentimentModel) -> DataFrame:
+    """Every known term counts as unseen in every class, and gets a row only for the classes that have seen it."""
+
+    def log_odds(_: Column, totals: Column, gain: Column) -> Column:
+        unseen = F.col("n_known") * F.ln(totals["n_terms"] / model.alpha + max(model.vocabulary_size, 1))
+        return F.ln(totals["n_docs"]) + F.coalesce(gain, F.lit(0.0)) - unseen
+
+    classes = F.map_from_arrays(label_array(model.labels), model.class_array())
+    return (
+        look_up_terms(documents, model.gains, model.preprocessing)
+        .selectExpr(*key, "has_text", "tf", "posexplode_outer(gains) AS (_position, _class, _gain)")
+        .groupBy(*key, "has_text", "_class")
+        .agg(F.expr("sum(tf * _gain) AS _gain"), F.expr("sum(if(_position = 0, tf, 0)) AS n_known"))
+        .groupBy(*key, "has_text")
+        .agg(
+            F.expr("map_from_entries(collect_list(if(_class IS NULL, NULL, (_class, _gain)))) AS gains"),
+            F.sum("n_known").alias("n_known"),
+        )
+        .withColumn("log_odds", F.when(F.col("has_text"), F.map_values(F.map_zip_with(classes, "gains", log_odds))))
+    )
+
+
 def classify_terms(documents: DataFrame, model: SentimentModel) -> DataFrame:
     """Replace ``terms`` with ``probabilities`` (one per class), ``score`` and ``predicted_label``.
 
@@ -186,19 +260,12 @@ def classify_terms(documents: DataFrame, model: SentimentModel) -> DataFrame:
     priors; null terms give nulls. The sums are formed before the shuffle, which moves one narrow row per document.
     """
     key = documents.drop("terms").columns
-    occurrences = documents.withColumn("has_text", F.isnotnull("terms")).withColumn("term", F.explode_outer("terms"))
-    # Log odds against the first class stay small where the log probabilities of a long text would lose digits.
-    log_odds = ", ".join(
-        f"{math.log(totals.n_docs / model.classes[0].n_docs)!r}D + nvl(sum(ratio_{index}), 0)" if index else "0D"
-        for index, totals in enumerate(model.classes)
-    )
+    log_odds = _log_odds_in_columns if len(model.classes) <= COLUMN_CLASSES else _log_odds_in_rows
     probabilities = """aggregate(weights, 0D, (total, weight) -> total + weight,
                                  total -> transform(weights, weight -> weight / total))"""
     return (
-        model.log_ratios.attach(occurrences.drop("terms"), "left")
-        .groupBy(key)
-        .agg(F.expr(f"if(max(has_text), CAST(array({log_odds}) AS array<double>), NULL) AS log_odds"))
-        .withColumn("weights", F.expr("transform(log_odds, odds -> exp(odds - array_max(log_odds)))"))
+        log_odds(documents.withColumn("has_text", F.isnotnull("terms")), key, model)
+        .withColumn("weights", _against_greatest(F.col("log_odds"), F.exp))
         .withColumn("probabilities", F.expr(probabilities))
         .select(
             *key,

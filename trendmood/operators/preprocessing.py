@@ -66,8 +66,12 @@ class Preprocessing:
             return rows
         return rows.join(self.stopwords.selectExpr("word AS term"), "term", "left_anti").select(rows.columns)
 
-    def term_counts(self, rows: DataFrame, keep_rows: bool = False) -> DataFrame:
-        """One row per text and distinct ``term`` that is not a stop word, with its occurrences in ``tf``.
+    def term_counts(self, rows: DataFrame) -> DataFrame:
+        """One row per text and distinct ``term`` that is not a stop word, with its occurrences in ``tf``."""
+        return self.count_within_rows(self.terms(rows), keep_rows=False)
+
+    def count_within_rows(self, documents: DataFrame, keep_rows: bool = True) -> DataFrame:
+        """:meth:`term_counts` for rows that have their ``terms`` already.
 
         The terms are counted inside each row, so nothing is shuffled. With ``keep_rows``, every text also gives a
         row with a null term and count, so that texts without terms survive an aggregation.
@@ -75,11 +79,11 @@ class Preprocessing:
         # Where each run of equal terms starts in the sorted array. The last bound is the array's end.
         bounds = "filter(sequence(0, size(sorted)), i -> NOT get(sorted, i) <=> get(sorted, i - 1))"
         counted = (
-            self._derive(rows, "sorted", lambda spaced: F.sort_array(self.terms_of(spaced)))
+            with_column_once(documents, "sorted", F.sort_array("terms"))
             .withColumn("bounds", F.expr(bounds))
             .selectExpr("*", "posexplode_outer(bounds) AS (run, start)")
             .select(
-                *rows.drop("text").columns,
+                *documents.drop("terms").columns,
                 F.expr("get(sorted, start) AS term"),
                 F.expr("bigint(get(bounds, run + 1) - start) AS tf"),
             )

@@ -76,14 +76,17 @@ class Segmenter:
         from_each_position = F.regexp_extract_all(column, F.lit(f"(?=({HAN}{{1,{self._size.longest}}}))"), 1)
         keyed = rows.withColumn("_digest", F.sha2(column, 256))
         texts = materialize(keyed.groupBy("_digest", column).agg(F.count("*").alias("_copies")))
-        candidates = (
-            texts.select("_digest", F.explode(F.array_distinct(from_each_position)).alias("ahead"))
-            .selectExpr("*", "explode(sequence(1, length(ahead))) AS n_characters")
-            .selectExpr("_digest", "left(ahead, n_characters) AS word")
-        )
+
+        def substrings(stored: DataFrame) -> DataFrame:
+            return (
+                stored.select("_digest", F.explode(F.array_distinct(from_each_position)).alias("ahead"))
+                .selectExpr("*", "explode(sequence(1, length(ahead))) AS n_characters")
+                .selectExpr("_digest", "left(ahead, n_characters) AS word")
+            )
+
         found = (
             Lookup(self.frequencies(), ["word"], "freq", self._size.n_bytes, total)
-            .attach(candidates)
+            .attach(texts, expand=substrings)
             .groupBy("_digest")
             .agg(F.collect_set(F.struct("word", "freq")).alias("entries"))
         )

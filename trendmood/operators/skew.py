@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from trendmood import settings
 
@@ -16,16 +16,23 @@ MIN_SPLIT_ROWS = 100
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The bytes that a row of strings and numbers takes in a broadcast."""
-    size = F.lit(ENTRY_BYTES + FIELD_BYTES * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    """The bytes that a row of strings, numbers, maps of numbers and structs of these takes in a broadcast."""
+
+    def field_bytes(value: Column, data_type: DataType) -> Column | int:
+        if isinstance(data_type, StringType):
+            return FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+        if isinstance(data_type, MapType):
+            return FIELD_BYTES + 2 * FIELD_BYTES * F.greatest(F.size(value), F.lit(0))
+        if isinstance(data_type, StructType):
+            return 2 * FIELD_BYTES + sum(field_bytes(value[field.name], field.dataType) for field in data_type)
+        return FIELD_BYTES
+
+    sizes = (field_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return sum(sizes, F.lit(ENTRY_BYTES).cast("bigint"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored table of strings and numbers is within the broadcast limit."""
+    """Measure whether a stored table is within the broadcast limit."""
     return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= settings.broadcast_bytes(table.sparkSession)
 
 

@@ -1,9 +1,11 @@
 """Grouping topics into broad themes by the words of their posts."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.scores import comparable
@@ -12,16 +14,21 @@ from trendmood.operators.naive_bayes import SentimentModel, classify_terms
 from trendmood.operators.ordered import top_rows
 from trendmood.operators.posts import with_topic_and_text
 from trendmood.operators.preprocessing import Preprocessing
+from trendmood.operators.skew import salted_join
 from trendmood.workspace import cached, materialize
 
 # The theme of the topics that have too little in common with any other to be placed.
 NO_THEME = -1
 
+# Terms are hashed to this many features, which fixes the size of the cluster centres that MLlib broadcasts.
+_N_FEATURES = 2**14
+_TITLES_PER_TASK = 20_000
+
 
-def topic_keywords(documents: DataFrame, preprocessing: Preprocessing, k: int = 50) -> DataFrame:
-    """For rows of ``title, terms``, the ``k`` terms that each title's posts use most above their overall rate.
+def topic_keywords(documents: DataFrame, preprocessing: Preprocessing) -> DataFrame:
+    """For rows of ``title, terms``, all terms that each title's posts use above their overall rate.
 
-    The excess is measured in standard deviations, damped so that one use of a rare term counts for little. Terms
+    ``surprise`` is the excess in standard deviations, damped so that one use of a rare term counts for little. Terms
     that no other title uses, such as its own name, say nothing about its theme and are left out.
     """
     uses = documents.selectExpr("title", "explode(array_distinct(terms)) AS term")
@@ -36,7 +43,7 @@ def topic_keywords(documents: DataFrame, preprocessing: Preprocessing, k: int =
         .where("n > expected AND term_n > n")
     )
     surprise = comparable(F.expr("(n - expected) / sqrt(expected + 1)"))
-    return top_rows(excess, k, ["title"], [surprise.desc(), "term"]).select("title", "term")
+    return excess.select("title", "term", surprise.alias("surprise"))
 
 
 def _join_similar(centres: np.ndarray, sizes: np.ndarray, max_themes: int, min_similarity: float) -> list[int]:
@@ -56,26 +63,28 @@ def _join_similar(centres: np.ndarray, sizes: np.ndarray, max_themes: int, min_s
     return np.argsort(by_size)[themes].tolist()
 
 
-def cluster_topics(
-    keywords: DataFrame, max_themes: int, min_similarity: float = 0.2, n_markers: int = 2000
-) -> DataFrame:
-    """``title, theme`` from the cosine between keyword sets, for the titles that share a keyword with others.
+def _weight() -> Column:
+    """A keyword's weight, as a whole number that favours clear excesses without letting one term decide alone."""
+    return F.ceil(2 * F.log1p("surprise") ** 2)
+
 
-    Only shared keywords can relate topics, so the features are the ``n_markers`` most widely shared. That also fixes
-    the size of the cluster centres, which MLlib broadcasts. K-means tends to lump some themes together and to split
-    others, so it is asked for more clusters than there may be themes, and similar ones are then joined.
+def cluster_topics(keywords: DataFrame, max_themes: int, min_similarity: float = 0.2) -> DataFrame:
+    """``title, theme`` from the cosine between the hashed weights of all keywords, for the titles that have any.
+
+    K-means tends to lump some themes together and to split others, so it is asked for more clusters than there may
+    be themes, and similar ones are then joined.
     """
-    keywords = keywords.select("title", F.xxhash64("term").alias("marker"))
-    markers = keywords.groupBy("marker").count().where("count > 1").orderBy(F.desc("count"), "marker").limit(n_markers)
-    # The same partitions in the same order make the seeded clustering repeatable.
+    n_tasks = math.ceil((keywords.select("title").distinct().count() + 1) / _TITLES_PER_TASK)
+    # The same partitions in the same order make the seeded clustering repeatable on any cluster.
     sets = (
-        keywords.join(F.broadcast(markers), "marker")
-        .repartition(keywords.sparkSession.sparkContext.defaultParallelism, "title")
+        keywords.groupBy("title", F.pmod(F.xxhash64("term"), F.lit(16 * _N_FEATURES)).alias("marker"))
+        .agg(F.max(_weight()).cast("int").alias("weight"))
+        .repartition(n_tasks, "title")
         .groupBy("title")
-        .agg(F.collect_list("marker").alias("markers"))
+        .agg(F.flatten(F.collect_list(F.array_repeat("marker", "weight"))).alias("markers"))
         .sortWithinPartitions("title")
     )
-    hashing = HashingTF(inputCol="markers", outputCol="features", numFeatures=4 * n_markers, binary=True)
+    hashing = HashingTF(inputCol="markers", outputCol="features", numFeatures=_N_FEATURES)
     with cached(hashing.transform(sets)) as vectors:
         if vectors.isEmpty():
             return sets.select("title", F.lit(NO_THEME).alias("theme"))
@@ -87,7 +96,7 @@ def cluster_topics(
 
 
 def sentiment_by_theme(posts: DataFrame, model: SentimentModel, max_themes: int = 20, n_terms: int = 8) -> DataFrame:
-    """One row per title with its own figures, its ``theme``, and that theme's figures and commonest keywords."""
+    """One row per title with its own figures, its ``theme``, and that theme's figures and strongest keywords."""
     documents = materialize(model.preprocessing.terms(with_topic_and_text(posts)))
     topics = (
         classify_terms(documents, model)
@@ -98,10 +107,12 @@ def sentiment_by_theme(posts: DataFrame, model: SentimentModel, max_themes: int
     assigned = cluster_topics(keywords, max_themes)
     themed = materialize(topics.join(assigned, "title", "left").fillna(NO_THEME, "theme"))
 
-    theme_keywords = keywords.join(assigned, "title").groupBy("theme", "term").count()
-    commonest = top_rows(theme_keywords, n_terms, ["theme"], [F.desc("count"), "term"])
+    theme_keywords = (
+        salted_join(keywords, assigned, ["title"]).groupBy("theme", "term").agg(F.sum(_weight()).alias("weight"))
+    )
+    strongest = top_rows(theme_keywords, n_terms, ["theme"], [F.desc("weight"), "term"])
     themes = (
-        themed.unionByName(commonest, allowMissingColumns=True)
+        themed.unionByName(strongest, allowMissingColumns=True)
         .groupBy("theme")
         .agg(
             F.expr("sort_array(collect_list(if(term IS NULL, NULL, struct(place, term)))).term AS theme_terms"),
