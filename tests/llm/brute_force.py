@@ -144,7 +144,7 @@ def source_targets(sizes: dict, weights: dict, total_share: float, max_repeats:
     while open_sources := [source for source in sizes if source not in targets and weights[source]]:
         level = remaining / sum(weights[source] for source in open_sources)
         over = [source for source in open_sources if weights[source] * level > max_repeats * sizes[source]]
-        targets |= {source: min(weights[source] * level, max_repeats * sizes[source]) for source in over or open_sources}
+        targets |= {own: min(weights[own] * level, max_repeats * sizes[own]) for own in over or open_sources}
         remaining -= sum(targets[source] for source in over)
     return {source: float(targets.get(source, 0)) for source in sizes}
 

@@ -66,7 +66,7 @@ class Mix:
         keyed = self.docs.select(_content().alias("content"), *carried.hidden)
         if not self.sizes.groupBy("content").count().where("count > 1").isEmpty():
             keyed = keyed.dropDuplicates(["content"])
-        placements = materialize(self.placements)
+        placements = materialize(self.placements.drop("row_id"))
         if fits_broadcast(placements):
             taken = keyed.join(F.broadcast(placements), "content")
         else:
@@ -122,7 +122,7 @@ def plan_mix(
     block_words = max(block_words, math.ceil(budget / MAX_BLOCKS))
     sources = _with_targets(sources, budget, max_repeats).withColumn("stream_words", F.round("target").cast("bigint"))
 
-    if fits_broadcast(sources.selectExpr("*", "origin.name")):
+    if fits_broadcast(sources):
         sizes = ordered.join(F.broadcast(sources), "origin")
     else:
         sizes = salted_join(ordered, sources, ["origin"])

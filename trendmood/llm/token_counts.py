@@ -45,7 +45,7 @@ class WholeTokens:
         if any(re.search(f"[^{SPACE_SIGN}]{SPACE_SIGN}", piece) for piece in pieces) or SPACE_SIGN not in pieces:
             raise ValueError(f"The tokens of {name} do not end at spaces.")
 
-        strings = {token: piece.replace(SPACE_SIGN, " ") for token, piece in enumerate(pieces) if piece[0] == SPACE_SIGN}
+        strings = {token: own.replace(SPACE_SIGN, " ") for token, own in enumerate(pieces) if own[0] == SPACE_SIGN}
         alone = _encode_pre_tokens(processor, list(strings.values()))
         return cls(model, tuple(string for (token, string), ids in zip(strings.items(), alone) if ids == [token]))
 

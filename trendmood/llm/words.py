@@ -59,9 +59,15 @@ class WordIndex:
     def number(self, words: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
         """Each word's slot, the first new slot, and the words of the new slots. A full index starts again at 0."""
         first_new = len(self._known) if self._known.nbytes <= INDEX_BYTES else 0
-        coded = pa.concat_arrays([self._known[:first_new].cast(words.type), words]).dictionary_encode()
-        self._known = coded.dictionary
-        return coded.indices.to_numpy()[first_new:], first_new, self._known[first_new:]
+        known, coded = self._known[:first_new].cast(words.type), words.dictionary_encode()
+        # The known words are looked up among the given ones, whose hash table is by far the smaller.
+        places = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1, np.int32)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = first_new + np.arange(len(new_words))
+        self._known = pa.concat_arrays([known, new_words])
+        return slots[coded.indices.to_numpy()], first_new, new_words
 
 
 class WordIds:
