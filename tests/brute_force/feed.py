@@ -209,3 +209,26 @@ def result_chart_series(t):
     for file in t["result_files"]:
         bars = sorted(filter(None, _result_lines(file)), key=lambda line: (line[3] is None, -(line[3] or 0), line[2]))
         yield file.export_id, [bar[2] for bar in bars], [label(bar[3]) for bar in bars]
+
+
+def explain_mood_change(t):
+    days = sorted(grouped(scores(t), lambda row: utc(row.record_ts).date()).items())
+    for (_, before), (day, now) in zip(days, days[1:]):
+        earlier, current = (grouped(rows, lambda row: row.title, lambda row: row.score) for rows in (before, now))
+        earlier_mood, mood = figures(before)[1], figures(now)[1]
+        for title in {*earlier, *current}:
+            part, previous_part = len(current[title]) / len(now), len(earlier[title]) / len(before)
+            tone, previous = mean(current[title] or earlier[title]), mean(earlier[title] or current[title])
+            effects = part * (tone - previous), (part - previous_part) * (previous - earlier_mood), mood - earlier_mood
+            means = mean(current[title]), mean(earlier[title])
+            yield day, title, part, previous_part, *means, *(own * (abs(own) >= 1e-12) for own in effects)
+
+
+def expire_score_history(t):
+    def place(row):
+        age = (datetime(2024, 3, 18).date() - utc(row.record_ts).date()).days
+        tier, length = ("raw", 1) if age < 2 else ("hour", 3600 * SECOND) if age < 7 else ("day", 86400 * SECOND)
+        return tier, row.record_ts // length * length, row.title, row.record_id if tier == "raw" else None
+
+    for key, group in grouped(set(scores(t)), place).items():
+        yield min(row.record_id for row in group), *key[:3], *figures(group)

@@ -1,10 +1,15 @@
 import itertools
+import math
 import re
 from collections import Counter
+from functools import cache
+from types import SimpleNamespace
 
-from tests.brute_force.model import Bayes, documents, score, trained
+import numpy as np
+
+from tests.brute_force.model import Bayes, documents, letter_pairs, predict_test_labels, score, trained
 from tests.brute_force.tables import SECOND, grouped, mean
-from tests.brute_force.text import readable_posts, sentences, terms
+from tests.brute_force.text import clean, labeled, lexicon_freqs, readable_posts, sentences, stop_list, terms, tokenizer
 
 
 def by_title(t):
@@ -116,3 +121,64 @@ def stream_score_posts(t):
     for title, posts in by_title(t).items():
         for start, group in grouped(posts, lambda post: post.seen_at - post.seen_at % (600 * SECOND)).items():
             yield start, title, len(group), mean(score(t, post.text) for post in group)
+
+
+def pretrained_sentence_sentiment(t):
+    entries = [(row.word, row.n_negative, row.n_positive) for row in t["pretrained_words"]]
+    model = Bayes([(label, {word: max(counts[label] or 0, 0)}, 1) for word, *counts in entries for label in (0, 1)])
+    for post in t["posts"]:
+        scores = [model.score(Counter(tokenizer(t)(sentence))) for sentence in sentences(post.text)]
+        yield post.post_id, len(scores), mean(scores) if scores or post.text is None else 0.5
+
+
+def calibrate_topic_sentiment(t):
+    lines = [(round(value, 9), label == trained(t).positive) for _, label, _, value in predict_test_labels(t)]
+    levels = sorted({value for value, _ in lines})
+
+    @cache
+    def positive_share(low, high):
+        return mean(target for value, target in lines if low <= value <= high)
+
+    pools = []
+    for level in levels:
+        pools.append((level, level))
+        while len(pools) > 1 and positive_share(*pools[-2]) > positive_share(*pools[-1]):
+            pools[-2:] = [(pools[-2][0], level)]
+    curve = [positive_share(low, high) for low, high in pools for level in levels if low <= level <= high]
+    for title, group in by_title(t).items():
+        raw = [score(t, post.text) for post in group]
+        yield title, len(raw), mean(raw), mean(float(np.interp(round(value, 9), levels, curve)) for value in raw)
+
+
+def retrain_with_new_words(t):
+    def is_loose(token):
+        return len(token) == 1 and "\u4e00" <= token <= "\u9fff" and token != "不" and token not in stop_list(t)
+
+    texts = {post.text for post in readable_posts(t)} | {line[2] for line in labeled(t, "train_lines")}
+    stretches = (itertools.groupby(tokenizer(t)(part), is_loose) for text in texts for part in clean(text).split())
+    runs = Counter("".join(run) for stretch in stretches for loose, run in stretch if loose)
+    uses, listed = Counter("".join(runs.elements())), lexicon_freqs(t)
+    n_loose = uses.total()
+    new = {
+        run: n
+        for run, n in runs.items()
+        if len(run) > 1 and run not in listed and n >= max(5, 10 * n_loose * math.prod(uses[c] / n_loose for c in run))
+    }
+
+    class Extended(type(t)):
+        def __getitem__(self, name):
+            return t[name] + [SimpleNamespace(word=word, freq=n) for word, n in new.items() if name == "lexicon"]
+
+    extended = Extended(t.folder)
+    for post in t["posts"]:
+        used = None if post.text is None else [token for token in tokenizer(extended)(clean(post.text)) if token in new]
+        yield post.post_id, used, score(extended, post.text)
+
+
+def stream_shadow_scoring(t):
+    shadow = Bayes([(label, letter_pairs(text), 1) for _, label, text in labeled(t, "train_lines")])
+    for post in readable_posts(t):
+        both = (trained(t), terms(t, post.text)), (shadow, letter_pairs(post.text))
+        for label in shadow.labels:
+            probabilities = [model.probabilities(counts)[label] for model, counts in both]
+            yield post.post_id, label, *probabilities, *(model.predict(counts) for model, counts in both)

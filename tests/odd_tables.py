@@ -126,6 +126,7 @@ def _posts(rng: random.Random) -> list[tuple]:
     wide = ["".join(f"#w{n}#" for n in range(first, 140 + first)) for first in (0, 8)]
     wide += ["#w0##w1#", "#w2##w20##w147#", "#w30##w31#"]
     texts += texts[:5] * 4 + chain + wide + ["#晴##一对##另一#"] * 2 + ODD_TEXTS
+    texts += [f"{n}乌拉圭的今天鲲鹏不鲲鹏 乌 拉\u200b圭" for n in range(5)] + ["魑魅魍魉"] * 6
     return [
         (post_id, rng.choice([*_TITLES, None]), at(rng.choice([0, 29.999999, 30, 630, 9000, _DAY, 3 * _DAY])), text)
         for post_id, text in enumerate(texts, start=-3)
@@ -230,6 +231,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     odd_lines = ["", "1", "1,1", "1,,x", "1,1.0,x", "1,x,y", "1,１,x", "1,2147483648,x", "1,1\x1f,x", ",1,"]
     odd_lines += ["1, +1\u3000,好", '"1,01,"好,坏",', "1,-0,坏", "1,000000000001,好"]
     odd_lines += [f"9,{n % 2},{text}" for n, text in enumerate(ODD_TEXTS[1:-2])]
+    pretrained = [("好", 1, 9), ("好", 2, None), ("坏", 8, -3), ("good", 0, 4), ("GREAT", 1, 2), ("great", 9, 0)]
+    pretrained += [(" 不", 5, 1), ("😀", 0, 7), ("@", 3, 1), ("的", None, None), ("不好", 50, 0)]
     boards = _boards(rng)
     return {
         "lexicon": lexicon,
@@ -241,4 +244,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "search_pages": _searches(rng, boards),
         "score_records": _records(rng),
         "result_files": _result_files(),
+        "pretrained_words": [(entry_id, *entry) for entry_id, entry in enumerate(pretrained)],
     }

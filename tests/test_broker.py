@@ -1,6 +1,7 @@
 """Publishing to and reading from a broker, with a folder standing in for Kafka."""
 
 import pickle
+import time
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,7 +11,10 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourc
 
 from tests.helpers import assert_same_rows
 from trendmood.operators.messages import encode_messages
-from trendmood.sources.feed import MessageSink, Subscription, read_score_stream
+from trendmood.operators.windows import as_means, window_sums
+from trendmood.sources import folders
+from trendmood.sources.feed import MessageSink, Subscription, project_envelope, read_score_stream
+from trendmood.streaming import windows
 from trendmood.streaming.archive import read_archive, start_archive
 
 
@@ -24,7 +28,8 @@ def servers(spark, tmp_path, monkeypatch) -> str:
 
         def write(self, rows):
             for row in rows:
-                Path(self.folder, f"{self.topic}.{uuid.uuid4().hex}").write_bytes(pickle.dumps((row.key, row.value)))
+                record = pickle.dumps((row.key, row.value, [tuple(header) for header in row.headers]))
+                Path(self.folder, f"{self.topic}.{time.time_ns()}{uuid.uuid4().hex}").write_bytes(record)
             return WriterCommitMessage()
 
     class Consumer(SimpleDataSourceStreamReader):
@@ -49,7 +54,8 @@ def servers(spark, tmp_path, monkeypatch) -> str:
             return "folder_broker"
 
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+            sent = "key binary, value binary, headers array<struct<key: string, value: binary>>"
+            return f"{sent}, topic string, partition int, offset bigint, timestamp timestamp"
 
         def writer(self, schema, overwrite):
             return Producer(self.options)
@@ -63,6 +69,13 @@ def servers(spark, tmp_path, monkeypatch) -> str:
     return str(tmp_path / "broker")
 
 
+def drain(query) -> None:
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def test_a_batch_with_receipts_is_not_sent_again_and_reaches_a_consumer(spark, servers, tmp_path):
     scores = spark.range(4).selectExpr("id", "'甲' AS title", "id / 4 AS score", "timestamp_seconds(0) AS record_ts")
     sink = MessageSink(f"{tmp_path}/receipts", servers, "scores")
@@ -71,10 +84,38 @@ def test_a_batch_with_receipts_is_not_sent_again_and_reaches_a_consumer(spark, s
     assert_same_rows(sink.published(spark, "id bigint"), scores.select("id"))
 
     records = read_score_stream(spark, servers, Subscription("subscribe", "scores"))
-    query = start_archive(records, f"{tmp_path}/consumer", every_seconds=0)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    drain(start_archive(records, f"{tmp_path}/consumer", every_seconds=0))
     archived = read_archive(spark, f"{tmp_path}/consumer")
     assert_same_rows(archived.select("title", "score"), scores.select("title", "score"))
+
+
+def test_a_backfill_that_stops_after_sending_counts_once_in_its_own_windows(spark, servers, tmp_path, monkeypatch):
+    scores = spark.range(4).selectExpr(
+        "id", "'甲' AS title", "id / 4 AS score", "timestamp_micros(1000000001 + id * 100000000) AS record_ts"
+    )
+    sink, subscription = MessageSink(f"{tmp_path}/receipts", servers, "scores"), Subscription("subscribe", "scores")
+
+    def consume():
+        records = read_score_stream(spark, servers, subscription)
+        drain(windows.start_sliding_windows(records, f"{tmp_path}/all", every_seconds=0))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(folders, "append_batch", lambda *_: 1 / 0)
+        sink.publish(encode_messages(scores), "backfill")
+    consume()
+    sink.publish(encode_messages(scores), "backfill")
+    consume()
+    expected = as_means(window_sums(scores))
+    assert len(list(Path(servers).iterdir())) == 8
+    assert_same_rows(windows.read_sliding_windows(spark, f"{tmp_path}/all"), expected)
+
+    records = read_score_stream(spark, servers, subscription, resend_hours=0)
+    drain(windows.start_closed_windows(records, f"{tmp_path}/closed", every_seconds=0, drop_resends=True))
+    assert_same_rows(windows.read_closed_windows(spark, f"{tmp_path}/closed"), expected.where("avg_score < 0.75"))
+
+
+def test_records_without_headers_get_the_brokers_time(spark):
+    sent = "binary('') AS key, binary('') AS value, CAST(NULL AS array<struct<key: string, value: binary>>) AS headers"
+    stamped = "'t' AS topic, 0 AS partition, id AS offset, timestamp_micros(7) AS timestamp"
+    records = spark.sql(f"SELECT {sent}, {stamped} FROM range(2)")
+    assert_same_rows(project_envelope(records).selectExpr("count(DISTINCT record_id)", "min(record_ts)"), [(2, 7)])

@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows
 from tests.odd_tables import odd_tables, write_table
 from trendmood.cli import main
 from trendmood.jobs.application import read_leaderboards
+from trendmood.jobs.history import read_history
 from trendmood.operators.windows import LEADERBOARD_SCHEMA
 from trendmood.plans.catalog import all_queries
 from trendmood.sources.exports import read_snapshot
@@ -58,6 +59,11 @@ def test_run_picks_up_newly_landed_pages(spark, trendmood, odd_dir, tmp_path):
     assert_same_rows(read_leaderboards(spark, f"{tmp_path}/out"), expected)
     assert_same_rows(read_snapshot(spark, f"{tmp_path}/out", LEADERBOARD_SCHEMA), latest_of(expected))
 
+    files = set((tmp_path / "out").rglob("*"))
+    trendmood(f"run {training} --pages {tmp_path}/landed --max-files 1 --output {tmp_path}/out")
+    assert set((tmp_path / "out").rglob("*")) == files
+    assert len(list(tmp_path.glob("out/model/version=*"))) == len(list(tmp_path.glob("out/model/quarantine/*"))) == 1
+
 
 def test_consume_a_folder_and_chart_the_export(spark, trendmood, odd_dir, tmp_path):
     trendmood(f"consume --source {odd_dir}/score_records.parquet --clock feed --once --output {tmp_path}")
@@ -69,9 +75,13 @@ def test_consume_a_folder_and_chart_the_export(spark, trendmood, odd_dir, tmp_pa
 
 def test_backfilled_messages_can_be_archived(spark, trendmood, odd_inputs, tmp_path):
     posts = f"{odd_inputs.data_dir}/posts.parquet"
-    trendmood(f"backfill --posts {posts} --model {odd_inputs.saved_model} --sink {tmp_path}/feed")
+    trendmood(f"backfill --posts {posts} --model {odd_inputs.saved_model} --key-by-title --sink {tmp_path}/feed")
     trendmood(f"follow archive --source {tmp_path}/feed --once --output {tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/archive").count() == odd_inputs.table("posts").dropna().count()
+    trendmood(f"load-history --archive {tmp_path}/out --output {tmp_path}/history")
+    trendmood(f"expire --today 2024-03-20 --ages 1 3 --output {tmp_path}/history")
+    totals = read_history(spark, f"{tmp_path}/history").groupBy("tier").sum("n")
+    assert_same_rows(totals, [("day", odd_inputs.table("posts").dropna().count())])
 
 
 @pytest.mark.parametrize(
@@ -134,3 +144,28 @@ def test_queries_are_listed_and_run_by_name(spark, trendmood, odd_dir, tmp_path)
     trendmood(f"query read_stopwords --data {odd_dir} --output {tmp_path}")
     expected = expected_rows("read_stopwords")(Tables(odd_dir))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result/version=0"), expected)
+
+
+def test_a_query_keeps_what_it_saves_under_its_output(trendmood, odd_dir, tmp_path):
+    trendmood(f"query approx_distinct_posts --data {odd_dir} --output {tmp_path}")
+    assert list(tmp_path.glob("run=0/text_sketches/*/*.parquet"))
+
+
+def test_character_pair_and_pretrained_models_show_class_probabilities(trendmood, odd_dir, tmp_path):
+    (tmp_path / "train").write_text("1,0,ab\n2,3,cd\n3,5,cd\n4,5,cd\n")
+    trendmood(f"train --train {tmp_path}/train --tokenizer character-pairs --model {tmp_path}/pairs")
+    shown = trendmood(f"predict --model {tmp_path}/pairs unseen xABx")
+    assert shown.count("{0 -> 0.25, 3 -> 0.25, 5 -> 0.5}") == 1 and "{0 -> 0.4444" in shown
+    trendmood(f"import-model --words {odd_dir}/pretrained_words.parquet --model {tmp_path}/pretrained")
+    assert "{0 -> 0.5, 1 -> 0.5}" in trendmood(f"predict --model {tmp_path}/pretrained Great")
+
+
+def test_an_extended_lexicon_can_be_trained_with_again(spark, trendmood, odd_dir, tmp_path):
+    lines = f"--train {odd_dir}/train_lines.parquet --stopwords {odd_dir}/stopword_lines.parquet"
+    posts, model = f"--posts {odd_dir}/posts.parquet", f"--model {tmp_path}/model"
+    trendmood(f"retrain {posts} {lines} --lexicon {odd_dir}/lexicon.parquet --new-lexicon {tmp_path}/words {model}")
+    trendmood(f"train {lines} --lexicon {tmp_path}/words {model}")
+    assert spark.read.parquet(f"{tmp_path}/model/version=1/lexicon").where("word = '乌拉圭'").count() == 1
+    trendmood(f"calibrate --held-out {odd_dir}/test_lines.parquet {model}")
+    trendmood(f"topic-means {posts} {model} --output {tmp_path}")
+    assert spark.read.parquet(f"{tmp_path}/result/version=0").where("calibrated_mean != raw_mean").count()

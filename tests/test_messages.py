@@ -57,13 +57,14 @@ def test_backfilled_messages_hold_exactly_title_time_and_score(spark, odd_dir):
 
 def test_messages_pass_through_the_layout_of_a_broker(spark):
     scores = spark.range(4).selectExpr("'甲' AS title", "id / 4 AS score", "timestamp_seconds(0) AS record_ts")
-    on_broker = as_kafka_records(encode_messages(scores, key=F.col("title"))).selectExpr(
+    messages = encode_messages(scores, key=F.col("title")).withColumn("record_id", F.xxhash64("record_value"))
+    on_broker = as_kafka_records(messages).selectExpr(
         "*", "'t' AS topic", "0 AS partition", "monotonically_increasing_id() AS offset", "now() AS timestamp"
     )
     records = project_envelope(on_broker)
     assert ", ".join(map(" ".join, records.dtypes)) == SCHEMAS["score_records"]
     assert records.where("string(record_key) = '甲'").select("record_id").distinct().count() == 4
-    assert_same_rows(valid_scores(records).select("title", "score"), scores.drop("record_ts"))
+    assert_same_rows(valid_scores(records).select("title", "score", "record_ts"), scores)
 
 
 def test_senders_that_share_a_sink_do_not_hide_each_others_batches(spark, tmp_path):

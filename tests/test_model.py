@@ -1,12 +1,16 @@
 """The classifier on a corpus small enough to work out by hand."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force.model import Bayes
 from tests.helpers import assert_same_rows
 from trendmood.functions.text import character_pairs
-from trendmood.operators.evaluation import classification_report
-from trendmood.operators.naive_bayes import MAX_CLASSES, predict_label, score_sentiment, train_naive_bayes
+from trendmood.operators.evaluation import classification_report, confusion_cells
+from trendmood.operators.naive_bayes import predict_label, score_sentiment, train_naive_bayes
 from trendmood.operators.posts import mean_over_sentences
 from trendmood.operators.preprocessing import Preprocessing
 from trendmood.sources.models import load_model, save_model
@@ -62,9 +66,14 @@ def test_a_saved_model_brings_its_preprocessing(spark, odd_inputs):
     assert_same_rows(loaded.preprocessing.term_counts(posts), odd_inputs.preprocessing.term_counts(posts))
 
 
-def test_a_custom_tokenizer_cannot_be_forgotten_when_loading(spark, tmp_path):
-    save_model(train(spark, [(0, "abc")], Preprocessing(tokenizer=character_pairs)), str(tmp_path))
-    assert load_model(spark, str(tmp_path), tokenizer=character_pairs).vocabulary_size == 2
+def test_a_known_tokenizer_is_saved_by_name_and_another_cannot_be_forgotten(spark, tmp_path):
+    def letters(text):
+        return F.split(text, "")
+
+    for tokenizer in (character_pairs, letters):
+        save_model(train(spark, [(0, "abc")], Preprocessing(tokenizer=tokenizer)), str(tmp_path))
+    assert load_model(spark, str(tmp_path), 0).preprocessing.tokenizer is character_pairs
+    assert load_model(spark, str(tmp_path), tokenizer=letters).vocabulary_size == 3
     with pytest.raises(ValueError, match="custom tokenizer"):
         load_model(spark, str(tmp_path))
 
@@ -74,10 +83,16 @@ def test_loading_from_an_empty_folder_fails(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
-def test_ids_in_the_label_field_are_refused(spark):
-    lines = spark.range(MAX_CLASSES + 1).select(F.col("id").cast("int").alias("label"), F.lit("a").alias("text"))
-    with pytest.raises(ValueError, match="labels"):
-        train_naive_bayes(lines, Preprocessing())
+def test_every_label_is_a_class_however_many_there_are(spark, posts):
+    lines = [(label, "day " * (label % 3) + ("good good" if label == 700 else "bad")) for label in range(1001)]
+    many, exact = train(spark, lines), Bayes([(label, Counter(text.split()), 1) for label, text in lines])
+    assert many.parameters().count() == 3 * 1001
+
+    counts = [Counter(re.findall("[a-z]+", text.lower())) for text in SCORES if text is not None]
+    expected = [(place, exact.score(own), exact.predict(own)) for place, own in enumerate(counts)]
+    assert_same_rows(predict_label(posts, many), [*expected, (len(counts), None, None)])
+    cells = confusion_cells(predict_label(spark.createDataFrame(lines, "label int, text string"), many))
+    assert tuple(cells.selectExpr("count(*)", "sum(n)").first()) == (1001**2, 1001)
 
 
 def test_report(spark):

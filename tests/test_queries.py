@@ -41,6 +41,7 @@ def test_matches_sql_on_sample_tables(spark, sample_dir, name):
     [
         "segment_text",
         "match_vocabulary",
+        "vocabulary_drift",
         "class_probabilities",
         "cross_validate_smoothing",
         "related_hashtags",
@@ -66,6 +67,8 @@ def test_plan_for_large_data_gives_the_same_rows(spark, odd_dir, name):
         "cross_validate_smoothing",
         "record_delay_profile",
         "live_topic_sentiment",
+        "calibrate_topic_sentiment",
+        "expire_score_history",
         "pages_to_leaderboards",
     ],
 )

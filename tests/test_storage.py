@@ -11,6 +11,8 @@ from tests.brute_force.pages import extract_hot_topics
 from tests.brute_force.tables import Tables
 from tests.helpers import assert_same_rows, settings
 from trendmood.jobs.daily import load_daily_sentiment, read_daily_sentiment
+from trendmood.jobs.history import expire_history, history_table, load_history, read_history
+from trendmood.jobs.housekeeping import superseded_folders
 from trendmood.jobs.pages import load_boards
 from trendmood.jobs.scoring import backfill_messages, upsert_post_scores
 from trendmood.operators.windows import add_sums
@@ -38,6 +40,9 @@ def test_upserts_are_idempotent_across_restarts_and_combined_folders(spark, tmp_
     assert len({Path(file).parent for file in open_table().read().inputFiles()}) == 3
     assert (tmp_path / "batches=0-0-1").exists(), "the folder of an earlier run must stay"
     assert not (tmp_path / "batches=1-1-1").exists()
+    in_use = {Path(file).parent.name for file in open_table().read().inputFiles()}
+    listed = {Path(folder).name for folder in superseded_folders(spark, str(tmp_path))}
+    assert listed == {path.name for path in tmp_path.iterdir()} - in_use
 
 
 def test_only_versions_of_this_run_are_removed(spark, tmp_path):
@@ -117,3 +122,21 @@ def test_scoring_some_posts_again_changes_nothing(odd_inputs, tmp_path):
     posts = odd_inputs.table("posts")
     once = upsert_post_scores(posts, odd_inputs.saved_model, str(tmp_path))
     assert_same_rows(upsert_post_scores(posts.where("post_id < 40"), odd_inputs.saved_model, str(tmp_path)), once)
+
+
+def test_clean_input_leaves_no_quarantine_folder(odd_inputs, tmp_path):
+    load_boards(odd_inputs.table("board_pages").where("snapshot_id IN (3, 5)"), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_expiry_touches_only_due_days_and_frees_what_this_run_wrote(spark, odd_inputs, tmp_path):
+    output, archived = str(tmp_path), odd_inputs.scores().drop("arrived_at").distinct()
+    load_history(archived, history_table(spark, output))
+    history, early = history_table(spark, output), {date(2024, 3, 9), date(2024, 3, 10)}
+    assert expire_history(history, date(2024, 3, 12)) == early
+    assert expire_history(history, date(2024, 3, 18)) == {*early, date(2024, 3, 11)}
+    assert expire_history(history, date(2024, 3, 18)) == set()
+    assert not list(tmp_path.glob("history/load=1/day=*"))
+    assert [Path(folder).parent.name for folder in superseded_folders(spark, output)] == ["load=0"] * 3
+    load_history(archived, history)
+    assert_same_rows(read_history(spark, output), exact.expire_score_history(Tables(odd_inputs.data_dir)))

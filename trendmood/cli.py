@@ -5,15 +5,17 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmood.jobs import application, charts, daily, pages, scoring, training
+from trendmood.jobs import application, charts, daily, history, housekeeping, pages, scoring, training
 from trendmood.operators.board_sentiment import topic_mean_sentiment
-from trendmood.operators.naive_bayes import predict_label
+from trendmood.operators.naive_bayes import classify_terms, label_array, pretrained_model
 from trendmood.operators.posts import mean_over_sentences
+from trendmood.operators.preprocessing import Preprocessing
 from trendmood.operators.windows import Windowing
 from trendmood.plans.catalog import all_queries
 from trendmood.session import build_session
@@ -21,11 +23,11 @@ from trendmood.settings import STRICT
 from trendmood.sources import folders
 from trendmood.sources.feed import SUBSCRIPTION_KINDS, MessageSink, Subscription, read_score_stream
 from trendmood.sources.landed_pages import land_pages
-from trendmood.sources.models import load_model
+from trendmood.sources.models import TOKENIZERS, load_model, save_model
 from trendmood.sources.quarantine import read_quarantine
 from trendmood.sources.tables import read_lines, read_table, read_whole_files, stream_table
-from trendmood.streaming import alerts, archive, live, model_updates, page_matches, publisher, topics, windows
-from trendmood.workspace import scratch_scope, spread
+from trendmood.streaming import alerts, archive, live, model_updates, page_matches, publisher, shadow, topics, windows
+from trendmood.workspace import scratch_scope, spread, storing_in
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +49,9 @@ _STORED_TABLES = {
     "alerts": alerts.read_negative_alerts,
     "page-matches": page_matches.read_page_matches,
     "post-scores": scoring.read_post_scores,
+    "shadow-scores": shadow.read_shadow_scores,
+    "history": history.read_history,
+    "calibration": training.read_calibration,
     "days": daily.read_daily_sentiment,
     "leaderboards": application.read_leaderboards,
     "live-chart": charts.chart_live_export,
@@ -60,6 +65,16 @@ _OPTIONS = {
     "--lines": {"required": True, "help": "folder where Parquet files of labelled lines land"},
     "--lexicon": {"help": "words and their frequencies: text lines or a .parquet table"},
     "--stopwords": {"help": "one stop word per line: a text file or a .parquet table"},
+    "--tokenizer": {"choices": TOKENIZERS, "help": "find terms in this way instead of as lower-cased words"},
+    "--new-lexicon": {"required": True, "help": "folder for the extended lexicon, which --lexicon also reads"},
+    "--words": {"required": True, "help": "Parquet table of a pretrained model's word counts"},
+    "--held-out": {"required": True, "help": "id,label,text lines that the model was not trained on"},
+    "--shadow": {"required": True, "help": "folder of the saved model to try beside the live one"},
+    "--retrain": {"action": "store_true", "help": "train again although a model has been saved"},
+    "--max-files": {"type": int, "default": 1000, "help": "most files of passes in one batch (default 1000)"},
+    "--archive": {"required": True, "help": "output folder of the job that keeps the archive"},
+    "--today": {"type": date.fromisoformat, "help": "UTC date from which ages are counted (default today)"},
+    "--ages": {"nargs": 2, "type": int, "metavar": ("HOURLY", "DAILY"), "default": (), "help": "in days; default 2 7"},
     "--alpha": {"type": float, "default": 1.0, "help": "smoothing strength (default 1)"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--posts": {"required": True, "help": "Parquet table of posts"},
@@ -98,9 +113,22 @@ def _store(result: DataFrame, output: str) -> None:
     logger.info("Wrote %s", versions.folder())
 
 
-def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+def _preprocessing(spark: SparkSession, args: Namespace) -> Preprocessing:
+    standard = training.read_preprocessing(spark, args.lexicon, args.stopwords)
+    return replace(standard, tokenizer=TOKENIZERS.get(args.tokenizer))
+
+
+def _landed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_table(spark, args.pages, "landed_pages", maxFilesPerTrigger=str(args.max_files))
+
+
+def _key(args: Namespace) -> Column | None:
+    return F.col("title") if args.key_by_title else None
+
+
+def _feed(spark: SparkSession, args: Namespace, **choices: int) -> DataFrame:
     subscription = Subscription(*args.subscription) if args.subscription else None
-    return read_score_stream(spark, args.source, subscription, **dict(args.option or ()))
+    return read_score_stream(spark, args.source, subscription, **choices, **dict(args.option or ()))
 
 
 def _stored_pages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -109,7 +137,7 @@ def _stored_pages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Data
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the classifier, save it, and report on the held-out lines."""
-    preprocessing = training.read_preprocessing(spark, args.lexicon, args.stopwords)
+    preprocessing = _preprocessing(spark, args)
     test_lines = read_lines(spark, args.test) if args.test else None
     training.train_and_save(read_lines(spark, args.train), test_lines, preprocessing, args.model, args.alpha)
     if args.test:
@@ -117,10 +145,36 @@ def train(spark: SparkSession, args: Namespace) -> None:
         report.show(report.count(), truncate=False)
 
 
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Add the names and slang of posts and lines to the lexicon, store it, and train and save a model with it."""
+    sources = read_table(spark, args.posts, "posts"), read_lines(spark, args.train)
+    new_words = training.retrain_with_new_words(*sources, _preprocessing(spark, args), args.new_lexicon, args.model)
+    logger.info("Added %d words", new_words.count())
+
+
+def import_model(spark: SparkSession, args: Namespace) -> None:
+    """Save a model that was trained elsewhere, so that all scoring commands can use it."""
+    segmenter = training.read_preprocessing(spark, args.lexicon, None).segmenter
+    save_model(pretrained_model(read_table(spark, args.words, "pretrained_words"), segmenter), args.model)
+
+
+def calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Learn a correction of the saved model's scores from held-out lines, and store it with the model."""
+    training.calibrate_model(read_lines(spark, args.held_out), args.model)
+
+
+def topic_means(spark: SparkSession, args: Namespace) -> None:
+    """Report each topic's mean score with and without the model's stored correction."""
+    _store(scoring.calibrated_means(read_table(spark, args.posts, "posts"), args.model), args.output)
+
+
 def predict(spark: SparkSession, args: Namespace) -> None:
-    """Show the score and label of texts given on the command line."""
+    """Show the score, label and class probabilities of texts given on the command line."""
     texts = spark.createDataFrame([(n, text, text) for n, text in enumerate(args.texts)], ["number", "input", "text"])
-    predict_label(texts, load_model(spark, args.model)).orderBy("number").show(len(args.texts), truncate=False)
+    model = load_model(spark, args.model)
+    by_label = F.map_from_arrays(label_array(model.labels), "probabilities")
+    classified = classify_terms(model.preprocessing.terms(texts), model).withColumn("probabilities", by_label)
+    classified.orderBy("number").show(len(args.texts), truncate=False)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -147,14 +201,14 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Continuously turn landed pages into one score message per post."""
-    landed, sink = stream_table(spark, args.pages, "landed_pages"), MessageSink(args.sink, *args.kafka)
-    key = F.col("title") if args.key_by_title else None
-    publisher.score_page_stream(landed, args.model, sink, args.output, key, args.every).awaitTermination()
+    landed, sink = _landed(spark, args), MessageSink(args.sink, *args.kafka)
+    publisher.score_page_stream(landed, args.model, sink, args.output, _key(args), args.every).awaitTermination()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish score messages for archived posts that the sink has not had yet."""
-    scoring.backfill_messages(read_table(spark, args.posts, "posts"), args.model, MessageSink(args.sink, *args.kafka))
+    posts, sink = read_table(spark, args.posts, "posts"), MessageSink(args.sink, *args.kafka)
+    scoring.backfill_messages(posts, args.model, sink, _key(args))
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -167,7 +221,12 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the durable tables up to date from the feed."""
-    _FEED_JOBS[args.table](_feed(spark, args), args.output, every_seconds=args.every).awaitTermination()
+    start = _FEED_JOBS[args.table]
+    if start is windows.start_closed_windows and args.subscription:
+        job = start(_feed(spark, args, resend_hours=0), args.output, every_seconds=args.every, drop_resends=True)
+    else:
+        job = start(_feed(spark, args), args.output, every_seconds=args.every)
+    job.awaitTermination()
 
 
 def follow_posts(spark: SparkSession, args: Namespace) -> None:
@@ -176,10 +235,16 @@ def follow_posts(spark: SparkSession, args: Namespace) -> None:
     windows.start_post_windows(posts, args.model, args.output, every_seconds=args.every).awaitTermination()
 
 
+def follow_shadow(spark: SparkSession, args: Namespace) -> None:
+    """Classify posts as they land with the live model and a second one, and keep both results."""
+    posts = stream_table(spark, args.posts, "posts")
+    shadow.start_shadow_scoring(posts, args.model, args.shadow, args.output, args.every).awaitTermination()
+
+
 def follow_labels(spark: SparkSession, args: Namespace) -> None:
     """Fold labelled lines into the saved model as they land."""
     lines = stream_table(spark, args.lines, "train_lines")
-    preprocessing = training.read_preprocessing(spark, args.lexicon, args.stopwords)
+    preprocessing = _preprocessing(spark, args)
     model_updates.start_model_updates(lines, preprocessing, args.model, args.output, args.every).awaitTermination()
 
 
@@ -196,6 +261,18 @@ def load_days(spark: SparkSession, args: Namespace) -> None:
     logger.info("Loaded %d arrival dates", len(days))
 
 
+def load_history(spark: SparkSession, args: Namespace) -> None:
+    """Bring the days of the score history that are not summarised yet up to date from the archive."""
+    history.load_history(archive.read_archive(spark, args.archive), history.history_table(spark, args.output))
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Fold the aged days of the score history into hourly and daily summaries."""
+    today = args.today or datetime.now(UTC).date()
+    days = history.expire_history(history.history_table(spark, args.output), today, *args.ages)
+    logger.info("Summarised %d days; the superseded command lists the folders that they replace", len(days))
+
+
 def chart(spark: SparkSession, args: Namespace) -> None:
     """Build bar-chart series from exported result files."""
     _store(charts.chart_result_files(read_whole_files(spark, args.files), args.output), args.output)
@@ -203,14 +280,22 @@ def chart(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run all stages: train, score the landed pages, pass the messages on, and rank every window."""
-    preprocessing = training.read_preprocessing(spark, args.lexicon, args.stopwords)
-    lines, landed = read_lines(spark, args.train), stream_table(spark, args.pages, "landed_pages")
-    application.run_application(lines, preprocessing, landed, args.output, Windowing(*args.window))
+    preprocessing = _preprocessing(spark, args)
+    lines, landed = read_lines(spark, args.train), _landed(spark, args)
+    application.run_application(lines, preprocessing, landed, args.output, Windowing(*args.window), args.retrain)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of input tables."""
-    _store(all_queries()[args.name](spark, args.data), args.output)
+    """Run a ready-made query over a folder of input tables, and keep its result and all that it saves."""
+    earlier_runs = map(int, folders.partition_values(spark, args.output, "run"))
+    with storing_in(f"{args.output}/run={max(earlier_runs, default=-1) + 1}"):
+        _store(all_queries()[args.name](spark, args.data), args.output)
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders in a job's output that newer ones have replaced, and that you may delete."""
+    for folder in housekeeping.superseded_folders(spark, args.output.rstrip("/")):
+        print(folder)
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -224,23 +309,31 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    train: "--train --test --lexicon --stopwords --alpha --model",
+    train: "--train --test --lexicon --stopwords --tokenizer --alpha --model",
+    retrain: "--posts --train --lexicon --stopwords --tokenizer --new-lexicon --model",
+    import_model: "--words --lexicon --model",
+    calibrate: "--held-out --model",
+    topic_means: "--model --posts --output",
     predict: "--model texts",
     score: "--model --posts --output",
     score_sentences: "--model --posts --output",
     board: "--model --boards --searches --per-post --output",
     land: "--boards --searches --pages --delivery",
-    publish: "--pages --model --sink --kafka --key-by-title --output --every --once",
-    backfill: "--posts --model --sink --kafka",
+    publish: "--pages --max-files --model --sink --kafka --key-by-title --output --every --once",
+    backfill: "--posts --model --sink --kafka --key-by-title",
     consume: "--source --subscription --option --clock --window --output --every --once",
     follow: "table --source --subscription --option --output --every --once",
     follow_posts: "--posts --model --output --every --once",
-    follow_labels: "--lines --lexicon --stopwords --model --output --every --once",
+    follow_shadow: "--posts --model --shadow --output --every --once",
+    follow_labels: "--lines --lexicon --stopwords --tokenizer --model --output --every --once",
     follow_pages: "--boards --searches --output --every --once",
     load_days: "--records --through --output",
+    load_history: "--archive --output",
+    expire: "--today --ages --output",
     chart: "--files --output",
-    run: "--train --lexicon --stopwords --pages --window --output",
+    run: "--train --lexicon --stopwords --tokenizer --retrain --pages --max-files --window --output",
     query: "name --data --output",
+    superseded: "--output",
     show: "stored --output --rows --copy-to",
 }
 

@@ -1,16 +1,19 @@
 """The whole application as one job, from labelled lines and stored pages to leaderboards."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.jobs.training import train_and_save
 from trendmood.operators.preprocessing import Preprocessing
-from trendmood.operators.windows import LEADERBOARD_SCHEMA, Windowing, rank_topics
+from trendmood.operators.windows import LEADERBOARD_SCHEMA, Windowing, as_means, rank_topics
+from trendmood.sources.day_table import DayTable
 from trendmood.sources.exports import export_snapshot, export_versions
 from trendmood.sources.feed import MessageSink, read_score_stream
 from trendmood.sources.folders import Versions
 from trendmood.streaming.publisher import score_page_stream
-from trendmood.streaming.windows import read_sliding_windows, start_sliding_windows
+from trendmood.streaming.windows import start_sliding_windows, window_table
 
 
 def run_application(
@@ -19,32 +22,44 @@ def run_application(
     pages: DataFrame,
     output: str,
     windowing: Windowing = Windowing(),
+    retrain: bool = False,
 ) -> None:
     """Train, publish a message per post of the ``pages`` stream, window the messages, rank and export.
 
     The stages hand over through folders under ``output``. Each keeps its own checkpoint there, so after a stop, or
-    when more pages have landed, running the job again processes only what is new. The export shows the window that
+    when more pages have landed, running the job again processes only what is new: the saved model is used again
+    unless ``retrain`` is set, and only the days with new messages are ranked again. The export shows the window that
     had ended most recently when the newest message was sent.
     """
     spark = train_lines.sparkSession
     model_path, consumer_output = f"{output}/model", f"{output}/consumer"
-    train_and_save(train_lines, None, preprocessing, model_path)
+    if retrain or Versions(spark, model_path).latest() < 0:
+        train_and_save(train_lines, None, preprocessing, model_path)
 
     sink = MessageSink(f"{output}/messages")
     score_page_stream(pages, model_path, sink, f"{output}/publisher").awaitTermination()
     start_sliding_windows(read_score_stream(spark, sink.folder), consumer_output, windowing).awaitTermination()
 
-    _leaderboards(spark, output).replace(rank_topics(read_sliding_windows(spark, consumer_output)))
-    leaderboards = read_leaderboards(spark, output)
-    # The newest window starts where the most recently ended one ends.
-    clock = leaderboards.agg(F.unix_seconds(F.max("window_start"))).first()[0]
-    latest = leaderboards.where(F.col("window_end") == F.timestamp_seconds(F.lit(clock).cast("bigint")))
-    export_snapshot(latest, export_versions(spark, output))
+    # A load of the leaderboards, and an export, is numbered by how many batches of messages it reflects.
+    windows, leaderboards = window_table(spark, consumer_output), _leaderboards(spark, output)
+    n_batches, exports = windows.last_batch() + 1, export_versions(spark, output)
+    if changed := windows.days_changed_after(leaderboards.last_load() - 1):
+        leaderboards.replace_days(rank_topics(as_means(windows.read(days=changed))), n_batches)
+    if exports.latest() < n_batches:
+        export_snapshot(_last_ended(leaderboards), exports, n_batches)
 
 
 def read_leaderboards(spark: SparkSession, output: str) -> DataFrame:
-    return _leaderboards(spark, output).read(LEADERBOARD_SCHEMA)
+    return _leaderboards(spark, output).read()
+
+
+def _leaderboards(spark: SparkSession, output: str) -> DayTable:
+    return DayTable(spark, f"{output}/leaderboards", LEADERBOARD_SCHEMA, "window_end")
 
 
-def _leaderboards(spark: SparkSession, output: str) -> Versions:
-    return Versions(spark, f"{output}/leaderboards")
+def _last_ended(leaderboards: DayTable) -> DataFrame:
+    """The newest window starts where the most recently ended one ends."""
+    newest_day = leaderboards.read(sorted(leaderboards.days())[-1:])
+    clock = newest_day.agg(F.unix_seconds(F.max("window_start"))).first()[0] or 0
+    that_day = leaderboards.read([datetime.fromtimestamp(clock, UTC).date()])
+    return that_day.where(F.col("window_end") == F.timestamp_seconds(F.lit(clock)))

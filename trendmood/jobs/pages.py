@@ -9,6 +9,7 @@ from trendmood.operators.pages import (
     parse_searches,
     rejected_boards,
     rejected_searches,
+    searches_without_board,
 )
 from trendmood.sources.landed_pages import combine_pages
 from trendmood.sources.models import load_model
@@ -33,7 +34,8 @@ def load_searches(search_pages: DataFrame, output: str) -> DataFrame:
 def load_landed_pages(pages: DataFrame, output: str, batch_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The parsed boards and search pages among ``landed_pages`` rows, quarantining under ``output``."""
     boards, searches = parse_landed_pages(spread(pages))
-    quarantine(rejected_boards(boards).union(rejected_searches(searches)), output, batch_id)
+    rejects = rejected_boards(boards).union(rejected_searches(searches)).union(searches_without_board(boards, searches))
+    quarantine(rejects, output, batch_id)
     return boards, searches
 
 

@@ -1,8 +1,10 @@
 """Scoring archived posts with a saved model, into a table or onto the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmood.jobs.training import read_calibration
+from trendmood.operators.calibration import calibrated_topic_means
 from trendmood.operators.messages import encode_messages
 from trendmood.operators.naive_bayes import score_sentiment
 from trendmood.operators.posts import with_topic_and_text
@@ -39,10 +41,17 @@ def upsert_post_scores(posts: DataFrame, model_path: str, output: str) -> DataFr
     return read_post_scores(spark, output)
 
 
-def backfill_messages(posts: DataFrame, model_path: str, sink: MessageSink) -> None:
+def calibrated_means(posts: DataFrame, model_path: str) -> DataFrame:
+    """Each topic's mean score under the saved model, as it is and with the model's stored correction."""
+    spark, titled = posts.sparkSession, with_topic_and_text(spread(posts.select("post_id", "title", "text")))
+    scores = score_sentiment(titled, load_model(spark, model_path))
+    return calibrated_topic_means(scores, read_calibration(spark, model_path))
+
+
+def backfill_messages(posts: DataFrame, model_path: str, sink: MessageSink, key: Column | None = None) -> None:
     """Publish a message, timed at the sighting, for every post with a title and score that the sink has not had."""
     spark = posts.sparkSession
     sent = sink.published(spark, "post_id bigint", _BACKFILL)
     pending = with_topic_and_text(spread(posts)).selectExpr("post_id", "title", "seen_at AS record_ts", "text")
     scores = score_sentiment(pending.join(sent, "post_id", "left_anti"), load_model(spark, model_path))
-    sink.publish(encode_messages(scores.where("score IS NOT NULL")), _BACKFILL)
+    sink.publish(encode_messages(scores.where("score IS NOT NULL"), key), _BACKFILL)

@@ -1,17 +1,21 @@
 """Training the classifier from labelled lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmood.operators.calibration import CURVE_SCHEMA, fit_calibration
 from trendmood.operators.corpus import labeled_texts, rejected_lines, stop_words
 from trendmood.operators.evaluation import REPORT_SCHEMA, classification_report
+from trendmood.operators.lexicon import recurring_runs
 from trendmood.operators.naive_bayes import predict_label, train_naive_bayes
 from trendmood.operators.preprocessing import Preprocessing
 from trendmood.operators.segmenter import Segmenter
-from trendmood.sources.folders import Versions
-from trendmood.sources.models import save_model
+from trendmood.sources.folders import Versions, no_rows
+from trendmood.sources.models import load_model, save_model
 from trendmood.sources.quarantine import quarantine
-from trendmood.sources.tables import read_lexicon, read_lines
-from trendmood.workspace import spread
+from trendmood.sources.tables import SCHEMAS, read_lexicon, read_lines
+from trendmood.workspace import materialize, spread
 
 
 def read_preprocessing(spark: SparkSession, lexicon_path: str | None, stopwords_path: str | None) -> Preprocessing:
@@ -31,13 +35,13 @@ def train_and_save(
 ) -> int:
     """Train on the valid lines, save the model whatever its accuracy, and return its version.
 
-    Invalid lines are quarantined under ``model_path``. The held-out lines, if any, never change the model; the
-    report on them is stored beside it for :func:`read_report`.
+    Invalid lines are quarantined under ``model_path``, once per version. The held-out lines, if any, never change the
+    model; the report on them is stored beside it for :func:`read_report`.
     """
     rejects = rejected_lines(train_lines, "train_lines")
     if test_lines is not None:
         rejects = rejects.union(rejected_lines(test_lines, "test_lines"))
-    quarantine(rejects, model_path)
+    quarantine(rejects, model_path, Versions(train_lines.sparkSession, model_path).latest() + 1)
 
     model = train_naive_bayes(labeled_texts(spread(train_lines)), preprocessing, alpha)
     version = save_model(model, model_path)
@@ -47,6 +51,40 @@ def train_and_save(
     return version
 
 
+def retrain_with_new_words(
+    posts: DataFrame, train_lines: DataFrame, preprocessing: Preprocessing, lexicon_path: str, model_path: str
+) -> DataFrame:
+    """Store the lexicon with the names and slang of the posts and lines added, train with it, and return those."""
+    preprocessing = replace(preprocessing, segmenter=preprocessing.segmenter or _no_lexicon(posts.sparkSession))
+    texts = posts.select("text").union(labeled_texts(train_lines).select("text"))
+    new_words = materialize(recurring_runs(texts, preprocessing))
+    stored = Versions(posts.sparkSession, lexicon_path)
+    stored.replace(preprocessing.segmenter.lexicon.unionByName(new_words))
+    extended = replace(preprocessing, segmenter=Segmenter(stored.read(SCHEMAS["lexicon"])))
+    train_and_save(train_lines, None, extended, model_path)
+    return new_words
+
+
+def _no_lexicon(spark: SparkSession) -> Segmenter:
+    return Segmenter(no_rows(spark, SCHEMAS["lexicon"]))
+
+
+def calibrate_model(test_lines: DataFrame, model_path: str) -> None:
+    """Learn from held-out lines how to correct the current model's scores, and store that with its version."""
+    model = load_model(test_lines.sparkSession, model_path)
+    curve = fit_calibration(predict_label(labeled_texts(spread(test_lines)), model), model.positive_label)
+    _calibrations(test_lines.sparkSession, model_path).replace(curve)
+
+
+def read_calibration(spark: SparkSession, model_path: str) -> DataFrame:
+    """The latest correction stored for the current model."""
+    return _calibrations(spark, model_path).read(CURVE_SCHEMA)
+
+
+def _calibrations(spark: SparkSession, model_path: str) -> Versions:
+    return Versions(spark, f"{Versions(spark, model_path).folder()}/calibration")
+
+
 def read_report(spark: SparkSession, model_path: str) -> DataFrame:
     """The latest held-out report stored with the model."""
     return _reports(spark, model_path).read(REPORT_SCHEMA)

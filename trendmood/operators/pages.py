@@ -165,6 +165,12 @@ def rejected_searches(searches: DataFrame) -> DataFrame:
     return _rejects(searches, "search_pages", "page_id", "no_preview")
 
 
+def searches_without_board(boards: DataFrame, searches: DataFrame) -> DataFrame:
+    """The usable search pages whose pass has no board here, so that their posts have no topic, for the quarantine."""
+    alone = searches.where("items IS NOT NULL").join(boards.select("snapshot_id"), "snapshot_id", "left_anti")
+    return as_rejects(alone, "search_pages", "page_id", "no_board")
+
+
 def parse_outcomes(boards: DataFrame, searches: DataFrame) -> DataFrame:
     """Pages, items and malformed items per UTC day, kind of page and outcome."""
 

@@ -7,7 +7,7 @@ however many records the title has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmood.functions.clock import HOUR, add_seconds, period_number, period_start, utc_text
+from trendmood.functions.clock import HOUR, add_seconds, period_number, period_start, utc_day, utc_text
 from trendmood.functions.scores import comparable
 from trendmood.operators.lookup import Lookup
 from trendmood.operators.ordered import running_sum
@@ -30,6 +30,39 @@ def roll_up(scores: DataFrame) -> DataFrame:
     return as_means(add_sums(expanded, "grain", "period_key", "all_titles", "title"))
 
 
+def mood_changes(scores: DataFrame) -> DataFrame:
+    """Split the move of the overall mean since the last day with scores into two effects per title.
+
+    ``tone_effect`` comes from the title's own mean moving, and ``attention_effect`` from its share of the scores
+    moving while it was more or less positive than the rest. A day's effects add up to its ``mood_change``.
+    """
+    sums = materialize(sum_scores(scores, utc_day("record_ts").alias("utc_day"), "title"))
+    # There is one row per day, so the calendar bounds the window and the broadcasts.
+    in_time = Window.orderBy("utc_day")
+    days = add_sums(sums, "utc_day").selectExpr("utc_day", "n AS day_n", "total / n AS mood")
+    days = days.withColumns({"next_day": F.lead("utc_day").over(in_time), "earlier_mood": F.lag("mood").over(in_time)})
+    roles = "stack(2, utc_day, true, next_day, false) AS (compared_on, is_current)"
+    both_days = (
+        sums.join(F.broadcast(days), "utc_day")
+        .selectExpr("title", "n / day_n AS part", "total / n AS mean", roles)
+        .groupBy(F.col("compared_on").alias("utc_day"), "title")
+        .agg(
+            F.expr("sum(if(is_current, part, 0)) AS share"),
+            F.expr("sum(if(is_current, 0, part)) AS previous_share"),
+            F.expr("max(mean) FILTER (WHERE is_current) AS avg_score"),
+            F.expr("max(mean) FILTER (WHERE NOT is_current) AS previous_score"),
+        )
+    )
+    effects = {
+        "tone_effect": "share * nvl(avg_score - previous_score, 0)",
+        "attention_effect": "(share - previous_share) * (nvl(previous_score, avg_score) - earlier_mood)",
+        "mood_change": "mood - earlier_mood",
+    }
+    return both_days.join(F.broadcast(days.where("earlier_mood IS NOT NULL")), "utc_day").selectExpr(
+        *both_days.columns, *(f"if(abs({value}) < 1e-12, 0, {value}) AS {name}" for name, value in effects.items())
+    )
+
+
 def polarization(scores: DataFrame, negative_up_to: float = 0.2, positive_from: float = 0.8) -> DataFrame:
     """Each title's mean, exact median, shares of clearly negative and positive scores, and twice the lesser share.
 

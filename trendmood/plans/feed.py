@@ -1,7 +1,11 @@
 """Batch queries over the stored score feed and over archived exports of the live result."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmood.jobs import history
 from trendmood.jobs.charts import chart_result_files
 from trendmood.jobs.daily import load_daily_sentiment, read_daily_sentiment
 from trendmood.operators import result_files, sketches, trends, windows
@@ -48,6 +52,11 @@ def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.roll_up(Inputs(spark, data_dir).scores())
 
 
+def explain_mood_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's move in overall sentiment, split by topic into a change of tone and a change of attention."""
+    return trends.mood_changes(Inputs(spark, data_dir).scores())
+
+
 def topic_polarization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How divided each topic is. A topic with a middling mean may be split between extremes or just indifferent."""
     return trends.polarization(Inputs(spark, data_dir).scores())
@@ -75,6 +84,18 @@ def topic_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_sentiment(spark, inputs.output)
 
 
+def expire_score_history(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (date(2024, 3, 14), date(2024, 3, 18))
+) -> DataFrame:
+    """Store each valid message once, fold aged ones into summaries on each of the dates, and show the history."""
+    inputs = Inputs(spark, data_dir)
+    stored = history.history_table(spark, inputs.output)
+    history.load_history(inputs.scores().drop("arrived_at").distinct(), stored)
+    for today in run_dates:
+        history.expire_history(stored, today)
+    return history.read_history(spark, inputs.output)
+
+
 def read_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the archived CSV exports as a typed row with flat window bounds, or flagged as invalid."""
     files = spread(Inputs(spark, data_dir).table("result_files"))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.functions.scores import NEUTRAL_SCORE, comparable
+from trendmood.jobs import training
 from trendmood.jobs.daily import text_sketch_table
-from trendmood.jobs.scoring import backfill_messages, upsert_post_scores
+from trendmood.jobs.scoring import backfill_messages, calibrated_means, upsert_post_scores
 from trendmood.operators import explanations, hashtags, naive_bayes, posts, sketches
+from trendmood.operators.lexicon import uses_of_words
 from trendmood.operators.self_training import self_train
 from trendmood.operators.themes import sentiment_by_theme
 from trendmood.plans.inputs import Inputs
@@ -34,6 +36,33 @@ def sentence_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.mean_over_sentences(inputs.posts("post_id", "text"), inputs.model)
 
 
+def pretrained_sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's mean sentence score under a general-purpose model trained elsewhere, as a second opinion."""
+    inputs = Inputs(spark, data_dir)
+    model = naive_bayes.pretrained_model(inputs.table("pretrained_words"), inputs.segmenter)
+    return posts.mean_over_sentences(inputs.posts("post_id", "text"), model)
+
+
+def calibrate_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save a correction of the overconfident scores, and show each topic's mean with and without it."""
+    inputs = Inputs(spark, data_dir)
+    training.calibrate_model(inputs.table("test_lines"), inputs.saved_model)
+    return calibrated_means(inputs.table("posts"), inputs.saved_model)
+
+
+def retrain_with_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add names and slang to the lexicon, retrain, and show each post's score and the new words that it uses."""
+    inputs = Inputs(spark, data_dir)
+    places = f"{inputs.output}/lexicon", f"{inputs.output}/model"
+    sources = inputs.table("posts"), inputs.table("train_lines")
+    new_words = training.retrain_with_new_words(*sources, inputs.preprocessing, *places)
+    model, texts = load_model(spark, places[1]), inputs.posts("post_id", "text")
+    scores = naive_bayes.score_sentiment(texts.withColumn("is_readable", F.isnotnull("text")), model)
+    return scores.join(uses_of_words(texts, new_words, model.preprocessing), "post_id", "left").selectExpr(
+        "post_id", "if(is_readable, nvl(used, array()), NULL) AS new_words", "score"
+    )
+
+
 def explain_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms that move each post's score most, and by how much."""
     inputs = Inputs(spark, data_dir)

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmood.functions.text import character_pairs
 from trendmood.jobs.application import read_leaderboards, run_application
 from trendmood.operators.messages import read_score_event
+from trendmood.operators.naive_bayes import train_naive_bayes
+from trendmood.operators.preprocessing import Preprocessing
 from trendmood.plans.inputs import Inputs
 from trendmood.sources.feed import MessageSink
-from trendmood.sources.models import load_model
-from trendmood.streaming import alerts, archive, live, model_updates, page_matches, publisher, topics, windows
+from trendmood.sources.models import load_model, save_model
+from trendmood.streaming import alerts, archive, live, model_updates, page_matches, publisher, shadow, topics, windows
 
 
 def pages_to_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,16 @@ def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.read_sliding_windows(spark, inputs.output).drop("window_end")
 
 
+def stream_shadow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arriving post's class probabilities and label under the live model and under one of character pairs."""
+    inputs = Inputs(spark, data_dir)
+    shadow_path = f"{inputs.output}/shadow_model"
+    save_model(train_naive_bayes(inputs.labeled("train_lines"), Preprocessing(tokenizer=character_pairs)), shadow_path)
+    job = shadow.start_shadow_scoring(inputs.stream("posts"), inputs.saved_model, shadow_path, inputs.output)
+    job.awaitTermination()
+    return shadow.read_shadow_scores(spark, inputs.output)
+
+
 def stream_archive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's archive, with one row per valid message however often it was delivered."""
     inputs = Inputs(spark, data_dir)

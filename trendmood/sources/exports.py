@@ -21,9 +21,9 @@ def export_versions(spark: SparkSession, output: str) -> Versions:
     return Versions(spark, f"{output}/export", keep=3)
 
 
-def export_snapshot(result: DataFrame, exports: Versions) -> None:
+def export_snapshot(result: DataFrame, exports: Versions, version: int | None = None) -> None:
     """Replace the export with ``result``. Readers see the old export or the new one, never a part."""
-    with exports.new() as folder:
+    with exports.new(version) as folder:
         result.write.options(**_CSV_OPTIONS, quoteAll=True).csv(folder)
 
 

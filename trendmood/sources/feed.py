@@ -14,6 +14,7 @@ from trendmood.workspace import cached
 
 CONNECTOR = "kafka"
 SUBSCRIPTION_KINDS = ("subscribe", "subscribePattern", "assign")
+MESSAGE_KEY = ["record_id", "record_ts"]
 
 
 @dataclass(frozen=True)
@@ -29,31 +30,52 @@ class Subscription:
 
 
 def project_envelope(kafka_records: DataFrame) -> DataFrame:
-    """Kafka's columns as feed records. An id grows with the offset and is unique together with ``record_ts``."""
+    """Kafka's columns as feed records, with the id and time from the headers that :class:`MessageSink` sends.
+
+    Other senders' records get the broker's time, and an id from their offset that is unique together with that time.
+    """
+
+    def header(name: str) -> str:
+        return f"try_cast(string(get(filter(headers, header -> header.key = '{name}'), 0).value) AS bigint)"
+
+    from_offset = "shiftleft(offset, 20) + pmod(bigint(hash(topic)) + partition, 1048576)"
     return kafka_records.selectExpr(
-        "shiftleft(offset, 20) + pmod(bigint(hash(topic)) + partition, 1048576) AS record_id",
+        f"coalesce({header('record_id')}, {from_offset}) AS record_id",
         "key AS record_key",
         "value AS record_value",
-        "timestamp AS record_ts",
+        f"coalesce(timestamp_micros({header('record_micros')}), timestamp) AS record_ts",
         "current_timestamp() AS arrived_at",
     )
 
 
 def read_score_stream(
-    spark: SparkSession, source: str, subscription: Subscription | None = None, **options: str
+    spark: SparkSession,
+    source: str,
+    subscription: Subscription | None = None,
+    resend_hours: int = 24,
+    **options: str,
 ) -> DataFrame:
     """The feed as a stream of records. With a ``subscription``, ``source`` lists Kafka servers, else it is a folder.
 
-    ``options`` go to Spark's source, for example ``startingOffsets`` or ``maxFilesPerTrigger``.
+    A message that a restarted publisher sends to the broker again within ``resend_hours`` is dropped, for which the
+    ids of that period are kept as state; 0 turns this off. ``options`` go to Spark's source, for example
+    ``startingOffsets`` or ``maxFilesPerTrigger``.
     """
     if subscription is None:
         return stream_table(spark, source, "score_records", **options)
-    options |= {"kafka.bootstrap.servers": source, subscription.kind: subscription.topics}
-    return project_envelope(spark.readStream.format(CONNECTOR).options(**options).load())
+    options |= {"kafka.bootstrap.servers": source, subscription.kind: subscription.topics, "includeHeaders": "true"}
+    records = project_envelope(spark.readStream.format(CONNECTOR).options(**options).load())
+    if not resend_hours:
+        return records
+    # The watermark follows the time of reading, so no record is ever late for it.
+    return records.withWatermark("arrived_at", f"{resend_hours} hours").dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
-def as_kafka_records(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr("record_key AS key", "record_value AS value")
+def as_kafka_records(records: DataFrame) -> DataFrame:
+    """Spark's connector cannot set a record's timestamp, so the time travels in a header, beside the stable id."""
+    headers = {"record_id": "record_id", "record_micros": "unix_micros(record_ts)"}
+    entries = ", ".join(f"('{name}' AS key, binary(string({value})) AS value)" for name, value in headers.items())
+    return records.selectExpr("record_key AS key", "record_value AS value", f"array({entries}) AS headers")
 
 
 @dataclass(frozen=True)
@@ -61,8 +83,8 @@ class MessageSink:
     """Where messages go: the Kafka ``topic`` on ``servers``, or without those the ``folder`` itself.
 
     With a broker, the folder keeps a receipt for each message instead. A folder receives every batch exactly once.
-    A broker receives a batch again if the job stops between sending it and writing its receipts, and stamps the
-    records with its own time.
+    A broker receives a batch again if the job stops between sending it and writing its receipts, but under the
+    same ids, by which :func:`read_score_stream` drops the repeats.
     """
 
     folder: str

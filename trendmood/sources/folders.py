@@ -28,12 +28,16 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
-    """The values of the ``name=value`` folders directly under ``path``."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    children = (status.getPath().getName().partition("=") for status in file_system.listStatus(location))
+    return [status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory()]
+
+
+def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values of the ``name=value`` folders directly under ``path``."""
+    children = (child.partition("=") for child in subfolders(spark, path))
     return [value for prefix, _, value in children if prefix == name]
 
 
@@ -75,16 +79,26 @@ def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add ``rows`` to a Parquet table as the folder ``batch=<batch_id>``. A repeated batch adds nothing."""
+    """Add ``rows`` to a Parquet table as the folder ``batch=<batch_id>``, in a file per partition.
+
+    A repeated batch adds nothing.
+    """
     if not has_batch(rows.sparkSession, path, batch_id):
         with staged(rows.sparkSession, f"{path}/batch={batch_id}") as staging:
-            rows.write.parquet(staging)
+            rows.write.option("maxRecordsPerFile", 0).parquet(staging)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_folders(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """All Parquet files at any depth under ``paths``."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table that a job writes. It is empty until the job has written something."""
     if not exists(spark, path):

@@ -13,5 +13,8 @@ def combine_pages(board_pages: DataFrame, search_pages: DataFrame) -> DataFrame:
 
 
 def land_pages(board_pages: DataFrame, search_pages: DataFrame, path: str, delivery: int) -> None:
-    """Deliver the pages of finished passes to a landing folder, all at once. A repeated delivery adds nothing."""
-    folders.append_batch(combine_pages(board_pages, search_pages), path, delivery)
+    """Deliver the pages of finished passes to a landing folder, all at once. A repeated delivery adds nothing.
+
+    All pages of a pass go to the same file, so a stream may take any number of files per batch.
+    """
+    folders.append_batch(combine_pages(board_pages, search_pages).repartition("snapshot_id"), path, delivery)

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmood.functions.text import character_pairs, split_tokens
 from trendmood.operators.logistic import WEIGHTS_SCHEMA, LogisticModel
 from trendmood.operators.naive_bayes import COUNTS_SCHEMA, ClassTotals, SentimentModel
 from trendmood.operators.preprocessing import Preprocessing, Tokenizer
@@ -18,6 +19,9 @@ from trendmood.sources import folders
 from trendmood.sources.folders import Versions
 from trendmood.sources.tables import read_table
 
+# The tokenizers that a saved model names and so brings along. Any other must be passed again when loading.
+TOKENIZERS = {"character-pairs": character_pairs, "as-written": split_tokens}
+
 
 def save_model(model: SentimentModel, path: str, notes: Mapping[str, object] | None = None) -> int:
     """Save ``model`` as the current version at ``path``, along with any ``notes``, and return its number."""
@@ -34,7 +38,7 @@ def save_model(model: SentimentModel, path: str, notes: Mapping[str, object] | N
 def load_model(
     spark: SparkSession, path: str, version: int | None = None, tokenizer: Tokenizer | None = None
 ) -> SentimentModel:
-    """Load the current or a given version. A model trained with a custom ``tokenizer`` needs it passed again."""
+    """Load the current or a given version. A ``tokenizer`` that is not in ``TOKENIZERS`` must be passed again."""
     folder = Versions(spark, path).folder(version)
     settings = _read_settings(spark, folder)
     return SentimentModel(
@@ -78,6 +82,7 @@ def _save(terms: DataFrame, preprocessing: Preprocessing, settings: dict, path:
         "has_lexicon": preprocessing.segmenter is not None,
         "has_stopwords": preprocessing.stopwords is not None,
         "has_tokenizer": preprocessing.tokenizer is not None,
+        "tokenizer": next((name for name, known in TOKENIZERS.items() if known is preprocessing.tokenizer), None),
     }
     with versions.new(version) as folder:
         terms.write.parquet(f"{folder}/terms")
@@ -94,6 +99,7 @@ def _read_settings(spark: SparkSession, folder: str) -> dict:
 
 
 def _load_preprocessing(spark: SparkSession, folder: str, steps: dict, tokenizer: Tokenizer | None) -> Preprocessing:
+    tokenizer = tokenizer or TOKENIZERS.get(steps.get("tokenizer"))
     if steps["has_tokenizer"] != (tokenizer is not None):
         trained = "with" if steps["has_tokenizer"] else "without"
         raise ValueError(f"The model in {folder} was trained {trained} a custom tokenizer and must be loaded so.")

@@ -38,10 +38,13 @@ def quarantine_path(output: str) -> str:
 def quarantine(rejects: DataFrame, output: str, batch_id: int | None = None) -> None:
     """Store ``rejects`` under a job's ``output`` folder: once per ``batch_id``, or as a new batch without one.
 
-    In a strict session any reject stops the job instead, before it has published anything from that input.
+    Nothing is written if there are none. In a strict session any reject stops the job instead, before it has
+    published anything from that input.
     """
     spark, path = rejects.sparkSession, quarantine_path(output)
-    if settings.is_strict(spark) and (reject := rejects.first()):
+    if not (reject := rejects.first()):
+        return
+    if settings.is_strict(spark):
         raise ValueError(f"Row {reject.row_id} of {reject.source} is unusable: {reject.reason}")
     if batch_id is None:
         batch_id = folders.last_batch(spark, path) + 1

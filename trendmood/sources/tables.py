@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmood.sources.folders import Versions
+
 _LINES = "line_id bigint, raw_line string"
 _FETCH = "fetched_at timestamp, url string, http_status int, html string"
 
@@ -19,6 +21,7 @@ SCHEMAS = {
         "record_id bigint, record_key binary, record_value binary, record_ts timestamp, arrived_at timestamp"
     ),
     "result_files": "export_id bigint, written_at timestamp, csv_text string",
+    "pretrained_words": "entry_id bigint, word string, n_negative bigint, n_positive bigint",
 }
 
 
@@ -54,7 +57,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word, freq`` from a .parquet table, or from text lines that start with a word and its frequency."""
+    """Read ``word, freq`` from a .parquet table, a lexicon that a job stored, or lines that start with the two."""
+    if (stored := Versions(spark, path)).latest() >= 0:
+        return stored.read(SCHEMAS["lexicon"])
     if _is_parquet(path):
         return read_table(spark, path, "lexicon")
     fields = F.split(F.trim("raw_line"), r"\s+")

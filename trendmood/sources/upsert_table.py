@@ -5,13 +5,15 @@ table every time. Instead a batch writes only its own rows, and rows with the sa
 aggregation when the table is read or its small folders are combined.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.sources import folders
+from trendmood.sources.day_table import day_folders, write_days
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -23,6 +25,28 @@ class _Part(NamedTuple):
     last: int
     n_batches: int
 
+    def folder(self, path: str) -> str:
+        return f"{path}/batches={self.first}-{self.last}-{self.n_batches}"
+
+
+def _all_parts(spark: SparkSession, path: str) -> list[_Part]:
+    return [_Part(*map(int, name.split("-"))) for name in folders.partition_values(spark, path, "batches")]
+
+
+def _uncovered(parts: list[_Part]) -> list[_Part]:
+    """The parts that no other covers, oldest first."""
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not live or part.first > live[-1].last:
+            live.append(part)
+    return live
+
+
+def merged_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at ``path`` that have been merged into others and are no longer read."""
+    parts = _all_parts(spark, path)
+    return [part.folder(path) for part in sorted(set(parts).difference(_uncovered(parts)))]
+
 
 def newest_wins(key: list[str], version: str) -> Transform:
     """The merge that keeps, for each key, the row with the greatest ``version`` column."""
@@ -40,19 +64,35 @@ class UpsertTable:
     ``merge`` reduces rows of ``schema`` to one row per key, and must give the same result however the rows are
     grouped into calls. Whenever ``fan_in`` folders of equally many batches have piled up they are merged into
     one, so the number of folders to read grows only with the logarithm of the number of batches.
+
+    If the key includes a time, name it as ``instant``. Every folder is then divided by UTC day and ordered by it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform, fan_in: int = 16):
-        self.spark, self.path, self.schema, self.merge, self.fan_in = spark, path, schema, merge, fan_in
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Transform,
+        fan_in: int = 16,
+        instant: str | None = None,
+    ):
+        self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
+        self.fan_in, self.instant = fan_in, instant
         self._written: set[_Part] = set()
 
     def last_batch(self) -> int:
         """The id of the last batch applied, or -1."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def read(self, restrict: Transform | None = None) -> DataFrame:
-        """The current rows. ``restrict`` may select keys before the merge, so that only those are shuffled."""
-        rows = self._scan(self._parts())
+    def days_changed_after(self, batch_id: int) -> set[date]:
+        """At least the days that batches after ``batch_id`` have rows for."""
+        later = (part.folder(self.path) for part in self._parts() if part.last > batch_id)
+        return {day for folder in later for day in day_folders(self.spark, folder)}
+
+    def read(self, restrict: Transform | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or those of some ``days``. ``restrict`` may select keys before the merge shuffles them."""
+        rows = self._scan(self._parts(), days)
         return self.merge(restrict(rows) if restrict else rows)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -70,7 +110,7 @@ class UpsertTable:
     def _combine(self, parts: list[_Part]) -> None:
         # What the previous combination superseded goes only now, which gave its readers time to finish.
         for part in self._written.difference(parts):
-            folders.remove_own(self.spark, self._folder(part))
+            folders.remove_own(self.spark, part.folder(self.path))
         self._written.intersection_update(parts)
         while self._is_due(parts):
             small = parts[-self.fan_in :]
@@ -78,25 +118,19 @@ class UpsertTable:
             parts[-self.fan_in :] = [self._write(self.merge(self._scan(small)), whole)]
 
     def _parts(self) -> list[_Part]:
-        """The folders that no other folder covers, oldest first."""
-        names = folders.partition_values(self.spark, self.path, "batches")
-        found = [_Part(*map(int, name.split("-"))) for name in names]
-        live: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
-
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/batches={part.first}-{part.last}-{part.n_batches}"
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            return folders.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+        return _uncovered(_all_parts(self.spark, self.path))
+
+    def _scan(self, parts: list[_Part], days: Collection[date] | None = None) -> DataFrame:
+        paths = [part.folder(self.path) for part in parts]
+        if days is not None:
+            paths = [folder for path in paths for day, folder in day_folders(self.spark, path).items() if day in days]
+        return folders.read_folders(self.spark, paths, self.schema)
 
     def _write(self, rows: DataFrame, part: _Part) -> _Part:
-        with folders.staged(self.spark, self._folder(part)) as staging:
-            rows.write.parquet(staging)
+        with folders.staged(self.spark, part.folder(self.path)) as staging:
+            if self.instant:
+                write_days(rows, staging, self.instant)
+            else:
+                rows.write.parquet(staging)
         self._written.add(part)
         return part

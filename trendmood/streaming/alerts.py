@@ -8,6 +8,7 @@ from trendmood.functions.clock import add_seconds
 from trendmood.operators.messages import valid_scores
 from trendmood.operators.trends import mark_negative_turns
 from trendmood.operators.windows import Windowing, as_means, between_seconds, window_sums
+from trendmood.sources.day_table import days_of
 from trendmood.sources.upsert_table import UpsertTable, newest_wins
 from trendmood.streaming.batches import StreamJob
 from trendmood.streaming.windows import window_table
@@ -18,7 +19,7 @@ _SCHEMA = "title string, window_end timestamp, n bigint, avg_score double, is_al
 
 
 def _alert_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/alerts", _SCHEMA, newest_wins(_KEY, "batch_id"))
+    return UpsertTable(spark, f"{output}/alerts", _SCHEMA, newest_wins(_KEY, "batch_id"), instant="window_end")
 
 
 def _shifted(windows: DataFrame, seconds: list[int]) -> DataFrame:
@@ -32,7 +33,7 @@ def start_negative_alerts(
 ) -> StreamingQuery:
     """Keep one alert per stretch of negative windows. Late records may add, change or withdraw an alert.
 
-    A batch reconsiders only the windows that it changes and the ones right after them.
+    A batch reconsiders only the windows that it changes and the ones right after them, and reads only their days.
     """
     windows, alerts = window_table(records.sparkSession, output), _alert_table(records.sparkSession, output)
     slide = windowing.slide
@@ -45,8 +46,9 @@ def start_negative_alerts(
             return
         in_range = between_seconds("window_end", first - slide, last + slide + 1)
         neighbours = _shifted(changed, [-slide, 0, slide])
-        nearby = windows.read(lambda sums: sums.where(in_range).join(neighbours, _KEY, "left_semi"))
-        standing = alerts.read().where(in_range).selectExpr(*_KEY, "is_alert AS was_alert")
+        days = days_of(neighbours, "window_end")
+        nearby = windows.read(lambda sums: sums.where(in_range).join(neighbours, _KEY, "left_semi"), days)
+        standing = alerts.read(days=days).where(in_range).selectExpr(*_KEY, "is_alert AS was_alert")
         verdicts = (
             mark_negative_turns(as_means(nearby), windowing)
             .join(_shifted(changed, [0, slide]), _KEY, "left_semi")

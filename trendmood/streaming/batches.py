@@ -16,6 +16,11 @@ def stream_id(batch: DataFrame) -> str:
     return str(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
 
 
+def pass_over(batch: DataFrame) -> None:
+    """Skip a repeated batch. Spark commits a batch's state only as the batch is read, so even this one must be."""
+    batch.write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A job that runs a batch ``every_seconds``, or with None works off the available input and stops."""
@@ -54,7 +59,6 @@ class StreamJob:
             if batch_id > table.last_batch():
                 table.upsert(changes(batch, batch_id), batch_id)
             else:
-                # Spark commits a batch's state only as the batch is read, so even a repeated one must be.
-                batch.write.format("noop").mode("append").save()
+                pass_over(batch)
 
         return self.for_each_batch(stream, apply)

@@ -14,7 +14,7 @@ from trendmood.sources import folders
 from trendmood.sources.exports import export_snapshot, export_versions
 from trendmood.sources.folders import Versions
 from trendmood.sources.quarantine import quarantine
-from trendmood.streaming.batches import StreamJob
+from trendmood.streaming.batches import StreamJob, pass_over
 from trendmood.workspace import cached, spread
 
 LIVE_TABLE = "live_topic_sentiment"
@@ -76,6 +76,8 @@ def start_live_result(
             with cached(decode_keeping_rejects(spread(batch))) as decoded:
                 quarantine(rejected_records(decoded), output, batch_id)
                 stored_panes.replace(advance(decoded.where("is_valid")), batch_id)
+        else:
+            pass_over(batch)
         export_snapshot(show(), exports)
 
     show()

@@ -26,8 +26,9 @@ def score_page_stream(
 ) -> StreamingQuery:
     """Score every post under every topic of a stream of ``landed_pages`` and publish the scores.
 
-    The pages of a pass must arrive in the same micro-batch, so the job keeps no state. A message is timed at the
-    fetch of its search page. Unusable pages, entries and cards are quarantined.
+    The pages of a pass must arrive in the same micro-batch, so the job keeps no state; ``land_pages`` sees to that
+    under any ``maxFilesPerTrigger``. A message is timed at the fetch of its search page. Unusable pages, entries and
+    cards are quarantined, and so are search pages that come without their board.
     """
     model = load_model(pages.sparkSession, model_path)
     sink.open(pages.sparkSession)

@@ -21,6 +21,7 @@ from trendmood.operators.windows import (
     window_sums,
 )
 from trendmood.sources import folders
+from trendmood.sources.feed import MESSAGE_KEY
 from trendmood.sources.models import load_model
 from trendmood.sources.upsert_table import UpsertTable
 from trendmood.streaming.batches import StreamJob
@@ -28,7 +29,10 @@ from trendmood.workspace import spread
 
 
 def window_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/windows", WINDOW_SUMS_SCHEMA, lambda sums: add_sums(sums, *WINDOW_KEY))
+    def merge(sums: DataFrame) -> DataFrame:
+        return add_sums(sums, *WINDOW_KEY)
+
+    return UpsertTable(spark, f"{output}/windows", WINDOW_SUMS_SCHEMA, merge, instant="window_end")
 
 
 def read_sliding_windows(spark: SparkSession, output: str) -> DataFrame:
@@ -72,9 +76,15 @@ def start_closed_windows(
     windowing: Windowing = Windowing(),
     wait_seconds: int = 30,
     every_seconds: int | None = None,
+    drop_resends: bool = False,
 ) -> StreamingQuery:
-    """Append each window's topic means once, when the feed is ``wait_seconds`` past its end, and then forget it."""
+    """Append each window's topic means once, when the feed is ``wait_seconds`` past its end, and then forget it.
+
+    A stream can have only one watermark. So read a broker with ``resend_hours=0`` and pass ``drop_resends``, which
+    drops repeated messages, and with them all that are more than ``wait_seconds`` late.
+    """
     scores = valid_scores(records).withWatermark("record_ts", f"{wait_seconds} seconds")
+    scores = scores.dropDuplicates(MESSAGE_KEY) if drop_resends else scores
     writer = StreamJob("closed-windows", output, every_seconds).writer(as_means(window_sums(scores, windowing)))
     return writer.format("parquet").start(f"{output}/closed_windows")
 
