@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.llm import byte_bpe
-from trendmood.llm.frames import Carried, in_long_tasks
+from trendmood.llm.frames import Carried, in_long_tasks, limit_arrow_batches
 from trendmood.llm.near_dedup import drop_near_duplicates
 from trendmood.llm.quality import score_quality, train_quality_model
 from trendmood.llm.queries import BYTE_VOCABULARY, read, training_mix
@@ -18,6 +18,7 @@ from trendmood.workspace import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on ``docs`` and drop what it rejects, which includes null and empty texts."""
+    limit_arrow_batches(spark)
     carried = Carried(docs, used=["doc_id", "text"])
     rows = docs.select(carried.hidden)
     return score_quality(rows, train_quality_model(rows)).where("kept").select(carried.restored)
@@ -25,6 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies, and of repeated rows, keep one. Rows without words or without an id all stay."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text with ``ids``, and add ``n_tokens`` and the digest of what the ids decode to."""
+    limit_arrow_batches(spark)
     vocabulary = byte_bpe.ByteVocabulary.load(BYTE_VOCABULARY)
     return byte_bpe.encode(in_long_tasks(docs), vocabulary).withColumns(
         {

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from trendmood.llm import ragged
 from trendmood.llm.frames import Carried, let
-from trendmood.llm.words import WordIds, WordIndex, tokenizer_file
+from trendmood.llm.words import WordIds, WordIndex, releases_memory, tokenizer_file
 
 # The split pattern that goes with the public 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -220,6 +220,7 @@ def _cut_where_nothing_merges(words: pa.Array, seams: list[np.ndarray]) -> tuple
     return ragged.binary_array(data, cuts), np.searchsorted(cuts, word_bounds)
 
 
+@releases_memory
 def _announce_words(seams: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of new words with their ``slot``, then rows of documents with their words' ``slots``, in turns."""
     index, by_word = WordIndex(), WordIds()
@@ -245,6 +246,7 @@ def _announce_words(seams: list[np.ndarray], batches: Iterator[pa.RecordBatch])
                 yield pa.record_batch(blank | filled)
 
 
+@releases_memory
 def _spell_documents(with_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = WordIds()
     for batch in batches:

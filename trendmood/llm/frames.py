@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood import settings
@@ -11,6 +11,7 @@ from trendmood.operators.components import connected_components
 
 _HASH_RANGE = 2**62
 _TASK_BYTES = 128 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Carried:
@@ -35,6 +36,15 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     )
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 4 MB, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With documents, each task would hold 64 MB several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def in_long_tasks(scan: DataFrame) -> DataFrame:
     """A scan in tasks of Spark's default split size, as far as that keeps all cores busy.
 

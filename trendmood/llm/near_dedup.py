@@ -24,7 +24,7 @@ from trendmood.llm import ragged
 from trendmood.llm.frames import Carried, component_ids, with_component
 from trendmood.llm.lsh_forest import Forest
 from trendmood.llm.shingles import hashed_sets, shingle_set
-from trendmood.llm.words import text_chunks
+from trendmood.llm.words import releases_memory, text_chunks
 from trendmood.operators.skew import broadcast_if_small, salted_join
 from trendmood.workspace import materialize, spread
 
@@ -93,6 +93,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, for
 
 
 def _sketch(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
+    @releases_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"]

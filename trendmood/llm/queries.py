@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendmood.llm import byte_bpe
 from trendmood.llm.embedding_dedup import embedding_duplicates
-from trendmood.llm.frames import in_long_tasks
+from trendmood.llm.frames import in_long_tasks, limit_arrow_batches
 from trendmood.llm.mixing import Mix, plan_mix, repeating_weights
 from trendmood.llm.near_dedup import near_duplicates
 from trendmood.llm.personal_data import BASE_DETECTORS
@@ -33,6 +33,7 @@ QUERY_STRIDE = 100
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -1,7 +1,8 @@
 """The words of a batch of texts, as Arrow and NumPy arrays inside a task."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,17 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
+def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Hand Arrow's free memory back when ``task`` is done. Idle Python workers stay alive and would keep it."""
+
+    @wraps(task)
+    def run(*arguments):
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Whole texts, about ``n_bytes`` at a time. A null text is empty."""
     texts = texts.cast(pa.string())
