@@ -11,6 +11,8 @@ from tests.helpers import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import DOCUMENTS, EMBEDDINGS, ODD_TEXTS, junk, prose, table, with_clashes, write_table
 from trendmood.llm import queries
+from trendmood.llm.__main__ import main
+from trendmood.llm.token_store import read_token_store
 from trendmood.workspace import materialize
 
 
@@ -63,6 +65,13 @@ def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert result.collect() == [] and len(result.columns) >= 4
 
 
+def test_the_command_line_keeps_the_result_and_the_store(spark, tmp_path):
+    folder = write_table(tmp_path, "documents", [(1, None, "a")], DOCUMENTS)
+    main(["token_store_round_trip", "--data", folder, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/result").count() == 1
+    assert_same_rows(read_token_store(spark, f"{tmp_path}/out/tokens"), [(1, 0, 1, [queries.END_ID])])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark):
     rng = random.Random(1)
     clean = [prose(rng, rng.randint(60, 200)) for _ in range(90)] + [prose(rng, 20_000)]
