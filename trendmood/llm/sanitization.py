@@ -20,7 +20,7 @@ from trendmood.llm.frames import Carried, let
 from trendmood.llm.personal_data import DETECTORS, TERM_CHARACTER, Detector, find_mentions
 from trendmood.llm.spans import find_spans, gaps_between, isolated, no_spans, replace_spans
 from trendmood.operators.columns import with_column_once
-from trendmood.operators.skew import broadcast_if_small, fits_broadcast, salted_join
+from trendmood.operators.skew import broadcast_if_small, salted_join
 from trendmood.workspace import materialize, spread
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -105,7 +105,7 @@ def _risky_forms(flagged: DataFrame, clean: DataFrame, n_docs: int, policy: Disc
     beside = mentions.select("row_id", "entity", "context_id", F.explode(policy.forms(F.col("context"))).alias("form"))
     together = materialize(evidence(beside, "n_both", "entity", "form"))
     texts = clean.select("text").union(cut.select(F.array_join("gaps", " ")))
-    counted = salted_join(together, _document_counts(texts, together, policy), ["form"])
+    counted = salted_join(together, _document_counts(texts, policy), ["form"])
     counted = salted_join(counted, evidence(mentions, "n_entity", "entity"), ["entity"], counted=together)
 
     information = F.log(n_docs / F.col("n_entity"))
@@ -115,14 +115,10 @@ def _risky_forms(flagged: DataFrame, clean: DataFrame, n_docs: int, policy: Disc
     return materialize(in_rows.groupBy("row_id").agg(F.array_join(F.collect_set("form"), " ").alias("risky")))
 
 
-def _document_counts(texts: DataFrame, wanted: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """In how many texts each ``form`` of ``wanted`` occurs. If those are too many to broadcast, all are counted."""
+def _document_counts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """In how many texts each ``form`` occurs. Every task sums its own first, so a common word is no hot key."""
     forms = texts.select(F.explode(policy.forms(_terms(F.col("text")))).alias("form"))
-    if wanted.isEmpty():
-        forms = forms.limit(0)
-    elif fits_broadcast(wanted.select("form")):
-        forms = forms.join(F.broadcast(wanted.select("form")), "form", "semi")
-    return forms.groupBy("form").agg(F.count("*").alias("n_form"))
+    return materialize(forms.groupBy("form").agg(F.count("*").alias("n_form")))
 
 
 def _term_spans(policy: DisclosurePolicy) -> Column:
