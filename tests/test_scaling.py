@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import TIGHT_LIMITS, assert_same_rows, settings
-from trendmood.operators import lookup
+from trendmood.operators import lookup, ordered
+from trendmood.operators.bloom import BloomFilter
 from trendmood.operators.components import connected_components
 from trendmood.operators.hashtags import stories, tagged_together
 from trendmood.operators.lookup import Lookup
@@ -45,6 +46,25 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, skewed):
     assert len({row.task for row in hot}) > 2
 
 
+def test_only_the_rows_of_large_groups_are_stored_again(spark, skewed, monkeypatch):
+    expected, stored = number_rows(skewed, "number", ["id"], ["key"]), []
+    monkeypatch.setattr(ordered, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    with settings(spark, {**TIGHT_LIMITS, GROUP_ROWS: "100"}):
+        assert_same_rows(number_rows(skewed, "number", ["id"], ["key"]), expected)
+    assert [table.count() for table in stored] == [3000, 1, skewed.where("key = 0").count()]
+
+
+@pytest.mark.parametrize("limit, most_strays", [(64, 19_000), (16_000, 400)])
+def test_a_bloom_filter_keeps_every_listed_key_within_the_limit(spark, limit, most_strays):
+    rows = spark.range(20_000).selectExpr("id", "concat('w', id) AS word")
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        listed = BloomFilter.of(rows.where("id < 1000"), "word")
+        assert BloomFilter.of(rows.where("id < 0"), "word").sift(rows).isEmpty()
+    kept = listed.sift(rows)
+    assert listed.blocks.agg(F.sum(row_bytes(listed.blocks))).first()[0] <= limit and n_shuffles(plan_of(kept)) == 0
+    assert kept.where("id < 1000").count() == 1000 and kept.where("id >= 1000").count() <= most_strays
+
+
 def test_preceding_max_crosses_slices(spark, skewed):
     with settings(spark, TIGHT_LIMITS):
         rows = sorted(preceding_max(skewed, "before", F.col("value"), ["id"]).collect())

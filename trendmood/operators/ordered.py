@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmood import settings
+from trendmood.operators.skew import fits_broadcast
 from trendmood.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -53,7 +54,7 @@ def _running(
     combine: Callable[[Column, Column], Column],
     frame_end: int,
 ) -> DataFrame:
-    """A plain window if every group is measured to be small, and otherwise two levels of windows.
+    """A plain window over the groups that are measured to be small, and two levels of windows over the others.
 
     For the two levels, the rows are cut into ordered slices of similar size. Each slice is scanned on its own and
     then corrected by the aggregate of the group's earlier slices. Group keys must not be null.
@@ -63,26 +64,34 @@ def _running(
         window = Window.partitionBy(*group).orderBy(*order_by)
         return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, frame_end))
 
-    if partition_by:
-        rows = materialize(rows)
-        sizes = rows.groupBy(*partition_by).count()
-        if sizes.where(F.col("count") > settings.group_rows(rows.sparkSession)).isEmpty():
-            return rows.withColumn(name, within(*partition_by))
-
-    # Slice bounds come from a sample. Writing the slices fixes them for both readers and for retried tasks.
-    sliced = materialize(
-        rows.repartitionByRange(*partition_by, *order_by).withColumns(
-            {"_group": F.struct(*partition_by) if partition_by else F.lit(0), "_slice": F.spark_partition_id()}
+    def in_slices(part: DataFrame) -> DataFrame:
+        # Slice bounds come from a sample. Writing the slices fixes them for both readers and for retried tasks.
+        sliced = materialize(
+            part.repartitionByRange(*partition_by, *order_by).withColumns(
+                {"_group": F.struct(*partition_by) if partition_by else F.lit(0), "_slice": F.spark_partition_id()}
+            )
+        )
+        earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.groupBy("_group", "_slice")
+            .agg(aggregate(value).alias("_own"))
+            .select("_group", "_slice", aggregate(F.col("_own")).over(earlier_slices).alias("_before"))
+            .where("_before IS NOT NULL")
         )
-    )
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(aggregate(value).alias("_own"))
-        .select("_group", "_slice", aggregate(F.col("_own")).over(earlier_slices).alias("_before"))
-        .where("_before IS NOT NULL")
-    )
-    # Only the first group of a slice can have begun earlier, so the broadcast has at most one row per slice.
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
-        *rows.columns, combine(F.col("_before"), within("_group", "_slice")).alias(name)
-    )
+        # Only the first group of a slice can have begun earlier, so the broadcast has at most one row per slice.
+        return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+            *rows.columns, combine(F.col("_before"), within("_group", "_slice")).alias(name)
+        )
+
+    if not partition_by:
+        return in_slices(rows)
+
+    rows, key = materialize(rows), list(partition_by)
+    large = rows.groupBy(key).count().where(F.col("count") > settings.group_rows(rows.sparkSession)).select(key)
+    if large.isEmpty():
+        return rows.withColumn(name, within(*key))
+    large = materialize(large)
+    if not fits_broadcast(large):
+        return in_slices(rows)
+    of_large, of_small = (rows.join(F.broadcast(large), key, how) for how in ("semi", "anti"))
+    return in_slices(of_large).unionByName(of_small.withColumn(name, within(*key)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trendmood import settings
 from trendmood.functions.text import HAN
 from trendmood.functions.word_cuts import build_trie, space_words
+from trendmood.operators.bloom import BloomFilter
 from trendmood.operators.lookup import Lookup
 from trendmood.operators.skew import row_bytes
 from trendmood.workspace import materialize
@@ -64,8 +65,11 @@ class Segmenter:
         return spaced
 
     def _space_with_join(self, rows: DataFrame, column: str) -> DataFrame:
-        """Look up every substring of each distinct text, and cut a batch with just the entries found for it."""
-        total = self.total_frequency
+        """Look up the substrings of each distinct text, and cut a batch with just the entries found for it.
+
+        Most substrings are no words. A Bloom filter drops those where they arise, so they are never shuffled.
+        """
+        total, listed = self.total_frequency, BloomFilter.of(self.lexicon, "word")
 
         @F.arrow_udf("string")
         def spaced(texts: pa.Array, entries: pa.Array) -> pa.Array:
@@ -78,7 +82,7 @@ class Segmenter:
         texts = materialize(keyed.groupBy("_digest", column).agg(F.count("*").alias("_copies")))
 
         def substrings(stored: DataFrame) -> DataFrame:
-            return (
+            return listed.sift(
                 stored.select("_digest", F.explode(F.array_distinct(from_each_position)).alias("ahead"))
                 .selectExpr("*", "explode(sequence(1, length(ahead))) AS n_characters")
                 .selectExpr("_digest", "left(ahead, n_characters) AS word")
