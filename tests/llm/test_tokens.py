@@ -3,6 +3,7 @@
 import heapq
 import random
 import string
+import sys
 import zlib
 from itertools import accumulate, product
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ def texts() -> list[str | None]:
         *("".join(rng.choices(alphabet, k=60)) for _ in range(300)),
         *("".join(rng.choices("etaoinsh", k=size)) for size in (511, 512, 1500)),
         "a" * 100_001,
+        "\U00031350's \U000105c0're a\u1c89'll 1\U00011f50't \U0001fae8's \U000e0fff'd",
         prose(rng, 30_000),
     ]
 
@@ -70,6 +73,16 @@ def test_byte_bpe_passes_columns_on_and_outlives_a_full_word_index(spark, monkey
     assert [tuple(row) for row in encoded.collect()] == [(None, *["extra"] * len(CLASHING), ids) for ids in expected]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_character_classes_are_those_of_tiktoken_for_every_code_point(spark, pattern):
+    text = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([value]): value for value in range(256)}
+    matcher = tiktoken.Encoding("matches", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    matches = F.regexp_extract_all("text", F.lit(byte_bpe.java_pattern(pattern)), 0)
+    found = table(spark, [(1, text)], TEXTS).select(F.array_join(matches, "")).first()[0]
+    assert not set(found) ^ set(bytes(matcher.encode_ordinary(text)).decode())
+
+
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
     rows = table(spark, [(1, [64, None, -1, 10**6]), (2, None), (3, [])], IDS)
     decoded = rows.select(byte_bpe.decode(F.col("ids"), vocabulary).alias("data")).collect()

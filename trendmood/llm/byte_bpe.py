@@ -9,9 +9,10 @@ their pieces repeat more often than they do.
 
 import base64
 import json
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -87,12 +88,12 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, with_bytes: bool = False
     ``with_bytes`` adds ``id_bytes``, the same as little-endian unsigned 32-bit integers.
 
     Every row gives one row, repeated ones included, and a null or empty text has no ids. Texts and words may have
-    any length. Of two merges with the same rank the left one goes first. Letters and digits are those of the JVM's
-    Unicode version.
+    any length. Of two merges with the same rank the left one goes first. Letters and digits include those that are
+    newer than the JVM.
     """
     results = StructType.fromDDL("ids array<int>" + ", id_bytes binary" * with_bytes)
     carried = Carried(docs, ["text", *results.names])
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(java_pattern(vocabulary.pattern)), 0)
     split = docs.select(*carried.hidden, words.alias("words"))
 
     passed_on = split.drop("words").schema.toNullable()
@@ -137,6 +138,22 @@ def merge_bytes(word: Column, vocabulary: ByteVocabulary) -> Column:
     return F.when(word.isNotNull(), let(rank_map, fold).cast("array<int>"))
 
 
+@cache
+def java_pattern(pattern: str) -> str:
+    """A split pattern for Spark, whose classes of letters and numbers also hold those that the JVM does not know yet.
+
+    Java 17 has Unicode 13, and would take thousands of later letters for punctuation. Arrow's tables decide those.
+    """
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = pa.array(map(chr, points), pa.string(), size=len(points))
+    for name, is_member in ((r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric)):
+        members = points[is_member(characters).to_numpy(zero_copy_only=False)]
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        ranges = "".join(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}" for run in runs)
+        pattern = pattern.replace(name, rf"[{name}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
+
+
 def _literal(value: list, data_type: str) -> Column:
     """A large constant, sent as one string. The optimizer folds it into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
