@@ -18,6 +18,7 @@ from trendmood.operators.naive_bayes import look_up_terms, score_sentiment
 from trendmood.operators.ordered import number_rows, preceding_max, top_rows
 from trendmood.operators.pages import parse_boards, parse_searches, posts_by_topic, ranked_topics
 from trendmood.operators.posts import mean_over_sentences
+from trendmood.operators.segmenter import Segmenter
 from trendmood.operators.skew import row_bytes, salted_join
 from trendmood.operators.windows import latest_window, window_sums
 from trendmood.settings import BROADCAST_BYTES, GROUP_ROWS
@@ -65,6 +66,22 @@ def test_a_bloom_filter_keeps_every_listed_key_within_the_limit(spark, limit, mo
     assert kept.where("id < 1000").count() == 1000 and kept.where("id >= 1000").count() <= most_strays
 
 
+@pytest.mark.parametrize("lengths", [(1,), (1, 2, 3, 6)], ids=["only characters", "longer words"])
+def test_a_lexicon_too_large_to_broadcast_cuts_alike(spark, lengths):
+    rng = random.Random(4)
+
+    def spelled(length: int) -> str:
+        return "".join(rng.choices("天气不好下雨今明很大小风云雪冷热", k=length))
+
+    entries = [(spelled(rng.choice(lengths)), rng.randint(1, 50)) for _ in range(150)]
+    texts = ["".join(rng.choice(entries)[0] + spelled(rng.randint(0, 2)) for _ in range(8)) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate([*texts, texts[0], None, "", "a 天"])), "id int, text string")
+    segmenter = Segmenter(spark.createDataFrame(entries, "word string, freq bigint"))
+    expected = segmenter.space(rows, "text").collect()
+    with settings(spark, {BROADCAST_BYTES: "8000"}):
+        assert_same_rows(segmenter.space(rows, "text"), expected)
+
+
 def test_preceding_max_crosses_slices(spark, skewed):
     with settings(spark, TIGHT_LIMITS):
         rows = sorted(preceding_max(skewed, "before", F.col("value"), ["id"]).collect())

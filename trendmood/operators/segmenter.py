@@ -3,6 +3,7 @@
 from functools import cached_property
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -64,29 +65,41 @@ class Segmenter:
 
         return spaced
 
+    @cached_property
+    def _characters(self) -> Broadcast:
+        """The entries of one Han character. There are only 20,992 of those, which bounds the broadcast."""
+        entries = self.frequencies().where(F.col("word").rlike(rf"\A{HAN}\z"))
+        return self.lexicon.sparkSession.sparkContext.broadcast(entries.toArrow())
+
+    @cached_property
+    def _words_and_beginnings(self) -> BloomFilter:
+        longer = self.lexicon.where("length(word) > 1")
+        return BloomFilter.of(longer.selectExpr("explode(array(word, left(word, 2))) AS word"), "word")
+
     def _space_with_join(self, rows: DataFrame, column: str) -> DataFrame:
         """Look up the substrings of each distinct text, and cut a batch with just the entries found for it.
 
-        Most substrings are no words. A Bloom filter drops those where they arise, so they are never shuffled.
+        Substrings are made only at places whose next two characters begin a word. Most of those are still no words,
+        and are dropped where they arise, so they are never shuffled. A Bloom filter decides both.
         """
-        total, listed = self.total_frequency, BloomFilter.of(self.lexicon, "word")
+        total, characters, listed = self.total_frequency, self._characters, self._words_and_beginnings
 
         @F.arrow_udf("string")
         def spaced(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            freqs = {entry["word"]: entry["freq"] for entry in entries.flatten().to_pylist()}
-            trie = build_trie(list(freqs), list(freqs.values()), total)
+            longer = pa.Table.from_struct_array(entries.flatten()).group_by(["word", "freq"]).aggregate([])
+            own = pa.concat_tables([characters.value, longer], promote_options="default")
+            trie = build_trie(own["word"].to_numpy(), own["freq"].to_numpy(), total)
             return pa.array(space_words(texts.to_numpy(zero_copy_only=False), trie), pa.string())
 
-        from_each_position = F.regexp_extract_all(column, F.lit(f"(?=({HAN}{{1,{self._size.longest}}}))"), 1)
+        from_each_position = F.regexp_extract_all(column, F.lit(f"(?=({HAN}{{2,{max(self._size.longest, 2)}}}))"), 1)
         keyed = rows.withColumn("_digest", F.sha2(column, 256))
         texts = materialize(keyed.groupBy("_digest", column).agg(F.count("*").alias("_copies")))
 
         def substrings(stored: DataFrame) -> DataFrame:
-            return listed.sift(
-                stored.select("_digest", F.explode(F.array_distinct(from_each_position)).alias("ahead"))
-                .selectExpr("*", "explode(sequence(1, length(ahead))) AS n_characters")
-                .selectExpr("_digest", "left(ahead, n_characters) AS word")
-            )
+            places = stored.select("_digest", F.explode(F.array_distinct(from_each_position)).alias("ahead"))
+            begun = listed.sift(places.withColumn("word", F.substring("ahead", 1, 2)))
+            lengths = begun.selectExpr("_digest", "ahead", "explode(sequence(2, length(ahead))) AS n_characters")
+            return listed.sift(lengths.selectExpr("_digest", "left(ahead, n_characters) AS word"))
 
         found = (
             Lookup(self.frequencies(), ["word"], "freq", self._size.n_bytes, total)
