@@ -13,6 +13,7 @@ from trendmood.operators.evaluation import classification_report, confusion_cell
 from trendmood.operators.naive_bayes import predict_label, score_sentiment, train_naive_bayes
 from trendmood.operators.posts import mean_over_sentences
 from trendmood.operators.preprocessing import Preprocessing
+from trendmood.operators.selection import cross_validate
 from trendmood.sources.models import load_model, save_model
 
 # Each text's score as a whole, and as the mean over its sentences.
@@ -95,6 +96,13 @@ def test_every_label_is_a_class_however_many_there_are(spark, posts):
     assert tuple(cells.selectExpr("count(*)", "sum(n)").first()) == (1001**2, 1001)
 
 
+def test_cross_validation_takes_any_number_of_classes(spark):
+    # Each class has a word of its own and two lines, which fall into different folds.
+    own_word = "concat('w', translate(string(id DIV 2), '0123456789', 'abcdefghij')) AS text"
+    lines = spark.range(2002).selectExpr("id AS line_id", "int(id DIV 2) AS label", own_word)
+    assert_same_rows(cross_validate(lines, Preprocessing(), alphas=[0.1]), [(0.1, 2002, 2002, 1.0, True)])
+
+
 def test_report(spark):
     predictions = spark.createDataFrame(zip([1, 1, 1, 1, 0, 0], [1, 1, 0, 0, 0, 1]), "label int, predicted_label int")
     expected = [

@@ -137,12 +137,11 @@ def gather_labels(long_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return long_counts.groupBy(*by, "term").agg(counts.alias("counts"))
 
 
-def model_from_counts(counts: DataFrame, preprocessing: Preprocessing, alpha: float = 1.0) -> SentimentModel:
-    """Materialize a counts table and total it by class."""
-    counts = materialize(counts)
-    per_label = collect_classes(
-        counts.selectExpr("term", "posexplode(counts) AS (position, label, n)")
-        .groupBy("label")
+def class_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``label`` of a counts table: ``n_docs``, ``n_terms``, and its part of the vocabulary and of its bytes."""
+    return (
+        counts.selectExpr(*by, "term", "posexplode(counts) AS (position, label, n)")
+        .groupBy(*by, "label")
         .agg(
             F.expr("sum(if(term IS NULL, n, 0)) AS n_docs"),
             F.expr("sum(if(term IS NULL, 0, n)) AS n_terms"),
@@ -151,6 +150,12 @@ def model_from_counts(counts: DataFrame, preprocessing: Preprocessing, alpha: fl
             F.expr("sum(if(position = 0, nvl(octet_length(term), 0), 0)) AS n_bytes"),
         )
     )
+
+
+def model_from_counts(counts: DataFrame, preprocessing: Preprocessing, alpha: float = 1.0) -> SentimentModel:
+    """Materialize a counts table and total it by class."""
+    counts = materialize(counts)
+    per_label = collect_classes(class_totals(counts))
     return SentimentModel(
         counts,
         preprocessing,
@@ -197,10 +202,10 @@ def label_array(labels: Sequence[int]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(str, labels))}) AS array<int>)")
 
 
-def most_probable(labels: Sequence[int], log_weights: Column) -> Column:
+def most_probable(labels: Column, log_weights: Column) -> Column:
     """Of the ascending ``labels``, the first whose log weight ties with the greatest. Null rules a label out."""
     is_top = _against_greatest(log_weights, lambda difference: difference >= -TIE)
-    return F.get(label_array(labels), F.array_position(is_top, True).cast("int") - 1)
+    return F.get(labels, F.array_position(is_top, True).cast("int") - 1)
 
 
 def _against_greatest(values: Column, function: Callable[[Column], Column]) -> Column:
@@ -271,7 +276,7 @@ def classify_terms(documents: DataFrame, model: SentimentModel) -> DataFrame:
             *key,
             "probabilities",
             F.get("probabilities", 1).alias("score"),
-            most_probable(model.labels, F.col("log_odds")).alias("predicted_label"),
+            most_probable(label_array(model.labels), F.col("log_odds")).alias("predicted_label"),
         )
     )
 

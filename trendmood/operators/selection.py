@@ -2,21 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.scores import ratio
 from trendmood.operators.lookup import Lookup
-from trendmood.operators.naive_bayes import (
-    collect_classes,
-    count_in,
-    count_terms,
-    gather_labels,
-    most_probable,
-    total_count,
-)
+from trendmood.operators.naive_bayes import class_totals, count_terms, gather_labels, most_probable, total_count
 from trendmood.operators.preprocessing import Preprocessing
 from trendmood.workspace import materialize
 
@@ -89,21 +81,16 @@ def _test_variants(counts: DataFrame, documents: DataFrame, n_variants: int, alp
     ``variant, line_id, label, terms``.
     """
     models = materialize(gather_labels(counts, by=["variant"]))
-    seen_labels = models.where("term IS NULL").selectExpr("explode(map_keys(counts)) AS label").distinct()
-    labels = [row.label for row in collect_classes(seen_labels)]
-    is_term = F.col("term").isNotNull()
-    totals = models.groupBy("variant").agg(
-        F.count("term").alias("vocabulary_size"),
-        *(F.sum(F.when(~is_term, count_in(label))).alias(f"docs_{c}") for c, label in enumerate(labels)),
-        *(F.sum(F.when(is_term, count_in(label))).alias(f"terms_{c}") for c, label in enumerate(labels)),
-    )
+    by_variant = class_totals(models, by=["variant"]).groupBy("variant")
+    classes = F.expr("map_from_entries(sort_array(collect_list((label, (n_docs, n_terms))))) AS classes")
+    totals = materialize(by_variant.agg(F.sum("n_new").alias("vocabulary_size"), classes))
     every_case = (
         counts.sparkSession.range(n_variants, numPartitions=1)
         .select(F.expr("int(id) AS variant"), F.explode(F.lit([float(alpha) for alpha in alphas])).alias("alpha"))
         .join(totals.select("variant", "vocabulary_size"), "variant", "left")
     )
     return (
-        _predict_under_variants(documents, models, totals, labels, alphas)
+        _predict_under_variants(documents, models, totals, alphas)
         .unionByName(every_case, allowMissingColumns=True)
         .groupBy("variant", "alpha")
         .agg(
@@ -115,36 +102,38 @@ def _test_variants(counts: DataFrame, documents: DataFrame, n_variants: int, alp
 
 
 def _predict_under_variants(
-    documents: DataFrame, models: DataFrame, totals: DataFrame, labels: list[int], alphas: Sequence[float]
+    documents: DataFrame, models: DataFrame, totals: DataFrame, alphas: Sequence[float]
 ) -> DataFrame:
-    """``variant, alpha, label, predicted_label`` for each line and smoothing strength.
+    """``variant, alpha, label, predicted_label`` for each line and smoothing strength, with any number of classes.
 
-    The join sums only the logarithms of the likelihoods' numerators. Their denominators are the same for all terms
-    of a variant and class, and are taken off afterwards.
+    Every known term counts as unseen in every class, and gets a row only for the classes that have seen it. That
+    row's gain is the log of how much likelier the term is there than an unseen one.
     """
-    numerators = {
-        f"log_{a}_{c}": F.ln(count_in(label) + alpha)
-        for a, alpha in enumerate(alphas)
-        for c, label in enumerate(labels)
-    }
-    table = models.withColumns({"frequency": total_count(), **numerators}).drop("counts")
-    occurrences = documents.select("variant", "line_id", "label", F.explode_outer("terms").alias("term"))
-
-    def case(a: int, alpha: float) -> str:
-        # The logarithm of 0 documents is null, which rules out a class that the variant has not seen.
-        log_weights = ", ".join(
-            f"ln(docs_{c}) + nvl(log_{a}_{c} - n_known * ln(terms_{c} + {alpha}D * vocabulary_size), 0)"
-            for c in range(len(labels))
-        )
-        return f"({alpha}D AS alpha, CAST(array({log_weights}) AS array<double>) AS log_weights)"
+    line = "variant", "line_id", "label"
+    gains = F.array(*(F.sum(F.log1p(F.col("n") / alpha)) for alpha in alphas))
+
+    def occurrences(rows: DataFrame) -> DataFrame:
+        return rows.select(*line, F.explode_outer("terms").alias("term"))
+
+    def log_weight(_: Column, own: Column, gains: Column) -> Column:
+        n_slots = own["n_terms"] / F.col("alpha") + F.greatest("vocabulary_size", F.lit(1))
+        return F.ln(own["n_docs"]) + F.coalesce(gains[F.col("place")], F.lit(0.0)) - F.col("n_known") * F.ln(n_slots)
 
     return (
-        Lookup.measure(table, ["variant", "term"], "frequency")
-        .attach(occurrences, "left")
-        .groupBy("variant", "line_id", "label")
-        .agg(F.count("frequency").alias("n_known"), *(F.sum(name).alias(name) for name in numerators))
+        Lookup.measure(models.withColumn("frequency", total_count()), ["variant", "term"], "frequency")
+        .attach(documents, "left", occurrences)
+        .selectExpr(*line, "posexplode_outer(counts) AS (position, class, n)")
+        .groupBy(*line, "class")
+        .agg(gains.alias("gains"), F.expr("count_if(position = 0) AS n_known"))
+        .groupBy(*line)
+        .agg(
+            F.expr("map_from_entries(collect_list(if(class IS NULL, NULL, (class, gains)))) AS gains"),
+            F.sum("n_known").alias("n_known"),
+        )
         # The totals have one row per variant.
         .join(F.broadcast(totals), "variant", "left")
-        .selectExpr("variant", "label", f"inline(array({', '.join(starmap(case, enumerate(alphas)))}))")
-        .select("variant", "alpha", "label", most_probable(labels, F.col("log_weights")).alias("predicted_label"))
+        .select("*", F.posexplode(F.lit([float(alpha) for alpha in alphas])).alias("place", "alpha"))
+        .withColumn("log_weights", F.map_values(F.map_zip_with("classes", "gains", log_weight)))
+        .withColumn("predicted_label", most_probable(F.map_keys("classes"), F.col("log_weights")))
+        .select("variant", "alpha", "label", "predicted_label")
     )
