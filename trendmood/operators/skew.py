@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from trendmood import settings
+from trendmood.workspace import materialize
 
 # What a hash table spends on an entry, and on each field of it, besides the bytes of its strings.
 ENTRY_BYTES = 48
@@ -51,13 +52,15 @@ def salted_join(
     costly to compute, pass a cheaper table of the same rows, with only some of the columns, as ``counted``.
     """
     spark, key, counted = rows.sparkSession, list(key), rows if counted is None else counted
-    part_rows = max(MIN_SPLIT_ROWS, counted.count() / (2 * settings.shuffle_partitions(spark)))
-    parts = counted.groupBy(*key).agg(F.ceil(F.count("*") / part_rows).alias("_n_parts")).where("_n_parts > 1")
-    hot = parts.toArrow()
-    if not len(hot):
+    counts = counted.groupingSets([key, []], *key).agg(F.count("*").alias("_n"), F.expr("grouping_id() = 0 AS _is_key"))
+    counts = materialize(counts.where(F.col("_n") > MIN_SPLIT_ROWS))
+    n_rows, most = counts.selectExpr("nvl(max(_n), 0)", "nvl(max(_n) FILTER (WHERE _is_key), 0)").first()
+    part_rows = max(MIN_SPLIT_ROWS, n_rows / (2 * settings.shuffle_partitions(spark)))
+    if most <= part_rows:
         return rows.join(table, key, how)
 
-    hot_keys = F.broadcast(spark.createDataFrame(hot, parts.schema).select(F.struct(*key).alias("_key"), "_n_parts"))
+    hot = counts.where(F.col("_is_key") & (F.col("_n") > part_rows))
+    hot_keys = F.broadcast(hot.select(F.struct(*key).alias("_key"), F.ceil(F.col("_n") / part_rows).alias("_n_parts")))
     n_parts = F.coalesce("_n_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
