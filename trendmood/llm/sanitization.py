@@ -21,7 +21,7 @@ from trendmood.llm.personal_data import DETECTORS, TERM_CHARACTER, Detector, fin
 from trendmood.llm.spans import find_spans, gaps_between, isolated, no_spans, replace_spans
 from trendmood.operators.columns import with_column_once
 from trendmood.operators.skew import broadcast_if_small, salted_join
-from trendmood.workspace import materialize, spread
+from trendmood.workspace import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
 _TERM = f"{TERM_CHARACTER}+"
@@ -65,8 +65,7 @@ def sanitize(
     limit is allowed, and an entity that all documents mention has no information to disclose.
     """
     carried = Carried(docs, ["spans", "sanitized_text"], used=["text"])
-    rows = spread(docs.select(carried.hidden))
-    searched = with_column_once(rows, "mentions", find_mentions(F.col("text"), detectors))
+    searched = with_column_once(docs.select(carried.hidden), "mentions", find_mentions(F.col("text"), detectors))
     clean = searched.where("size(mentions) = 0")
     flagged = materialize(searched.where("size(mentions) > 0").withColumn("row_id", F.monotonically_increasing_id()))
 
