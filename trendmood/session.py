@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no artifacts. With isolation, every stream would start its own Python workers and compile anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job generates more than the 100 classes that Spark keeps by default, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
