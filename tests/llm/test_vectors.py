@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import TIGHT_LIMITS, assert_same_rows, settings
@@ -10,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.samples import EMBEDDINGS, table, with_clashes, write_table
 from trendmood.llm import queries
 from trendmood.llm.embedding_dedup import embedding_duplicates
-from trendmood.llm.product_quantizer import ProductQuantizer
+from trendmood.llm.product_quantizer import ProductQuantizer, from_outlines, to_outlines
 from trendmood.llm.vector_search import ApproximationFile, fixed_point
 from trendmood.settings import BROADCAST_BYTES
 
@@ -42,6 +43,24 @@ def test_probes_and_table_lookups_rule_out_most_pairs():
     assert quantizer.may_be_within(points[probed[:, 0]], 0, codes, errors, 0.2).mean() < 0.01
 
 
+@pytest.mark.parametrize("dimension", [1, 2, 64, 1500])
+def test_outlines_are_no_further_off_than_their_bound(dimension):
+    rng = np.random.default_rng(dimension)
+    points = np.vstack([rng.normal(size=(200, dimension)), rng.standard_cauchy((200, dimension))])
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    for point in points[:, None]:
+        restored, blur = from_outlines(to_outlines(point))
+        assert np.linalg.norm(restored - point) <= blur
+    assert from_outlines(to_outlines(points[:200]))[1] < 0.05
+
+
+def test_vectors_without_any_neighbour_are_all_kept(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (3, [1.0, 0.0], 1), (4, None, 0)]
+    alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
+    assert_same_rows(embedding_duplicates(table(spark, rows, EMBEDDINGS)), alone)
+    assert_same_rows(embedding_duplicates(table(spark, rows[3:], EMBEDDINGS)), alone[3:])
+
+
 def test_search_is_exact_with_ties_outliers_and_many_blocks(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(500, 6)).tolist() + rng.integers(-1, 2, (300, 6)).astype(float).tolist()

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found through inverted lists of product-quantised residuals.
 
 Equal vectors are collapsed first. Each distinct vector is a member of one list and visits the lists that may hold
-a neighbour. A visit looks distances up in tables over the members' codes, and the members that remain get their
-exact cosine. Probes and lookups both use bounds rather than estimates, so the sample on which the index is fitted
-decides only how fast the search is, not what it finds.
+a neighbour. A visit looks distances up in tables over the members' codes, for which the visitor brings only its
+outline, a byte per component. Exact vectors are fetched for those that the tables leave in doubt, to get their
+cosines. Probes and lookups both use bounds rather than estimates, so the sample on which the index is fitted decides
+only how fast the search is, not what it finds.
 """
 
 import math
@@ -12,18 +13,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.llm import ragged
 from trendmood.llm.frames import component_ids, with_component, with_fields
-from trendmood.llm.product_quantizer import ProductQuantizer
+from trendmood.llm.product_quantizer import ProductQuantizer, from_outlines, to_outlines
 from trendmood.llm.vectors import as_matrix, is_finite, one_per_id, sample_matrix
 from trendmood.operators.skew import broadcast_if_small, salted_join
-from trendmood.sources.folders import no_rows
 from trendmood.workspace import materialize, spread
 
 _FINDINGS = "vec_id bigint, reaches bigint, n_links bigint"
+_TILE = "label", "list_id", "tile"
+_ONLY_FOR_LOOKUPS = "outline", "codes", "error"
 _INDEXED_AT_ONCE = 2048
 
 
@@ -43,33 +46,23 @@ def embedding_duplicates(
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or non-finite
     component. Shorter vectors count as filled up with zeros. Rows without an id are left out, and of rows that share
     one only the greatest counts. The index is fitted on at most ``sample_rows`` vectors and holds all of them; by
-    default it has a quarter of the root of their number as lists. A task compares about ``tile_rows`` visitors with
-    as many members at a time, and reports a count and a link per vector instead of pairs.
+    default it has a quarter of the root of their number as lists, as far as the sample has 16 vectors for each. A
+    task compares about ``tile_rows`` visitors with as many members at a time, and reports a count and a link per
+    vector instead of pairs.
     """
     rows = one_per_id(embeddings.select("vec_id", F.col("embedding").alias("vector"), "label"))
     can_link = F.col("label").isNotNull() & is_finite("vector") & F.exists("vector", lambda x: x != 0)
     content = F.expr("struct(xxhash64(label, vector) AS one, xxhash64(1, vector, label) AS other)")
-    rows = materialize(rows.withColumn("content", F.when(can_link, content)))
-    linkable = rows.where("content IS NOT NULL")
-    by_content = linkable.groupBy("content", "label", "vector")
-    distinct = materialize(by_content.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-
-    sample, n_distinct = sample_matrix(distinct, sample_rows)
-    if n_distinct:
-        n_lists = n_lists or math.ceil(math.sqrt(n_distinct) / 4)
-        quantizer = ProductQuantizer.fit(_directions(sample), n_lists, n_subspaces, _radius(threshold))
-        findings = materialize(_search(distinct.drop("content"), quantizer, threshold, tile_rows))
-    else:
-        findings = no_rows(embeddings.sparkSession, _FINDINGS)
+    linkable = rows.where(can_link).withColumn("content", content)
+    result = rows.where(~can_link).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
 
-    components = component_ids(findings.where("vec_id != reaches").select("vec_id", "reaches"))
-    counts = findings.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    results = with_component(distinct.join(counts, "vec_id", "left"), components, "vec_id", "component_id").selectExpr(
-        "content", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id"
-    )
-    linked = salted_join(linkable.select("vec_id", "content"), results, ["content"]).drop("content")
-    alone = rows.where("content IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    sample, n_linkable = sample_matrix(linkable, sample_rows)
+    if n_linkable:
+        sample = _directions(sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])])
+        n_lists = n_lists or math.ceil(math.sqrt(n_linkable) / 4)
+        quantizer = ProductQuantizer.fit(sample, n_lists, n_subspaces, _radius(threshold))
+        result = result.unionByName(_link(linkable, quantizer, threshold, tile_rows))
+    return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def _radius(threshold: float) -> float:
@@ -88,20 +81,47 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _search(distinct: DataFrame, quantizer: ProductQuantizer, threshold: float, tile_rows: int) -> DataFrame:
-    """Bring each list's members and visitors together. A long list becomes a grid of tiles, so no label is hot."""
-    shared = distinct.sparkSession.sparkContext.broadcast((quantizer.centroids, quantizer.codebooks))
+def _link(linkable: DataFrame, quantizer: ProductQuantizer, threshold: float, tile_rows: int) -> DataFrame:
+    """``n_links`` and ``component_id`` of every ``vec_id``."""
+    shared = linkable.sparkSession.sparkContext.broadcast((quantizer.centroids, quantizer.codebooks))
+
+    def shortlist_tile(tile: pa.Table) -> pa.Table:
+        return _shortlist(ProductQuantizer(*shared.value), _radius(threshold), tile)
+
+    def rerank_tile(tile: pa.Table) -> pa.Table:
+        return _rerank(threshold, tile)
+
+    index = _index(linkable, shared, _radius(threshold))
+    tiles = _tiles(index.drop("content"), tile_rows)
+    shortlist = materialize(tiles.groupBy(*_TILE).applyInArrow(shortlist_tile, tiles.drop(*_ONLY_FOR_LOOKUPS).schema))
+    vectors = linkable.select("vec_id", "vector").join(broadcast_if_small(shortlist.select("vec_id")), "vec_id", "semi")
+    findings = materialize(shortlist.join(vectors, "vec_id").groupBy(*_TILE).applyInArrow(rerank_tile, _FINDINGS))
+
+    components = component_ids(findings.where("vec_id != reaches").select("vec_id", "reaches"))
+    counts = findings.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    results = with_component(index.join(counts, "vec_id", "left"), components, "vec_id", "component_id").selectExpr(
+        "content", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id"
+    )
+    return salted_join(materialize(linkable.select("vec_id", "content")), results, ["content"]).drop("content")
+
 
-    @F.arrow_udf("home int, probes array<int>, codes binary, error float")
+def _index(linkable: DataFrame, shared: Broadcast, radius: float) -> DataFrame:
+    """An entry for each distinct ``content``, under its smallest id and with its number of ``copies``."""
+
+    @F.arrow_udf("home int, probes array<int>, outline binary, codes binary, error float")
     def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = partial(_index_entries, ProductQuantizer(*shared.value), _radius(threshold))
+        index = partial(_index_entries, ProductQuantizer(*shared.value), radius)
         for vectors in batches:
             yield from (index(vectors[at : at + _INDEXED_AT_ONCE]) for at in range(0, len(vectors), _INDEXED_AT_ONCE))
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(ProductQuantizer(*shared.value), threshold, tile)
+    indexed = with_fields(spread(linkable), entries("vector"))
+    first = F.min_by(F.struct(*indexed.drop("vector", "content").columns), "vec_id")
+    distinct = indexed.groupBy("content").agg(first.alias("entry"), F.count("*").alias("copies"))
+    return materialize(distinct.select("content", "copies", "entry.*"))
+
 
-    index = materialize(with_fields(spread(distinct), entries("vector")))
+def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
+    """Bring each list's members and visitors together. A long list becomes a grid of tiles, so no label is hot."""
     visits = index.withColumn("list_id", F.explode("probes"))
     grids = visits.groupBy("label", "list_id").agg(
         F.ceil(F.count("*") / tile_rows).alias("n_across"),
@@ -120,7 +140,8 @@ def _search(distinct: DataFrame, quantizer: ProductQuantizer, threshold: float,
         "visits": F.col("tile") % F.col("n_across") == across,
         "is_member": at_home & (F.expr("tile DIV n_across") == down),
     }
-    return tiles.withColumns(roles).groupBy("label", "list_id", "tile").applyInArrow(search_tile, _FINDINGS)
+    only_of_members = {name: F.when(F.col("is_member"), F.col(name)) for name in ("probes", "codes", "error")}
+    return tiles.withColumns(roles).withColumns(only_of_members).drop("n_across", "n_down")
 
 
 def _index_entries(quantizer: ProductQuantizer, radius: float, vectors: pa.Array) -> pa.Array:
@@ -128,35 +149,52 @@ def _index_entries(quantizer: ProductQuantizer, radius: float, vectors: pa.Array
     homes, probed = quantizer.assign(points, radius)
     codes, errors = quantizer.encode(points, homes)
     probes = ragged.list_array(np.nonzero(probed)[1].astype(np.int32), ragged.bounds_of(probed.sum(axis=1)))
-    return pa.StructArray.from_arrays(
-        [homes.astype(np.int32), probes, ragged.binary_rows(codes), errors], ["home", "probes", "codes", "error"]
-    )
+    columns = {
+        "home": homes.astype(np.int32),
+        "probes": probes,
+        "outline": ragged.binary_rows(to_outlines(points)),
+        "codes": ragged.binary_rows(codes),
+        "error": errors,
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _search_tile(quantizer: ProductQuantizer, threshold: float, tile: pa.Table) -> pa.Table:
-    """For each linked vector of a tile, the smallest id that it ``reaches`` there and its links, copies counted."""
+def _meetings(tile: pa.Table) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
+    """The rows in order of id, the places of members and of visitors, and a mask of the pairs that count here.
+
+    A pair that also meets the other way round is counted where its smaller id is the member.
+    """
     tile = tile.sort_by("vec_id").combine_chunks().to_batches()[0]
-    ids, homes, copies, errors = (tile[name].to_numpy() for name in ("vec_id", "home", "copies", "error"))
     members, visitors = (np.flatnonzero(tile[name].to_numpy(zero_copy_only=False)) for name in ("is_member", "visits"))
-    list_id = tile["list_id"][0].as_py()
-    vectors = _rescaled(as_matrix(tile["vector"], quantizer.centroids.shape[1]))
-    codes = ragged.binary_parts(tile["codes"])[0].reshape(len(tile), -1)
-
-    close = quantizer.may_be_within(
-        _directions(vectors[visitors]), list_id, codes[members], errors[members], _radius(threshold)
-    )
-    # A pair that also meets the other way round is counted where its smaller id is the member.
+    homes = tile["home"].to_numpy()
     probes, probe_bounds = ragged.list_parts(tile["probes"].take(members))
-    probed = np.zeros((len(members), len(quantizer.centroids)), bool)
+    probed = np.zeros((len(members), probes.max(initial=homes.max()) + 1), bool)
     probed[ragged.owners(probe_bounds), probes] = True
-    close &= (members[:, None] < visitors) | ~probed[:, homes[visitors]]
+    return tile, members, visitors, (members[:, None] < visitors) | ~probed[:, homes[visitors]]
+
 
-    has_close, is_close = close.any(axis=1), close.any(axis=0)
-    members, visitors, close = members[has_close], visitors[is_close], close[np.ix_(has_close, is_close)]
+def _shortlist(quantizer: ProductQuantizer, radius: float, tile: pa.Table) -> pa.Table:
+    """The rows of a tile that may have a neighbour there, as far as outlines and codes can tell."""
+    tile, members, visitors, close = _meetings(tile)
+    if close.any():
+        outlines = ragged.binary_parts(tile["outline"].take(visitors), np.int8)[0].reshape(len(visitors), -1)
+        codes = ragged.binary_parts(tile["codes"].take(members))[0].reshape(len(members), -1)
+        queries, blur = from_outlines(outlines)
+        errors = tile["error"].take(members).to_numpy()
+        close &= quantizer.may_be_within(queries, tile["list_id"][0].as_py(), codes, errors, radius + blur)
+    in_doubt = np.union1d(members[close.any(axis=1)], visitors[close.any(axis=0)])
+    return pa.Table.from_batches([tile.drop_columns(list(_ONLY_FOR_LOOKUPS)).take(in_doubt)])
+
+
+def _rerank(threshold: float, tile: pa.Table) -> pa.Table:
+    """For each linked vector of a tile, the smallest id that it ``reaches`` there and its links, copies counted."""
+    tile, members, visitors, linked = _meetings(tile)
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    vectors = _rescaled(as_matrix(tile["vector"], tile["vector"].value_lengths().to_numpy().max()))
     squares = np.square(vectors).sum(axis=1)
     cosines = vectors[members] @ vectors[visitors].T
     cosines /= np.sqrt(np.outer(squares[members], squares[visitors]))
-    linked = close & (cosines >= threshold)
+    linked &= cosines >= threshold
 
     n_links = np.zeros(len(tile), np.int64)
     n_links[members] += linked @ copies[visitors]

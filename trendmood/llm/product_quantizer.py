@@ -33,6 +33,21 @@ def k_means(points: np.ndarray, most: int) -> np.ndarray:
     return centroids
 
 
+def to_outlines(points: np.ndarray) -> np.ndarray:
+    """The direction of each point in a signed byte per component."""
+    return np.rint(points * (127 / np.abs(points).max(axis=1, keepdims=True))).astype(np.int8)
+
+
+def from_outlines(outlines: np.ndarray) -> tuple[np.ndarray, float]:
+    """Unit vectors, and a bound on their distance from the directions that the outlines were made of.
+
+    Rounding moves a component by a half at most, and scaling to length 1 at most doubles a relative error.
+    """
+    points = outlines.astype(np.float32)
+    lengths = np.linalg.norm(points, axis=1, keepdims=True)
+    return points / lengths, float(np.sqrt(points.shape[1]) / lengths.min())
+
+
 @dataclass(frozen=True)
 class ProductQuantizer:
     """The ``centroids`` of the lists, and for each subspace a codebook of residuals. Points are single precision."""

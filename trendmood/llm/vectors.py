@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendmood.llm import ragged
 from trendmood.llm.frames import sample_key, thinned
+from trendmood.workspace import materialize
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -15,10 +16,15 @@ def is_finite(vector: Column | str) -> Column:
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:
-    """Leave out rows without a ``vec_id``, and keep the greatest of the rows that share one."""
-    others = F.struct(*rows.drop("vec_id").columns)
-    by_id = rows.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return by_id.agg(F.max(others).alias("row")).select("vec_id", "row.*")
+    """Leave out rows without a ``vec_id``, and keep the greatest of the rows that share one.
+
+    The ids are counted first, so no vector is shuffled unless one of them repeats.
+    """
+    rows = rows.where("vec_id IS NOT NULL").withColumn("vec_id", F.col("vec_id").cast("bigint"))
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows
+    greatest = F.max(F.struct(*rows.drop("vec_id").columns))
+    return materialize(rows.groupBy("vec_id").agg(greatest.alias("row")).select("vec_id", "row.*"))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
