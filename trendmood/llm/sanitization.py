@@ -6,8 +6,8 @@ An entity c, such as one e-mail address, carries the information IC(c) = -log P(
     disclosure(t, c) = PMI(c; t) / IC(c) = log(P(c | t) / P(c)) / -log P(c)
 
 of it, which is 0 for an unrelated term and 1 for a term that occurs only with c. The probabilities are shares of all
-documents of the corpus. A term occurs with an entity if it stands within a few terms of a mention, so the counting
-is linear even for a directory of thousands of addresses.
+documents of the corpus. A term occurs with an entity if both are in one document, however far apart. It cannot do so
+more often than either of them occurs, and only pairs that would be safe even then are left uncounted.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood import settings
 from trendmood.llm.frames import Carried, let
 from trendmood.llm.personal_data import DETECTORS, TERM_CHARACTER, Detector, find_mentions
 from trendmood.llm.spans import find_spans, gaps_between, isolated, no_spans, replace_spans
@@ -25,6 +26,8 @@ from trendmood.workspace import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
 _TERM = f"{TERM_CHARACTER}+"
+# The entities of a document meet its terms in tiles of about so many, so that a directory is spread over tasks.
+_TILE_ENTITIES = 64
 
 
 @dataclass(frozen=True)
@@ -33,13 +36,12 @@ class DisclosurePolicy:
 
     A term may reveal up to ``max_disclosure`` of an entity. It is held to that only if it was seen with the entity
     in ``min_contexts`` different surroundings, since any rare word beside a single mention, or beside the copies of
-    one, would seem to reveal everything. Surroundings reach ``window`` terms to either side, or to the next mention.
+    one, would seem to reveal everything. The surroundings of a mention are all terms of its document.
     A term is generalised to its first ``stem_length`` characters and a star, as a postcode is to its district.
     """
 
     max_disclosure: float = 0.85
     min_contexts: int = 3
-    window: int = 8
     stem_length: int = 3
 
     def generalise(self, term: Column) -> Column:
@@ -49,6 +51,15 @@ class DisclosurePolicy:
         """The distinct terms and their generalisations."""
         return let(terms, lambda own: F.array_union(own, F.transform(own, self.generalise)))
 
+    def discloses(self, n_both: Column, n_form: Column, n_entity: Column, n_docs: int) -> Column:
+        """Whether a form reveals too much of an entity, given the numbers of documents with both and with each."""
+        information = F.log(n_docs / n_entity)
+        return F.log(n_both / n_form) + information > self.max_disclosure * information + 1e-12
+
+    def could_disclose(self, n_form: Column, n_entity: Column, n_docs: int) -> Column:
+        """Whether it would if the rarer of the two never occurred without the other."""
+        return self.discloses(F.least(n_form, n_entity), n_form, n_entity, n_docs)
+
 
 def sanitize(
     docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, policy: DisclosurePolicy = DisclosurePolicy()
@@ -82,57 +93,104 @@ def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
 
 
+def _entity(mention: Column) -> Column:
+    return F.concat_ws(":", mention["kind"], F.regexp_replace(F.lower(mention["value"]), "[ ()-]", ""))
+
+
 def _risky_forms(flagged: DataFrame, clean: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
-    """Per ``row_id``, the terms and generalisations that are ``risky`` for an entity it mentions, joined by spaces."""
+    """Per ``row_id``, its forms that are ``risky`` for an entity it mentions, sorted and joined by spaces."""
     ordered = flagged.select("row_id", "text", F.sort_array("mentions").alias("mentions"))
     cut = with_column_once(ordered, "gaps", gaps_between(F.col("text"), F.col("mentions")))
+    entities = F.array_distinct(F.transform("mentions", _entity)).alias("entities")
+    forms = policy.forms(_terms(F.array_join("gaps", " "))).alias("forms")
+    contents = materialize(cut.select("row_id", F.xxhash64("gaps").alias("context_id"), entities, forms))
 
-    def surroundings(mention: Column, place: Column) -> Column:
-        before = F.slice(F.reverse(F.col("terms")[place]), 1, policy.window)
-        entity = F.concat_ws(":", mention["kind"], F.regexp_replace(F.lower(mention["value"]), "[ ()-]", ""))
-        context = F.concat(before, F.slice(F.col("terms")[place + 1], 1, policy.window))
-        return F.struct(entity.alias("entity"), context.alias("context"))
-
-    with_terms = with_column_once(cut, "terms", F.transform("gaps", _terms))
-    mentions = materialize(with_terms.select("row_id", F.inline(F.transform("mentions", surroundings))))
-    mentions = mentions.withColumn("context_id", F.xxhash64("context"))
+    mentions = _counted_mentions(contents, n_docs, policy)
+    candidates = _candidates(contents, mentions, _document_counts(contents, clean, policy), n_docs, policy)
+    risky = _disclosing(candidates, mentions.where("is_supported"), n_docs, policy)
+    joined = F.array_join(F.sort_array(F.collect_set("form")), " ")
+    return materialize(risky.groupBy("row_id").agg(joined.alias("risky")))
 
-    def evidence(rows: DataFrame, name: str, *key: str) -> DataFrame:
-        counts = F.count_distinct("row_id").alias(name), F.count_distinct("context_id").alias("n_contexts")
-        return rows.groupBy(*key).agg(*counts).where(F.col("n_contexts") >= policy.min_contexts).drop("n_contexts")
 
-    beside = mentions.select("row_id", "entity", "context_id", F.explode(policy.forms(F.col("context"))).alias("form"))
-    together = materialize(evidence(beside, "n_both", "entity", "form"))
-    texts = clean.select("text").union(cut.select(F.array_join("gaps", " ")))
-    counted = salted_join(together, _document_counts(texts, policy), ["form"])
-    counted = salted_join(counted, evidence(mentions, "n_entity", "entity"), ["entity"], counted=together)
+def _counted_mentions(contents: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each document's entities, with ``n_entity`` and ``is_supported``, except those that all documents mention."""
+    mentions = contents.select("row_id", "context_id", F.explode("entities").alias("entity"))
+    is_supported = F.count_distinct("context_id") >= policy.min_contexts
+    counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), is_supported.alias("is_supported"))
+    return materialize(salted_join(mentions, counts.where(F.col("n_entity") < n_docs), ["entity"]))
 
-    information = F.log(n_docs / F.col("n_entity"))
-    revealed = F.log(F.col("n_both") / F.col("n_form")) + information
-    risky = counted.where(revealed > policy.max_disclosure * information + 1e-12).select("entity", "form")
-    in_rows = salted_join(mentions.select("row_id", "entity"), risky, ["entity"])
-    return materialize(in_rows.groupBy("row_id").agg(F.array_join(F.collect_set("form"), " ").alias("risky")))
 
-
-def _document_counts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _document_counts(contents: DataFrame, clean: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """In how many texts each ``form`` occurs. Every task sums its own first, so a common word is no hot key."""
-    forms = texts.select(F.explode(policy.forms(_terms(F.col("text")))).alias("form"))
+    forms = clean.select(F.explode(policy.forms(_terms(F.col("text")))).alias("form"))
+    forms = forms.union(contents.select(F.explode("forms")))
     return materialize(forms.groupBy("form").agg(F.count("*").alias("n_form")))
 
 
+def _candidates(
+    contents: DataFrame, mentions: DataFrame, form_counts: DataFrame, n_docs: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each document's forms that could disclose one of its entities. The commonest is the easiest to disclose."""
+    bounds = mentions.groupBy("row_id").agg(
+        F.max("n_entity").alias("n_commonest"),
+        F.ceil(F.count_if("is_supported") / _TILE_ENTITIES).alias("n_tiles"),
+    )
+    bounded = contents.join(broadcast_if_small(materialize(bounds)), "row_id")
+    form = F.explode("forms").alias("form")
+    forms = bounded.select(*bounds.columns, form)
+    counted = salted_join(forms, form_counts, ["form"], counted=contents.select("row_id", form))
+    return materialize(counted.where(policy.could_disclose(F.col("n_form"), F.col("n_commonest"), n_docs)))
+
+
+def _disclosing(candidates: DataFrame, mentions: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
+    """``row_id`` and ``form`` of the candidates that occur too often with an entity of their document."""
+    n_form, n_entity = F.col("n_form"), F.col("n_entity")
+    paired = candidates.where("n_tiles > 0")
+    copied = paired.select("row_id", "form", "n_form", F.expr("explode(sequence(0, n_tiles - 1)) AS tile"))
+    dealt = mentions.join(paired.select("row_id", "n_tiles").distinct(), "row_id")
+    tiles = dealt.groupBy("row_id", "context_id", F.pmod(F.xxhash64("entity"), "n_tiles").alias("tile"))
+    tiles = tiles.agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
+    # Tiles are small until they are expanded, so left to itself Spark would put many of them into one task.
+    copied = copied.repartition(settings.shuffle_partitions(copied.sparkSession), "row_id", "tile")
+    met = copied.join(tiles, ["row_id", "tile"])
+    pairs = met.select("row_id", "context_id", "form", "n_form", F.inline("entities"))
+    pairs = materialize(pairs.where(policy.could_disclose(n_form, n_entity, n_docs)))
+
+    counts = F.count("*").alias("n_both"), F.count_distinct("context_id").alias("n_contexts")
+    together = pairs.groupBy("entity", "form", "n_entity", "n_form").agg(*counts)
+    together = together.where(F.col("n_contexts") >= policy.min_contexts)
+    risky = together.where(policy.discloses(F.col("n_both"), n_form, n_entity, n_docs)).select("entity", "form")
+    found = salted_join(pairs.select("row_id", "entity", "form"), risky, ["entity", "form"], "semi")
+    return found.select("row_id", "form")
+
+
+def _is_among(ordered: Column, value: Column) -> Column:
+    """Binary search, since a long text has both many terms and many risky forms."""
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, level: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), level)
+            return F.when(F.get(ordered, further) <= wanted, further).otherwise(place)
+
+        levels = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0), F.lit(-1))
+        return F.get(ordered, F.aggregate(levels, F.lit(0), advance)) == wanted
+
+    return let(value, search)
+
+
 def _term_spans(policy: DisclosurePolicy) -> Column:
     """The occurrences in ``text`` of the ``risky`` terms, outside the ``mentions`` and with generalised ones first."""
 
     def treat(forms: Column) -> Column:
         def treated(span: Column) -> Column:
             stem = policy.generalise(span["value"])
-            is_safe = (F.length(span["value"]) > policy.stem_length) & ~F.array_contains(forms, F.lower(stem))
+            is_safe = (F.length(span["value"]) > policy.stem_length) & ~_is_among(forms, F.lower(stem))
             kind = F.when(is_safe, GENERALISED).otherwise(REMOVED)
             replacement = F.when(is_safe, stem).otherwise(span["replacement"])
             return span.withField("kind", kind).withField("replacement", replacement)
 
         terms = find_spans(F.col("text"), _TERM, REMOVED)
-        return F.transform(F.filter(terms, lambda span: F.array_contains(forms, F.lower(span["value"]))), treated)
+        return F.transform(F.filter(terms, lambda span: _is_among(forms, F.lower(span["value"]))), treated)
 
     def by_kind(spans: Column) -> Column:
         generalised = F.filter(spans, lambda span: span["kind"] == GENERALISED)
