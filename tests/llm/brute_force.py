@@ -11,6 +11,7 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import regex
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -77,6 +78,42 @@ def mentions(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def sanitized(texts: list[str | None], found: list[list[tuple[str, int, int]]] | None = None) -> list[str | None]:
+    """The texts without their mentions, which are ``found``, and with every term judged against every entity."""
+    found, term = found or list(map(mentions, texts)), regex.compile(r"[\p{L}\p{M}\p{N}]+")
+    holders, entities, outsides = defaultdict(set), [], []
+    for place, (text, spans) in enumerate(zip(texts, found, strict=True)):
+        outside = list(text or "")
+        for _, start, end in spans:
+            outside[start:end] = " " * (end - start)
+        outsides.append("".join(outside))
+        entities.append({(kind, re.sub("[ ()-]", "", text[start:end].lower())) for kind, start, end in spans})
+        terms = {own.lower() for own in term.findall(outsides[-1])}
+        for key in entities[-1] | terms | {own[:3] + "*" for own in terms}:
+            holders[key].add(place)
+
+    def discloses(form: str, entity: tuple) -> bool:
+        information, revealed = (math.log(len(texts) / len(holders[key])) for key in (entity, form))
+        if len({texts[place] for place in holders[entity]}) >= 3:
+            revealed = math.log(len(holders[form] & holders[entity]) / len(holders[form])) + information
+        return information > 0 and revealed > 0.85 * information + 1e-12
+
+    results = []
+    for text, spans, outside, own in zip(texts, found, outsides, entities):
+        changes = [(start, end, f"[{kind.upper()}]") for kind, start, end in spans]
+        for match in term.finditer(text or ""):
+            word, stem = match[0], match[0][:3] + "*"
+            if outside[match.start() : match.end()] == word and any(discloses(word.lower(), one) for one in own):
+                is_safe = len(word) > 3 and not any(discloses(stem.lower(), one) for one in own)
+                changes.append((*match.span(), stem if is_safe else "[REMOVED]"))
+        pieces, covered = [], 0
+        for start, end, replacement in sorted(changes):
+            pieces += text[covered:start], replacement
+            covered = max(covered, end)
+        results.append(text and "".join(pieces) + text[covered:])
+    return results
+
+
 def components(ids, links) -> dict:
     roots = {node: node for node in ids}
 

@@ -94,7 +94,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     assert ids["quality"] == Counter([*range(94), 5, None])
     assert ids["near_dedup"] == ids["pii"] == Counter([*range(92), None])
     texts = {row.doc_id: row.text for row in results["pii"]}
-    assert [texts[place] for place in range(92)] == [*clean, private.replace("ann@mail.example", "[EMAIL]")]
+    sanitized = brute_force.sanitized([*clean, private, rows[-1][1]])[91]
+    assert [texts[place] for place in range(92)] == [*clean, sanitized] and sanitized.endswith(" [EMAIL]")
     assert {row.n_chars for row in results["pii"]} == {None, len(texts[91])}
     assert ids["mix"] == ids["byte_bpe"] and set(ids["mix"].values()) == {1, 2}
     for row in results["byte_bpe"]:

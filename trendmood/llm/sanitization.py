@@ -34,9 +34,9 @@ _TILE_ENTITIES = 64
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term may reveal up to ``max_disclosure`` of an entity. It is held to that only if it was seen with the entity
-    in ``min_contexts`` different surroundings, since any rare word beside a single mention, or beside the copies of
-    one, would seem to reveal everything. The surroundings of a mention are all terms of its document.
+    A term may reveal up to ``max_disclosure`` of an entity. An entity in fewer than ``min_contexts`` different texts
+    is too rare to show which terms go with it. There a term is taken to reveal all the information it carries, and
+    is risky if IC(t) > max_disclosure * IC(c). Either way, a rare word can be hit although it is harmless.
     A term is generalised to its first ``stem_length`` characters and a star, as a postcode is to its district.
     """
 
@@ -57,7 +57,7 @@ class DisclosurePolicy:
         return F.log(n_both / n_form) + information > self.max_disclosure * information + 1e-12
 
     def could_disclose(self, n_form: Column, n_entity: Column, n_docs: int) -> Column:
-        """Whether it would if the rarer of the two never occurred without the other."""
+        """Whether it would if the rarer of the two never occurred without the other: the test of IC(t)."""
         return self.discloses(F.least(n_form, n_entity), n_form, n_entity, n_docs)
 
 
@@ -103,19 +103,20 @@ def _risky_forms(flagged: DataFrame, clean: DataFrame, n_docs: int, policy: Disc
     cut = with_column_once(ordered, "gaps", gaps_between(F.col("text"), F.col("mentions")))
     entities = F.array_distinct(F.transform("mentions", _entity)).alias("entities")
     forms = policy.forms(_terms(F.array_join("gaps", " "))).alias("forms")
-    contents = materialize(cut.select("row_id", F.xxhash64("gaps").alias("context_id"), entities, forms))
+    contents = materialize(cut.select("row_id", F.xxhash64("text").alias("text_id"), entities, forms))
 
     mentions = _counted_mentions(contents, n_docs, policy)
     candidates = _candidates(contents, mentions, _document_counts(contents, clean, policy), n_docs, policy)
-    risky = _disclosing(candidates, mentions.where("is_supported"), n_docs, policy)
+    informative = candidates.where("is_too_informative").select("row_id", "form")
+    risky = informative.union(_disclosing(candidates, mentions.where("is_supported"), n_docs, policy))
     joined = F.array_join(F.sort_array(F.collect_set("form")), " ")
     return materialize(risky.groupBy("row_id").agg(joined.alias("risky")))
 
 
 def _counted_mentions(contents: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
     """Each document's entities, with ``n_entity`` and ``is_supported``, except those that all documents mention."""
-    mentions = contents.select("row_id", "context_id", F.explode("entities").alias("entity"))
-    is_supported = F.count_distinct("context_id") >= policy.min_contexts
+    mentions = contents.select("row_id", "text_id", F.explode("entities").alias("entity"))
+    is_supported = F.count_distinct("text_id") >= policy.min_contexts
     counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), is_supported.alias("is_supported"))
     return materialize(salted_join(mentions, counts.where(F.col("n_entity") < n_docs), ["entity"]))
 
@@ -130,16 +131,25 @@ def _document_counts(contents: DataFrame, clean: DataFrame, policy: DisclosurePo
 def _candidates(
     contents: DataFrame, mentions: DataFrame, form_counts: DataFrame, n_docs: int, policy: DisclosurePolicy
 ) -> DataFrame:
-    """Each document's forms that could disclose one of its entities. The commonest is the easiest to disclose."""
+    """Each document's forms that could disclose one of its entities, of which the commonest is the easiest.
+
+    A form ``is_too_informative`` if it could disclose one without support. That takes no pairs, however many there are.
+    """
     bounds = mentions.groupBy("row_id").agg(
         F.max("n_entity").alias("n_commonest"),
+        F.max(F.when(~F.col("is_supported"), F.col("n_entity"))).alias("n_unsupported"),
         F.ceil(F.count_if("is_supported") / _TILE_ENTITIES).alias("n_tiles"),
     )
     bounded = contents.join(broadcast_if_small(materialize(bounds)), "row_id")
     form = F.explode("forms").alias("form")
     forms = bounded.select(*bounds.columns, form)
     counted = salted_join(forms, form_counts, ["form"], counted=contents.select("row_id", form))
-    return materialize(counted.where(policy.could_disclose(F.col("n_form"), F.col("n_commonest"), n_docs)))
+
+    def could_disclose(n_entity: str) -> Column:
+        return F.isnotnull(n_entity) & policy.could_disclose(F.col("n_form"), F.col(n_entity), n_docs)
+
+    kept = counted.where(could_disclose("n_commonest"))
+    return materialize(kept.withColumn("is_too_informative", could_disclose("n_unsupported")))
 
 
 def _disclosing(candidates: DataFrame, mentions: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
@@ -148,17 +158,14 @@ def _disclosing(candidates: DataFrame, mentions: DataFrame, n_docs: int, policy:
     paired = candidates.where("n_tiles > 0")
     copied = paired.select("row_id", "form", "n_form", F.expr("explode(sequence(0, n_tiles - 1)) AS tile"))
     dealt = mentions.join(paired.select("row_id", "n_tiles").distinct(), "row_id")
-    tiles = dealt.groupBy("row_id", "context_id", F.pmod(F.xxhash64("entity"), "n_tiles").alias("tile"))
+    tiles = dealt.groupBy("row_id", F.pmod(F.xxhash64("entity"), "n_tiles").alias("tile"))
     tiles = tiles.agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
     # Tiles are small until they are expanded, so left to itself Spark would put many of them into one task.
     copied = copied.repartition(settings.shuffle_partitions(copied.sparkSession), "row_id", "tile")
-    met = copied.join(tiles, ["row_id", "tile"])
-    pairs = met.select("row_id", "context_id", "form", "n_form", F.inline("entities"))
+    pairs = copied.join(tiles, ["row_id", "tile"]).select("row_id", "form", "n_form", F.inline("entities"))
     pairs = materialize(pairs.where(policy.could_disclose(n_form, n_entity, n_docs)))
 
-    counts = F.count("*").alias("n_both"), F.count_distinct("context_id").alias("n_contexts")
-    together = pairs.groupBy("entity", "form", "n_entity", "n_form").agg(*counts)
-    together = together.where(F.col("n_contexts") >= policy.min_contexts)
+    together = pairs.groupBy("entity", "form", "n_entity", "n_form").agg(F.count("*").alias("n_both"))
     risky = together.where(policy.discloses(F.col("n_both"), n_form, n_entity, n_docs)).select("entity", "form")
     found = salted_join(pairs.select("row_id", "entity", "form"), risky, ["entity", "form"], "semi")
     return found.select("row_id", "form")
