@@ -4,10 +4,10 @@ import random
 
 import numpy as np
 
-from tests.llm.samples import CLASHING, ODD_TEXTS, TEXTS, junk, prose, table, with_clashes
+from tests.llm.samples import CLASHING, ODD_TEXTS, TEXTS, junk, made_up_words, prose, table, with_clashes
 from trendmood.llm import queries
 from trendmood.llm.quality import QualityModel, score_quality, train_quality_model
-from trendmood.llm.weak_labels import LabelModel
+from trendmood.llm.weak_labels import Labeller, LabelModel
 
 
 def test_label_model_recovers_accuracies_and_beats_the_majority():
@@ -47,6 +47,24 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
     assert score_quality(docs, train_quality_model(docs)).where("kept").count() == 200
 
 
+def test_short_junk_is_rejected_and_short_prose_is_kept(spark):
+    rng = random.Random(4)
+    good = [prose(rng, rng.randint(1, 8) if place % 3 else 100) for place in range(300)]
+    # Deliberately spoilt text, made up for the test.
+    bad = [" ".join(word + rng.choice("*$&") * 3 for word in made_up_words(rng, rng.randint(2, 6))) for _ in range(40)]
+    docs = table(spark, list(enumerate(good + bad)), TEXTS)
+    assert {row.text for row in score_quality(docs, train_quality_model(docs)).where("kept").collect()} == set(good)
+
+
+def test_texts_without_a_vote_do_not_train_the_scorer(spark):
+    rng = random.Random(5)
+    labellers = [Labeller("capitals", good_from=0.15, junk_from=0.4)]
+    voted = [prose(rng, 60) for _ in range(20)]
+    docs = [table(spark, list(enumerate(texts)), TEXTS) for texts in (voted, voted + made_up_words(rng, 50))]
+    alone, with_silent = (train_quality_model(own, labellers).weights for own in docs)
+    assert alone.any() and np.allclose(alone, with_silent, atol=1e-6)
+
+
 def test_verdicts_agree_with_labels_that_training_never_sees(spark, sample_dir):
     labels = queries.read(spark, sample_dir, "labels").selectExpr("doc_id", "quality = 1 AS is_good")
     judged = queries.document_quality(spark, sample_dir).join(labels, "doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendmood.llm import ragged
 from trendmood.llm.frames import sample_key, thinned, with_fields
 from trendmood.llm.text_signals import TextProfile, character_classes
-from trendmood.llm.weak_labels import LABELLERS, Labeller, LabelModel, cast_votes, logistic
+from trendmood.llm.weak_labels import ABSTAIN, LABELLERS, Labeller, LabelModel, cast_votes, logistic
 from trendmood.llm.words import text_chunks
 from trendmood.workspace import spread
 
@@ -55,6 +55,7 @@ def train_quality_model(
     What is collected is bounded: a count for each of at most 3 ** len(labellers) rows of votes, and about
     2 ** feature_bits values at most for each training row. The model depends on the rows but not on their order.
     Texts without words take no part, repeated rows each count, and without any text the model keeps everything.
+    A text on which every labeller abstains has no label, so the scorer is not trained on it.
     """
     texts = spread(docs.select("doc_id", "text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
@@ -69,16 +70,20 @@ def train_quality_model(
     def example(profile: TextProfile) -> pa.Array:
         owners, slots, values = profile.features(feature_bits)
         order, bounds = np.argsort(owners, kind="stable"), ragged.bounds_of(np.bincount(owners))
+        own_votes = cast_votes(profile.signals(), labellers)
         columns = {
-            "label": labels.posterior(cast_votes(profile.signals(), labellers)),
+            "has_vote": (own_votes != ABSTAIN).any(axis=1),
+            "label": labels.posterior(own_votes),
             "slots": ragged.binary_array(slots[order], bounds),
             "values": ragged.binary_array(values[order].astype(np.float16), bounds),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     key = sample_key("doc_id", "text")
-    sample = thinned(texts, key, int(counts.sum()), max_training_rows).select(key.alias("key"), "text")
-    examples = with_fields(sample, _from_profile(example, "label double, slots binary, values binary")).drop("text")
+    n_voted = int(counts[(distinct_votes != ABSTAIN).any(axis=1)].sum())
+    sample = thinned(texts, key, n_voted, max_training_rows).select(key.alias("key"), "text")
+    fields = _from_profile(example, "has_vote boolean, label double, slots binary, values binary")
+    examples = with_fields(sample, fields).where("has_vote").drop("text", "has_vote")
     examples = examples.orderBy("key").limit(max_training_rows).toArrow()
     return QualityModel(labels, *_fit_scorer(examples, feature_bits, labels.good_share))
 

@@ -17,7 +17,7 @@ _PUNCTUATION = {STOP: ".?…。？", PAUSE: ",;:'\"()-–—‘’“”«»¿
 _BY_CATEGORY = {"L": LOWER, "M": LOWER, "N": DIGIT, "Z": SPACE}
 # Code points from here on are mostly ideographs.
 _LAST_CLASSIFIED = 0x20000
-# Below these sizes, shares of words and of characters say nothing.
+# Below these sizes, shares of words and of characters say nothing, except those of symbols and marks.
 _MIN_WORDS, _MIN_CHARACTERS = 12, 100
 _BINS = 16
 # So many bits of a hash tell the words of one text apart.
@@ -50,7 +50,10 @@ class TextProfile:
         self._trigrams = np.stack([np.bincount(part, minlength=512) for part in np.split(trigrams, ends[:-1])])
 
     def signals(self) -> dict[str, np.ndarray]:
-        """Shares between 0 and 1, by name. NaN where a text is too short to tell."""
+        """Shares between 0 and 1, by name. NaN where a text is too short to tell.
+
+        Symbols and marks tell in a short text too. One is let pass there, as a full stop alone would be a large share.
+        """
         triples = self._trigrams.reshape(-1, 8, 8, 8)
         pairs = triples.sum(axis=1)
         singles = pairs.sum(axis=1)
@@ -59,8 +62,14 @@ class TextProfile:
             return pairs[:, first][:, :, second].sum(axis=(1, 2))
 
         n_visible = singles[:, 1:].sum(axis=1)
+        is_short = (n_visible > 0) & (n_visible < _MIN_CHARACTERS)
         characters = np.where(n_visible >= _MIN_CHARACTERS, n_visible, np.nan)
         words = np.where(self.n_words >= _MIN_WORDS, self.n_words, np.nan)
+
+        def mark_share(counts: np.ndarray, sizes: np.ndarray, min_size: int) -> np.ndarray:
+            counted = np.select([sizes >= min_size, is_short], [counts, (counts - 1).clip(0)], np.nan)
+            return counted / sizes.clip(1)
+
         previous = np.roll(self._hashes, 1)
         previous[self._bounds[:-1][self.n_words > 0]] = 0
         word_owners, _, word_counts = self._tally(self._hashes, _WORD_BITS)
@@ -70,10 +79,10 @@ class TextProfile:
         return {
             "letters": singles[:, LETTER].sum(axis=1) / characters,
             "capitals": singles[:, UPPER] / characters,
-            "symbols": singles[:, [BANG, SYMBOL]].sum(axis=1) / characters,
-            "doubled_marks": followed(MARK, MARK) / characters,
-            "marked_words": followed(MARK, [SPACE]) / words,
-            "loose_marks": followed([SPACE], MARK) / words,
+            "symbols": mark_share(singles[:, [BANG, SYMBOL]].sum(axis=1), n_visible, _MIN_CHARACTERS),
+            "doubled_marks": mark_share(followed(MARK, MARK), n_visible, _MIN_CHARACTERS),
+            "marked_words": mark_share(followed(MARK, [SPACE]), self.n_words, _MIN_WORDS),
+            "loose_marks": mark_share(followed([SPACE], MARK), self.n_words, _MIN_WORDS),
             "running_words": triples[:, LOWER, SPACE, LOWER] / words,
             "short_words": (self._n_short - triples[:, SPACE, MARK, SPACE].sum(axis=1)).clip(0) / words,
             "stutters": ragged.totals(self._hashes == previous, self._bounds) / words,
