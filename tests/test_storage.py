@@ -140,3 +140,19 @@ def test_expiry_touches_only_due_days_and_frees_what_this_run_wrote(spark, odd_i
     assert [Path(folder).parent.name for folder in superseded_folders(spark, output)] == ["load=0"] * 3
     load_history(archived, history)
     assert_same_rows(read_history(spark, output), exact.expire_score_history(Tables(odd_inputs.data_dir)))
+
+
+def test_late_records_reach_days_that_are_summarised_already(spark, tmp_path):
+    # Made-up records: one on each of three days, and then a late one for the first and for the last.
+    records = [(5, 1, 0.25), (6, 2, 0.5), (7, 8, 0.5), (1, 1, 0.75), (9, 8, 1.0)]
+    archived = spark.createDataFrame(records, "record_id bigint, day int, score double").selectExpr(
+        "record_id", "make_timestamp(2024, 3, day, 1, 30, 0, 'UTC') AS record_ts", "'a' AS title", "score"
+    )
+    history = history_table(spark, str(tmp_path))
+    load_history(archived.where("record_id BETWEEN 5 AND 7"), history)
+    expire_history(history, date(2024, 3, 10))
+    for rows in archived, archived, archived.where("record_id = 9"):
+        load_history(rows, history)
+        result = read_history(spark, str(tmp_path)).select("first_record_id", "tier", "n", "avg_score")
+        assert_same_rows(result, [(1, "day", 2, 0.5), (6, "day", 1, 0.5), (7, "hour", 2, 0.75)])
+    assert sorted(folder.parent.name for folder in tmp_path.glob("history/*/day=*")) == ["load=1", "load=2", "load=2"]

@@ -262,7 +262,7 @@ def load_days(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_history(spark: SparkSession, args: Namespace) -> None:
-    """Bring the days of the score history that are not summarised yet up to date from the archive."""
+    """Bring the score history up to date from the archive, including late records of summarised days."""
     history.load_history(archive.read_archive(spark, args.archive), history.history_table(spark, args.output))
 
 

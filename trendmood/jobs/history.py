@@ -10,6 +10,7 @@ from trendmood.operators.windows import as_means
 from trendmood.sources.day_table import DayTable, days_of
 
 _SCHEMA = "first_record_id bigint, tier string, period_start timestamp, title string, n bigint, total double"
+_TIER_SECONDS = {"hour": HOUR, "day": DAY}
 
 
 def history_table(spark: SparkSession, output: str) -> DayTable:
@@ -22,11 +23,23 @@ def read_history(spark: SparkSession, output: str) -> DataFrame:
 
 
 def load_history(archived: DataFrame, history: DayTable) -> None:
-    """Take over the days of the feed's archive, except those that have been summarised already."""
-    summarised = days_of(history.read().where("tier != 'raw'"), "period_start")
-    recent = archived.where(~utc_day("record_ts").isin(list(summarised)))
-    columns = "record_id AS first_record_id", "'raw' AS tier", "record_ts AS period_start", "title"
-    history.replace_days(recent.selectExpr(*columns, "1L AS n", "score AS total"))
+    """Take over the days of the feed's archive.
+
+    A summarised day is left alone unless the archive has more records of it than the summaries count. Then it is
+    summarised again from the archive, in the tier that it had. All days change at once.
+    """
+    columns = "record_id AS first_record_id", "record_ts AS period_start", "title", "1L AS n", "score AS total"
+    records, day = archived.selectExpr(*columns, "'raw' AS tier"), utc_day("period_start")
+    stored = history.read().where("tier != 'raw'").groupBy(day.alias("day"), "tier").agg(F.sum("n").alias("n"))
+    summarised = stored.collect()
+    is_summarised = day.isin([own.day for own in summarised])
+    n_archived = dict(records.where(is_summarised).groupBy(day).count().collect())
+
+    rows = records.where(~is_summarised)
+    for tier in _TIER_SECONDS:
+        grown = [own.day for own in summarised if own.tier == tier and n_archived.get(own.day, 0) > own.n]
+        rows = rows.unionByName(_summaries(records.where(day.isin(grown)), tier))
+    history.replace_days(rows)
 
 
 def expire_history(history: DayTable, today: date, hourly_from: int = 2, daily_from: int = 7) -> set[date]:
@@ -40,13 +53,14 @@ def expire_history(history: DayTable, today: date, hourly_from: int = 2, daily_f
         aged = history.read({day for day in history.days() if (today - day).days >= age})
         return days_of(aged.where(F.col("tier").isin(finer_tiers)), "period_start")
 
-    def summaries(days: set[date], tier: str, seconds: int) -> DataFrame:
-        period = period_start("period_start", seconds).alias("period_start")
-        sums = F.min("first_record_id").alias("first_record_id"), F.sum("n").alias("n"), F.sum("total").alias("total")
-        return history.read(days).groupBy(period, "title").agg(*sums).withColumn("tier", F.lit(tier))
-
     by_day = due(daily_from, ["raw", "hour"])
     by_hour = due(hourly_from, ["raw"]) - by_day
     if by_day or by_hour:
-        history.replace_days(summaries(by_day, "day", DAY).union(summaries(by_hour, "hour", HOUR)))
+        history.replace_days(_summaries(history.read(by_day), "day").union(_summaries(history.read(by_hour), "hour")))
     return by_day | by_hour
+
+
+def _summaries(rows: DataFrame, tier: str) -> DataFrame:
+    period = period_start("period_start", _TIER_SECONDS[tier]).alias("period_start")
+    sums = F.min("first_record_id").alias("first_record_id"), F.sum("n").alias("n"), F.sum("total").alias("total")
+    return rows.groupBy(period, "title").agg(*sums).withColumn("tier", F.lit(tier))
