@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.llm import byte_bpe
-from trendmood.llm.frames import Carried, in_long_tasks, limit_arrow_batches
+from trendmood.llm.frames import Carried, in_long_tasks
 from trendmood.llm.near_dedup import drop_near_duplicates
 from trendmood.llm.quality import score_quality, train_quality_model
 from trendmood.llm.queries import BYTE_VOCABULARY, read, training_mix
 from trendmood.llm.sanitization import sanitize
+from trendmood.settings import limit_arrow_batches
 from trendmood.workspace import materialize
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendmood.llm import byte_bpe
 from trendmood.llm.embedding_dedup import embedding_duplicates
-from trendmood.llm.frames import in_long_tasks, limit_arrow_batches
+from trendmood.llm.frames import in_long_tasks
 from trendmood.llm.mixing import Mix, plan_mix, repeating_weights
 from trendmood.llm.near_dedup import near_duplicates
 from trendmood.llm.personal_data import BASE_DETECTORS
@@ -20,6 +20,7 @@ from trendmood.llm.token_store import read_token_store, write_token_store
 from trendmood.llm.tokenization import load_tokenizer, tokenize
 from trendmood.llm.url_filter import ALLOW, BLOCK, judge_urls
 from trendmood.llm.vector_search import ApproximationFile, fixed_point
+from trendmood.settings import limit_arrow_batches
 from trendmood.sources.tables import table_path
 from trendmood.workspace import output_folder, spread
 
