@@ -5,8 +5,11 @@ import math
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.mllib import clustering as rdd_clustering
+from pyspark.mllib.linalg import Vectors
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendmood.functions.scores import comparable
 from trendmood.operators.lookup import Lookup
@@ -23,6 +26,7 @@ NO_THEME = -1
 # Terms are hashed to this many features, which fixes the size of the cluster centres that MLlib broadcasts.
 _N_FEATURES = 2**14
 _TITLES_PER_TASK = 20_000
+_KEYWORDS_PER_TASK = 1_000_000
 
 
 def topic_keywords(documents: DataFrame, preprocessing: Preprocessing) -> DataFrame:
@@ -68,31 +72,61 @@ def _weight() -> Column:
     return F.ceil(2 * F.log1p("surprise") ** 2)
 
 
-def cluster_topics(keywords: DataFrame, max_themes: int, min_similarity: float = 0.2) -> DataFrame:
-    """``title, theme`` from the cosine between the hashed weights of all keywords, for the titles that have any.
-
-    K-means tends to lump some themes together and to split others, so it is asked for more clusters than there may
-    be themes, and similar ones are then joined.
-    """
-    n_tasks = math.ceil((keywords.select("title").distinct().count() + 1) / _TITLES_PER_TASK)
-    # The same partitions in the same order make the seeded clustering repeatable on any cluster.
+def _keyword_vectors(keywords: DataFrame) -> DataFrame:
+    """``title, features``, in as many partitions as the number of keywords calls for."""
     sets = (
         keywords.groupBy("title", F.pmod(F.xxhash64("term"), F.lit(16 * _N_FEATURES)).alias("marker"))
         .agg(F.max(_weight()).cast("int").alias("weight"))
-        .repartition(n_tasks, "title")
+        .repartition(math.ceil((keywords.count() + 1) / _KEYWORDS_PER_TASK), "title")
         .groupBy("title")
         .agg(F.flatten(F.collect_list(F.array_repeat("marker", "weight"))).alias("markers"))
         .sortWithinPartitions("title")
     )
-    hashing = HashingTF(inputCol="markers", outputCol="features", numFeatures=_N_FEATURES)
-    with cached(hashing.transform(sets)) as vectors:
-        if vectors.isEmpty():
-            return sets.select("title", F.lit(NO_THEME).alias("theme"))
-        clustering = KMeans(k=3 * max_themes, distanceMeasure="cosine", maxIter=10, seed=0).fit(vectors)
-        centres = np.array(clustering.clusterCenters())
-        sizes = np.array(clustering.summary.clusterSizes[: len(centres)])
-        theme = F.get(F.lit(_join_similar(centres, sizes, max_themes, min_similarity)), "prediction")
-        return materialize(clustering.transform(vectors).select("title", theme.alias("theme")))
+    return HashingTF(inputCol="markers", outputCol="features", numFeatures=_N_FEATURES).transform(sets).drop("markers")
+
+
+def _fit_centres(vectors: DataFrame, k: int) -> np.ndarray:
+    """Up to ``k`` centres by k-means on the cosine. The iterations run over the vectors' own partitions."""
+    # The same partitions in the same order make the seeded choice of first centres repeatable on any cluster.
+    n_tasks = math.ceil((vectors.count() + 1) / _TITLES_PER_TASK)
+    in_order = vectors.repartition(n_tasks, "title").sortWithinPartitions("title")
+    first = KMeans(k=k, distanceMeasure="cosine", maxIter=0, seed=0).fit(in_order).clusterCenters()
+    # Only MLlib's RDD interface can go on from given centres.
+    points, start = vectors.rdd.map(lambda row: Vectors.fromML(row.features)), rdd_clustering.KMeansModel(first)
+    fitted = rdd_clustering.KMeans.train(
+        points, len(first), maxIterations=10, initialModel=start, distanceMeasure="cosine"
+    )
+    return np.array(fitted.clusterCenters)
+
+
+def _nearest_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``title, cluster``: the first centre with the greatest cosine."""
+    by_feature = np.ascontiguousarray(centres.T / np.linalg.norm(centres, axis=1))
+    directions = vectors.sparkSession.sparkContext.broadcast(by_feature)
+
+    def nearest(row: Row) -> tuple[str, int]:
+        cosines = row.features.values @ directions.value[row.features.indices] / row.features.norm(2)
+        return row.title, int(cosines.round(12).argmax())
+
+    schema = StructType([vectors.schema["title"]]).add("cluster", "integer")
+    return vectors.sparkSession.createDataFrame(vectors.rdd.map(nearest), schema)
+
+
+def cluster_topics(keywords: DataFrame, max_themes: int, min_similarity: float = 0.2) -> DataFrame:
+    """``title, theme`` from the cosine between the hashed weights of all keywords, for the titles that have any.
+
+    K-means tends to lump some themes together and to split others, so it is asked for more clusters than there may
+    be themes, and similar ones are then joined.
+    """
+    if keywords.isEmpty():
+        return keywords.select("title", F.lit(NO_THEME).alias("theme"))
+    with cached(_keyword_vectors(keywords)) as vectors:
+        centres = _fit_centres(vectors, 3 * max_themes)
+        clusters = materialize(_nearest_centres(vectors, centres))
+    n_titles = dict(clusters.groupBy("cluster").count().collect())
+    sizes = np.array([n_titles.get(cluster, 0) for cluster in range(len(centres))])
+    theme = F.get(F.lit(_join_similar(centres, sizes, max_themes, min_similarity)), "cluster")
+    return clusters.select("title", theme.alias("theme"))
 
 
 def sentiment_by_theme(posts: DataFrame, model: SentimentModel, max_themes: int = 20, n_terms: int = 8) -> DataFrame:
