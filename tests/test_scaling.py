@@ -120,6 +120,18 @@ def test_words_that_a_large_model_lacks_overfill_no_partition(spark, odd_inputs,
     assert {table.count() for table in stored} == {3000}, "nothing is stored with more than a row per post"
 
 
+@pytest.mark.parametrize("n_rows, key", [(4000, "id"), (12_000, "id"), (12_000, "if(id % 8 = 0, -1, id)")])
+def test_the_tasks_of_a_large_lookup_do_not_grow_with_the_rows(spark, monkeypatch, n_rows, key):
+    rows = spark.range(n_rows).selectExpr("id", f"{key} AS key")
+    table = spark.range(0, n_rows, 2).selectExpr("id AS key", "1 AS n")
+    monkeypatch.setattr(lookup, "TASK_ROWS", 500, raising=False)
+    with settings(spark, {BROADCAST_BYTES: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = Lookup.measure(table, ["key"], "n").attach(rows, "left")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert sum(sizes) == n_rows and max(sizes) < 1250
+
+
 def test_two_nearly_equal_crowded_posts_form_their_story_without_their_pairs(spark):
     texts = [("".join(f"#t{n:05}#" for n in range(first, first + 20_000)),) for first in (0, 1)]
     found = stories(spark.createDataFrame(texts, "text string")).drop("hashtag").distinct()
