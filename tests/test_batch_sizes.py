@@ -7,6 +7,7 @@ from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from tests.odd_tables import at, board_page, card, entry, odd_tables, search_page, search_url, write_tables
+from trendmood.operators.segmenter import Segmenter
 from trendmood.plans import pages
 
 N_PAGES = 240
@@ -59,3 +60,15 @@ def test_a_batch_limit_of_the_session_is_kept(spark, bulky_dir, largest_batch):
     spark.conf.set(BATCH_BYTES, "512k")
     assert len(pages.topic_posts(spark, bulky_dir).collect()) == N_PAGES
     assert 0 < largest_batch.value < 2**20
+
+
+def test_the_mood_of_many_pages_is_found_in_small_batches(spark, bulky_dir, largest_batch):
+    assert [row.total_heat for row in pages.heat_weighted_mood(spark, bulky_dir).collect()] == [100] * N_PAGES
+    assert 0 < largest_batch.value < MOST_BYTES
+
+
+def test_long_posts_are_cut_into_words_in_small_batches(spark, largest_batch):
+    posts = spark.range(N_PAGES, numPartitions=1).selectExpr("concat(id, repeat('x', 50000), '下雨') AS text")
+    segmenter = Segmenter(spark.createDataFrame([("下雨", 5), ("好", 5)], "word string, freq bigint"))
+    assert segmenter.space(posts, "text").where("endswith(text, 'x 下雨 ')").count() == N_PAGES
+    assert 0 < largest_batch.value < MOST_BYTES
