@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import at, board_page, card, entry, odd_tables, search_page, search_url, write_tables
 from trendmood.operators.segmenter import Segmenter
-from trendmood.plans import pages
+from trendmood.plans import pages, streams
 
 N_PAGES = 240
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -72,3 +72,8 @@ def test_long_posts_are_cut_into_words_in_small_batches(spark, largest_batch):
     segmenter = Segmenter(spark.createDataFrame([("下雨", 5), ("好", 5)], "word string, freq bigint"))
     assert segmenter.space(posts, "text").where("endswith(text, 'x 下雨 ')").count() == N_PAGES
     assert 0 < largest_batch.value < MOST_BYTES
+
+
+def test_the_whole_application_parses_pages_in_small_batches(spark, bulky_dir, largest_batch):
+    assert sum(row.n for row in streams.pages_to_leaderboards(spark, bulky_dir).collect()) == 3 * N_PAGES
+    assert 2**20 < largest_batch.value < MOST_BYTES
