@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tests.odd_tables import at, board_page, card, entry, odd_tables, search_page, search_url, write_tables
 from trendmood.operators.segmenter import Segmenter
 from trendmood.plans import pages, streams
+from trendmood.plans.inputs import Inputs
+from trendmood.sources.feed import MessageSink
+from trendmood.streaming.publisher import MESSAGE_SCHEMA, score_page_stream
 
 N_PAGES = 240
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -77,3 +80,11 @@ def test_long_posts_are_cut_into_words_in_small_batches(spark, largest_batch):
 def test_the_whole_application_parses_pages_in_small_batches(spark, bulky_dir, largest_batch):
     assert sum(row.n for row in streams.pages_to_leaderboards(spark, bulky_dir).collect()) == 3 * N_PAGES
     assert 2**20 < largest_batch.value < MOST_BYTES
+
+
+def test_a_publisher_started_without_a_limit_takes_small_batches(spark, bulky_dir, odd_inputs, largest_batch, tmp_path):
+    model, sink = odd_inputs.saved_model, MessageSink(f"{tmp_path}/messages")
+    spark.conf.unset(BATCH_BYTES)
+    score_page_stream(Inputs(spark, bulky_dir).page_stream(), model, sink, str(tmp_path)).awaitTermination()
+    assert sink.published(spark, MESSAGE_SCHEMA).count() == N_PAGES
+    assert 2**20 < largest_batch.value < MOST_BYTES
