@@ -88,3 +88,8 @@ def test_a_publisher_started_without_a_limit_takes_small_batches(spark, bulky_di
     score_page_stream(Inputs(spark, bulky_dir).page_stream(), model, sink, str(tmp_path)).awaitTermination()
     assert sink.published(spark, MESSAGE_SCHEMA).count() == N_PAGES
     assert 2**20 < largest_batch.value < MOST_BYTES
+
+
+def test_parse_outcomes_are_counted_in_small_batches(spark, bulky_dir, largest_batch):
+    assert sum(row.n_pages for row in pages.page_parse_health(spark, bulky_dir).collect()) == 2 * N_PAGES
+    assert 0 < largest_batch.value < MOST_BYTES
