@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given.
+columns that they were given. Together they run hundreds of Spark jobs, so each releases the memory that its own leave
+behind in the submitting process.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from trendmood.llm.near_dedup import drop_near_duplicates
 from trendmood.llm.quality import score_quality, train_quality_model
 from trendmood.llm.queries import BYTE_VOCABULARY, read, training_mix
 from trendmood.llm.sanitization import sanitize
+from trendmood.memory import releasing_memory
 from trendmood.settings import limit_arrow_batches
 from trendmood.workspace import materialize
 
@@ -22,13 +24,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     limit_arrow_batches(spark)
     carried = Carried(docs, used=["doc_id", "text"])
     rows = docs.select(carried.hidden)
-    return score_quality(rows, train_quality_model(rows)).where("kept").select(carried.restored)
+    with releasing_memory(spark):
+        return score_quality(rows, train_quality_model(rows)).where("kept").select(carried.restored)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies, and of repeated rows, keep one. Rows without words or without an id all stay."""
     limit_arrow_batches(spark)
-    return drop_near_duplicates(docs)
+    with releasing_memory(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,19 +42,25 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     changes = {"text": F.col("sanitized_text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("sanitized_text"))
-    return sanitize(docs.select(carried.hidden)).withColumns(changes).select(carried.restored)
+    with releasing_memory(spark):
+        return sanitize(docs.select(carried.hidden)).withColumns(changes).select(carried.restored)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents in shuffled shards, each up to twice and under its own id. Texts without words are left out."""
     carried = Carried(docs, used=["doc_id", "source", "text"])
-    return training_mix(docs.select(carried.hidden), whole_documents=True).documents().select(carried.restored)
+    with releasing_memory(spark):
+        return training_mix(docs.select(carried.hidden), whole_documents=True).documents().select(carried.restored)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text with ``ids``, and add ``n_tokens`` and the digest of what the ids decode to."""
     limit_arrow_batches(spark)
-    vocabulary = byte_bpe.ByteVocabulary.load(BYTE_VOCABULARY)
+    with releasing_memory(spark):
+        return _encoded(docs, byte_bpe.ByteVocabulary.load(BYTE_VOCABULARY))
+
+
+def _encoded(docs: DataFrame, vocabulary: byte_bpe.ByteVocabulary) -> DataFrame:
     return byte_bpe.encode(in_long_tasks(docs), vocabulary).withColumns(
         {
             "n_tokens": F.size("ids").cast("bigint"),

@@ -101,3 +101,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     for row in results["byte_bpe"]:
         assert row.ids == brute_force.byte_encoding().encode_ordinary(texts[row.doc_id])
         assert (row.n_tokens, row.decoded_sha256) == (len(row.ids), brute_force.sha256(texts[row.doc_id].encode()))
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_of_the_pipeline_releases_memory(spark, monkeypatch, name):
+    rng, releases = random.Random(2), []
+    docs = table(spark, [(place, prose(rng, 60), "a") for place in range(3)], DOCUMENTS)
+    monkeypatch.setattr("trendmood.memory.release_memory", releases.append)
+    dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert releases
